@@ -23,8 +23,16 @@ DECIMAL_INTEGER = r"^-?[0-9]+$"
 
 
 def parse(text: Column | str) -> Column:
-    """JSON text to VARIANT; null for null or invalid text."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """JSON text to VARIANT; null for null or invalid text.
+
+    The text is parsed as the only element of an array, so text with trailing
+    content after the first value (``{"a": 1}{"b": 2}``) is rejected as a
+    JSON reader would.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit("\n]")))
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), first)
 
 
 def field(v: Column, path: str) -> Column:

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retentia import config as C
-from retentia.operators import sessions, user_log
-from retentia.session import prepare
+from retentia.operators import ingest, sessions, user_log
+from retentia.sources import sinks
+from retentia.session import prepare, run_folder
 from retentia.sources.tables import read_table
 
 
@@ -81,3 +82,39 @@ def cart_training_frame(spark: SparkSession, folder: str, as_of: str = C.DEFAULT
 def running_cart(spark: SparkSession, folder: str) -> DataFrame:
     """Cart items and value after each user-log row in arrival order."""
     return sessions.running_cart(_log(spark, folder))
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(prepare(spark), folder, "topic_messages")
+
+
+def parse_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical events from the raw topic records."""
+    return ingest.parse_topic_messages(_records(spark, folder))
+
+
+def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw topic records the parser rejects, with the reason."""
+    return ingest.quarantine_messages(_records(spark, folder))
+
+
+def _requests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(prepare(spark), folder, "collector_requests")
+
+
+def collect_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Events split out of collector request bodies, routed to topics."""
+    return ingest.collect_requests(_requests(spark, folder))
+
+
+def collector_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """One receipt per collector request."""
+    return ingest.collector_receipts(_requests(spark, folder))
+
+
+def publish_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write collected events as keyed JSON messages, one folder per topic; return what was written."""
+    out = out or run_folder(spark, "topics")
+    rows = ingest.publish_rows(ingest.collect_requests(_requests(spark, folder)))
+    sinks.write_topic_folders(rows, out)
+    return sinks.read_topic_folders(spark, out).select("request_id", "position", "topic", "key", "value")
