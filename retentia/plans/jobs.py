@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retentia import config as C
-from retentia.operators import ingest, sessions, user_log
+from pyspark.sql import functions as F
+
+from retentia.operators import alerts, ingest, live_state, models, profiles, sessions, user_log
 from retentia.sources import sinks
-from retentia.session import prepare, run_folder
-from retentia.sources.tables import read_table
+from retentia.session import prepare, run_folder, store_root
+from retentia.sources.tables import PROFILE_COLUMNS, read_table
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +120,210 @@ def publish_events(spark: SparkSession, folder: str, out: str | None = None) ->
     rows = ingest.publish_rows(ingest.collect_requests(_requests(spark, folder)))
     sinks.write_topic_folders(rows, out)
     return sinks.read_topic_folders(spark, out).select("request_id", "position", "topic", "key", "value")
+
+
+# ------------------------------------------------------------ profiles
+
+
+def _profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(prepare(spark), folder, "user_profiles")
+
+
+def _store(spark: SparkSession, store: str | None) -> str:
+    return store or store_root(spark)
+
+
+def profile_features(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
+    """Churn features from the stored profile counters."""
+    return profiles.profile_features(_profiles(spark, folder), as_of)
+
+
+# Search parameters of the registered profile search: active users with an
+# address at example.com.
+SEARCH_ACTIVE = True
+SEARCH_EMAIL = "example.com"
+
+
+def search_users(spark: SparkSession, folder: str, active: bool | None = SEARCH_ACTIVE,
+                 query: str = SEARCH_EMAIL) -> DataFrame:
+    """Profiles by active flag and email terms."""
+    return profiles.search_users(_profiles(spark, folder), active, query)
+
+
+def users_by_last_login(spark: SparkSession, folder: str, k: int | None = None) -> DataFrame:
+    """Profiles ranked by latest login, never-logged-in first."""
+    return profiles.users_by_last_login(_profiles(spark, folder), k)
+
+
+def cart_history(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The newest cart log rows."""
+    return profiles.cart_history(read_table(prepare(spark), folder, "cart_event_log"), k)
+
+
+def register_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles for integer user ids seen on either topic that have none yet."""
+    events = ingest.parse_topic_messages(_records(spark, folder))
+    return profiles.register_users(events, _profiles(spark, folder))
+
+
+def import_users(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Insert import rows with new emails; writes the profile snapshot with them."""
+    prof = _profiles(spark, folder)
+    imports = read_table(spark, folder, "user_imports")
+    inserted = profiles.import_users(imports, prof)
+    snapshot = prof.select(*PROFILE_COLUMNS).unionByName(profiles.imported_profiles(inserted, prof))
+    sinks.write_version(snapshot, f"{_store(spark, store)}/user_profiles")
+    return inserted
+
+
+def purge_users(spark: SparkSession, folder: str, ids=None, store: str | None = None) -> DataFrame:
+    """Delete users: cart log rows go with them, user log rows stay.
+
+    ``ids`` defaults to the ``purge_requests`` table (column ``user_id``) when
+    the folder has one, else to no ids. Writes the profile snapshot and the
+    cart log without the deleted users; returns the cart log written.
+    """
+    if ids is None:
+        ids = _purge_requests(spark, folder)
+    root = _store(spark, store)
+    cart, prof = profiles.purge_users(
+        read_table(prepare(spark), folder, "cart_event_log"), _profiles(spark, folder), ids
+    )
+    sinks.write_version(prof, f"{root}/user_profiles")
+    v = sinks.write_version(cart.select("id", "user_id", "event_name", "properties", "timestamp"),
+                            f"{root}/cart_event_log")
+    return sinks.read_version(spark, f"{root}/cart_event_log", v)
+
+
+def _purge_requests(spark: SparkSession, folder: str) -> list[int]:
+    from retentia.sources.tables import table_path
+
+    path = table_path(folder, "purge_requests")
+    fs, p, _ = sinks._hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return []
+    # A deletion request list is small: ids named by hand or by a privacy request queue.
+    return [int(r[0]) for r in spark.read.parquet(path).select("user_id").distinct().collect()]
+
+
+# ------------------------------------------------------------ live state
+
+
+def _writes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(prepare(spark), folder, "live_state_writes")
+
+
+def live_state_upsert(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Current live state per user from field-level writes; written as a new version."""
+    state = live_state.live_state_upsert(_writes(spark, folder))
+    root = f"{_store(spark, store)}/live_state"
+    v = sinks.write_version(state, root)
+    return sinks.read_version(spark, root, v)
+
+
+def live_score_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Score requests answered from live state."""
+    state = live_state.live_state_upsert(_writes(spark, folder))
+    return live_state.live_score_lookup(read_table(spark, folder, "score_requests"), state)
+
+
+def stored_score_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Score requests answered from stored profiles."""
+    return live_state.stored_score_lookup(read_table(prepare(spark), folder, "score_requests"),
+                                          _profiles(spark, folder))
+
+
+def risk_dashboard(spark: SparkSession, folder: str, k: int | None = None) -> DataFrame:
+    """Every profile with its live churn score and band, latest login first."""
+    state = live_state.live_state_upsert(_writes(spark, folder))
+    return live_state.risk_dashboard(_profiles(spark, folder), state, k)
+
+
+# ------------------------------------------------------------ batch scoring and alerts
+
+
+def score_churn(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
+                model: models.LinearModel = models.DEFAULT_CHURN_MODEL) -> DataFrame:
+    """Churn probability per user from event features and a linear model."""
+    feats = user_log.event_features(_log(spark, folder), as_of)
+    return models.score(feats, model, ["user_id"], "churn_probability")
+
+
+def apply_churn_scores(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
+                       model: models.LinearModel = models.DEFAULT_CHURN_MODEL,
+                       store: str | None = None) -> DataFrame:
+    """Write batch churn scores back to profiles as a new snapshot; return it."""
+    scores = score_churn(spark, folder, as_of, model)
+    updated = profiles.apply_churn_scores(_profiles(spark, folder), scores, C.INACTIVE_THRESHOLD)
+    root = f"{_store(spark, store)}/user_profiles"
+    v = sinks.write_version(updated, root)
+    return sinks.read_version(spark, root, v)
+
+
+def churn_alerts(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
+                 model: models.LinearModel = models.DEFAULT_CHURN_MODEL,
+                 threshold: float = C.CHURN_ALERT_THRESHOLD, below: bool = False,
+                 store: str | None = None) -> DataFrame:
+    """High churn-risk users with email; appended to the alert outbox."""
+    scores = score_churn(spark, folder, as_of, model)
+    out = alerts.churn_alerts(scores, _profiles(spark, folder), threshold, below)
+    sinks.append_new(alerts.churn_outbox(out, as_of), f"{_store(spark, store)}/alert_outbox", "alert_id")
+    return out
+
+
+def score_cart_sessions(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
+                        cutoff: float = C.CART_CUTOFF_MINUTES,
+                        model: models.LinearModel = models.DEFAULT_CART_MODEL) -> DataFrame:
+    """Abandonment probability per recent cart session."""
+    frame = sessions.cart_training_frame(_log(spark, folder), as_of, cutoff)
+    return models.score(frame, model, ["user_id", "session_no"], "abandon_prob")
+
+
+def cart_alerts(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
+                cutoff: float = C.CART_CUTOFF_MINUTES,
+                model: models.LinearModel = models.DEFAULT_CART_MODEL,
+                threshold: float = C.CART_ALERT_THRESHOLD, store: str | None = None) -> DataFrame:
+    """Likely abandoned sessions with the user's email; appended to the alert outbox."""
+    scores = score_cart_sessions(spark, folder, as_of, cutoff, model)
+    out = alerts.cart_alerts(scores, _profiles(spark, folder), threshold)
+    sinks.append_new(alerts.cart_session_outbox(out, as_of), f"{_store(spark, store)}/alert_outbox", "alert_id")
+    return out
+
+
+# ------------------------------------------------------------ models
+
+
+def _training(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(prepare(spark), folder, "training_rows")
+
+
+def train_activity_model(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Fit the live churn model on the activity rows, save it, return its terms."""
+    rows = _training(spark, folder).filter("avg_time_diff_hours IS NOT NULL")
+    model = models.fit_logistic(rows, ["event_count", "avg_time_diff_hours"], "label")
+    root = f"{_store(spark, store)}/models/activity"
+    v = models.save_model(model, root, spark)
+    stored = models.load_model(spark, root, v)
+    return models.model_table(stored, spark)
+
+
+def activity_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Classification report of the live churn model on the activity rows."""
+    rows = _training(spark, folder).filter("avg_time_diff_hours IS NOT NULL")
+    p = models.LIVE_CHURN_MODEL.probability({"gap_hours": F.col("avg_time_diff_hours")})
+    pred = rows.select("label", (p > F.lit(0.5)).cast("int").alias("prediction"))
+    return models.classification_report(pred, "label", "prediction")
+
+
+def cart_session_report(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
+                        cutoff: float = C.CART_CUTOFF_MINUTES,
+                        model: models.LinearModel = models.DEFAULT_CART_MODEL) -> DataFrame:
+    """Classification report of a cart model against the abandoned label."""
+    frame = sessions.cart_training_frame(_log(spark, folder), as_of, cutoff)
+    pred = frame.select("abandoned", (model.probability() > F.lit(0.5)).cast("int").alias("prediction"))
+    return models.classification_report(pred, "abandoned", "prediction")
+
+
+def train_test_split(spark: SparkSession, folder: str, seed: int = 42, test_share: float = 0.2) -> DataFrame:
+    """Seeded, unstratified split of the activity rows."""
+    return models.train_test_split(_training(spark, folder).select("row_id"), "row_id", seed, test_share)

@@ -37,3 +37,8 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared root for one run of a job."""
     return f"{shared_root(spark)}/retentia/{name}/{uuid.uuid4().hex}"
+
+
+def store_root(spark: SparkSession) -> str:
+    """Where jobs keep their own tables (snapshots, outbox, models) by default."""
+    return f"{shared_root(spark)}/retentia/store"
