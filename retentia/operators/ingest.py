@@ -34,14 +34,16 @@ def route(event_name: Column) -> Column:
 def distinct_records(records: DataFrame, redelivery_delay: str = "1 hour") -> DataFrame:
     """One row per (topic, partition, offset); redelivered copies are identical.
 
-    In a stream the copies carry the same ``ingest_ts``; keying on it under a
-    watermark lets the deduplication state expire.
+    Because copies are identical, a whole-row ``distinct`` (a hash aggregate
+    with partial aggregation) removes them. In a stream the copies carry the
+    same ``ingest_ts``; keying on it under a watermark lets the state expire.
     """
+    cols = ["topic", "partition", "offset", "ingest_ts", "value"]
     if records.isStreaming:
         return records.withWatermark("ingest_ts", redelivery_delay).dropDuplicates(
             [*RECORD_KEY, "ingest_ts"]
         )
-    return records.dropDuplicates(RECORD_KEY)
+    return records.select(*cols).distinct()
 
 
 def _user_text(v: Column) -> Column:
@@ -244,6 +246,7 @@ SELECT request_id,
   CAST(CASE WHEN json_type(v) = 'OBJECT' THEN 1
        WHEN json_type(v) = 'ARRAY' THEN len(list_filter(CAST(v AS JSON[]), lambda x: json_type(x) = 'OBJECT')) END AS INTEGER) AS count,
   CAST(CASE WHEN json_type(v) = 'OBJECT' THEN 0
-       WHEN json_type(v) = 'ARRAY' THEN len(list_filter(CAST(v AS JSON[]), lambda x: json_type(x) <> 'OBJECT')) END AS INTEGER) AS skipped
+       WHEN json_type(v) = 'ARRAY' THEN json_array_length(v)
+         - len(list_filter(CAST(v AS JSON[]), lambda x: json_type(x) = 'OBJECT')) END AS INTEGER) AS skipped
 FROM j
 """

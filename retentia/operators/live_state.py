@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentia.functions.ids import as_profile_id, strip, user_text
-from retentia.operators.ordered import global_rank, top_k
-from retentia.operators.profiles import login_order
+from retentia.operators.profiles import rank_by_login
 
 STATE_FIELDS = [
     "event_count", "last_event_time", "churn_score", "cart_abandon_score", "cart_items",
@@ -106,8 +105,7 @@ def risk_dashboard(profiles: DataFrame, state: DataFrame, k: int | None = None)
             "risk_level"
         ),
     )
-    order, bucket = login_order()
-    ranked = top_k(rows, order, k) if k is not None else global_rank(rows, order, bucket)
+    ranked = rank_by_login(rows, k)
     return ranked.select("rank", "id", "email", "last_login", "churn_score", "risk_level")
 
 

@@ -32,86 +32,111 @@ _PREV = "__prevv"
 def ordered_scan(
     df: DataFrame,
     key: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     bucket: Column,
     sums: Mapping[str, Column] | None = None,
     lags: Mapping[str, Column] | None = None,
     resets: Column | None = None,
+    descending: bool = False,
 ) -> DataFrame:
     """Add running sums and previous-row values per key.
 
-    ``order`` must order each key's rows totally, and ``bucket`` must never
-    decrease along that order. Sums treat null as 0.
+    ``order`` names columns that order each key's rows totally (all ascending,
+    or all descending with ``descending``), and ``bucket`` must never decrease
+    along that order. Sums treat null as 0.
+
+    Without resets the per-bucket summary is a partial aggregation of the
+    input, so rows cross the network once. With resets the summary needs the
+    order inside each bucket and is taken after the shuffle.
     """
     sums = dict(sums or {})
     lags = dict(lags or {})
     key = list(key)
     cols = df.columns
+    sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
 
-    d = df.withColumn(_B, bucket).withColumn(
-        _R, (resets if resets is not None else F.lit(False)).cast("int")
-    )
+    d = df.withColumn(_B, bucket)
     for n, c in sums.items():
         d = d.withColumn(f"__m_{n}", F.coalesce(c, F.lit(0)))
     if lags:
         d = d.withColumn(_LAG, F.struct(*[c.alias(n) for n, c in lags.items()]))
+    if resets is not None:
+        d = d.withColumn(_R, resets.cast("int"))
 
-    in_bucket = Window.partitionBy(*key, _B).orderBy(*order)
+    in_bucket = Window.partitionBy(*key, _B).orderBy(*sort)
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn(_LR, F.sum(_R).over(upto))
-    # Local segments: the rows of one bucket between resets. Partitioning by a
-    # superset of (key, bucket) reuses the same exchange.
-    seg = (
-        Window.partitionBy(*key, _B, _LR)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    for n in sums:
-        d = d.withColumn(f"__l_{n}", F.sum(f"__m_{n}").over(seg))
-    if lags:
-        d = d.withColumn(_PREV, F.lag(_LAG).over(in_bucket))
-    d = d.withColumn(_MAXLR, F.max(_LR).over(Window.partitionBy(*key, _B)))
-
-    # One row per (key, bucket): totals, the part after the last reset, last row.
-    aggs = [F.max(_R).alias("__h")]
-    for n in sums:
-        aggs.append(F.sum(f"__m_{n}").alias(f"__t_{n}"))
-        aggs.append(
-            F.coalesce(F.sum(F.when(F.col(_LR) == F.col(_MAXLR), F.col(f"__m_{n}"))), F.lit(0)).alias(
-                f"__tail_{n}"
-            )
+
+    if resets is None:
+        pick = F.min_by if descending else F.max_by
+        aggs = [F.sum(f"__m_{n}").alias(f"__t_{n}") for n in sums]
+        if lags:
+            aggs.append(pick(_LAG, F.struct(*order)).alias("__last"))
+        summ = d.groupBy(*key, _B).agg(*aggs)
+        for n in sums:
+            d = d.withColumn(f"__l_{n}", F.sum(f"__m_{n}").over(upto))
+        if lags:
+            d = d.withColumn(_PREV, F.lag(_LAG).over(in_bucket))
+        by_bucket = Window.partitionBy(*key).orderBy(_B)
+        before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+        keep = [*key, _B]
+        for n in sums:
+            summ = summ.withColumn(f"__in_{n}", F.coalesce(F.sum(f"__t_{n}").over(before), F.lit(0)))
+            keep.append(f"__in_{n}")
+        if lags:
+            summ = summ.withColumn("__cin", F.lag("__last").over(by_bucket))
+            keep.append("__cin")
+        out = d.join(summ.select(*keep), on=[*key, _B], how="inner")
+        extra = [(F.col(f"__in_{n}") + F.col(f"__l_{n}")).alias(n) for n in sums]
+    else:
+        d = d.withColumn(_LR, F.sum(_R).over(upto))
+        # Local segments: the rows of one bucket between resets. Partitioning by
+        # a superset of (key, bucket) reuses the same exchange.
+        seg = (
+            Window.partitionBy(*key, _B, _LR)
+            .orderBy(*sort)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-    if lags:
-        aggs.append(F.max_by(_LAG, F.struct(*order)).alias("__last"))
-    summ = d.groupBy(*key, _B).agg(*aggs)
-
-    by_bucket = Window.partitionBy(*key).orderBy(_B)
-    summ = summ.withColumn(
-        "__g", F.sum("__h").over(by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    # Carry into a bucket = what flows out of the previous one. Buckets after
-    # the same last reset form a run; the run's running total is the carry.
-    run = Window.partitionBy(*key, "__g").orderBy(_B).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    keep = [*key, _B]
-    for n in sums:
-        contrib = F.when(F.col("__h") == 1, F.col(f"__tail_{n}")).otherwise(F.col(f"__t_{n}"))
-        summ = summ.withColumn(f"__s_{n}", F.sum(contrib).over(run))
-        summ = summ.withColumn(f"__in_{n}", F.coalesce(F.lag(f"__s_{n}").over(by_bucket), F.lit(0)))
-        keep.append(f"__in_{n}")
-    if lags:
-        summ = summ.withColumn("__cin", F.lag("__last").over(by_bucket))
-        keep.append("__cin")
-
-    out = d.join(summ.select(*keep), on=[*key, _B], how="inner")
-    extra = []
-    for n in sums:
-        extra.append(
-            F.when(F.col(_LR) == 0, F.col(f"__in_{n}") + F.col(f"__l_{n}"))
-            .otherwise(F.col(f"__l_{n}"))
-            .alias(n)
+        for n in sums:
+            d = d.withColumn(f"__l_{n}", F.sum(f"__m_{n}").over(seg))
+        if lags:
+            d = d.withColumn(_PREV, F.lag(_LAG).over(in_bucket))
+            whole = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            d = d.withColumn("__lastv", F.last(_LAG).over(whole))
+        d = d.withColumn(_MAXLR, F.max(_LR).over(Window.partitionBy(*key, _B)))
+
+        # One row per (key, bucket): totals, the part after the last reset, last row.
+        aggs = [F.max(_R).alias("__h")]
+        for n in sums:
+            aggs.append(F.sum(f"__m_{n}").alias(f"__t_{n}"))
+            tail = F.sum(F.when(F.col(_LR) == F.col(_MAXLR), F.col(f"__m_{n}")))
+            aggs.append(F.coalesce(tail, F.lit(0)).alias(f"__tail_{n}"))
+        if lags:
+            aggs.append(F.any_value("__lastv").alias("__last"))
+        summ = d.groupBy(*key, _B).agg(*aggs)
+
+        by_bucket = Window.partitionBy(*key).orderBy(_B)
+        summ = summ.withColumn(
+            "__g", F.sum("__h").over(by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        )
+        # Carry into a bucket = what flows out of the previous one. Buckets
+        # after the same last reset form a run; the run's running total is the carry.
+        run = Window.partitionBy(*key, "__g").orderBy(_B).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
         )
+        keep = [*key, _B]
+        for n in sums:
+            contrib = F.when(F.col("__h") == 1, F.col(f"__tail_{n}")).otherwise(F.col(f"__t_{n}"))
+            summ = summ.withColumn(f"__s_{n}", F.sum(contrib).over(run))
+            summ = summ.withColumn(f"__in_{n}", F.coalesce(F.lag(f"__s_{n}").over(by_bucket), F.lit(0)))
+            keep.append(f"__in_{n}")
+        if lags:
+            summ = summ.withColumn("__cin", F.lag("__last").over(by_bucket))
+            keep.append("__cin")
+        out = d.join(summ.select(*keep), on=[*key, _B], how="inner")
+        extra = [
+            F.when(F.col(_LR) == 0, F.col(f"__in_{n}") + F.col(f"__l_{n}")).otherwise(F.col(f"__l_{n}")).alias(n)
+            for n in sums
+        ]
     if lags:
         prev = F.coalesce(F.col(_PREV), F.col("__cin"))
         for n in lags:
@@ -119,8 +144,8 @@ def ordered_scan(
     return out.select(*[F.col(c) for c in cols if c not in sums and c not in lags], *extra)
 
 
-def global_rank(df: DataFrame, order: Sequence[Column | str], bucket: Column, name: str = "rank") -> DataFrame:
-    """1-based position of each row in a total order, computed without one task.
+def global_rank(df: DataFrame, order: Sequence[str], bucket: Column, name: str = "rank") -> DataFrame:
+    """1-based position of each row in a total order (ascending columns), without one task.
 
     ``bucket`` must not decrease along ``order``. Positions inside a bucket
     come from a window over that bucket; earlier buckets contribute their row

@@ -66,21 +66,34 @@ def search_users_sql(active: bool | None, query: str) -> str:
     )
 
 
-def login_order() -> tuple[list[Column], Column]:
-    """Never-logged-in profiles first, then latest login first, then id; and a bucket for it."""
-    order = [F.col("last_login").desc_nulls_first(), F.col("id").asc()]
-    bucket = F.when(
-        F.col("last_login").isNull(),
-        F.struct(F.lit(0).alias("n"), F.floor(F.col("id") / F.lit(1 << 20)).cast("long").alias("b")),
-    ).otherwise(F.struct(F.lit(1).alias("n"), (-hour_bucket(F.col("last_login"), 24)).alias("b")))
-    return order, bucket
+def login_order() -> list[Column]:
+    return [F.col("last_login").desc_nulls_first(), F.col("id").asc()]
+
+
+def rank_by_login(rows: DataFrame, k: int | None = None) -> DataFrame:
+    """Rank rows never-logged-in first, then latest login first, then id.
+
+    The full ranking is computed in buckets (never-logged-in rows by id
+    block, the rest by login day), so no single task sorts every profile.
+    """
+    if k is not None:
+        return top_k(rows, login_order(), k)
+    keyed = rows.withColumns({
+        "__n": F.col("last_login").isNotNull().cast("int"),
+        "__t": F.coalesce(-F.unix_micros(F.col("last_login")), F.lit(0)),
+    })
+    bucket = F.struct(
+        F.col("__n").alias("n"),
+        F.when(F.col("__n") == 0, F.floor(F.col("id") / F.lit(1 << 20)).cast("long"))
+        .otherwise(-hour_bucket(F.col("last_login"), 24))
+        .alias("b"),
+    )
+    return global_rank(keyed, ["__n", "__t", "id"], bucket).drop("__n", "__t")
 
 
 def users_by_last_login(profiles: DataFrame, k: int | None = None) -> DataFrame:
     """Profiles ranked by most recent login, never-logged-in first."""
-    rows = profiles.select("id", "email", "last_login")
-    order, bucket = login_order()
-    ranked = top_k(rows, order, k) if k is not None else global_rank(rows, order, bucket)
+    ranked = rank_by_login(profiles.select("id", "email", "last_login"), k)
     return ranked.select("rank", "id", "email", "last_login")
 
 

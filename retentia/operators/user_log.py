@@ -219,8 +219,9 @@ def most_viewed_products(log: DataFrame, k: int | None = None) -> DataFrame:
         ranked = top_k(counted, order, k)
     else:
         # Many products share small view counts; split those by id blocks.
-        bucket = F.struct((-F.col("views")).alias("v"), F.floor(F.col("first_view_id") / F.lit(1 << 20)).alias("b"))
-        ranked = global_rank(counted, order, bucket)
+        keyed = counted.withColumn("__nv", -F.col("views"))
+        bucket = F.struct(F.col("__nv").alias("v"), F.floor(F.col("first_view_id") / F.lit(1 << 20)).alias("b"))
+        ranked = global_rank(keyed, ["__nv", "first_view_id"], bucket)
     return ranked.select("rank", "product_id", "views", "first_view_id")
 
 

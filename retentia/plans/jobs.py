@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from retentia import config as C
 from pyspark.sql import functions as F
 
-from retentia.operators import alerts, ingest, live_state, models, profiles, sessions, user_log
+from retentia.operators import (
+    alerts, cart_machine, ingest, live, live_state, models, profiles, sessions, user_log,
+)
 from retentia.sources import sinks
 from retentia.session import prepare, run_folder, store_root
 from retentia.sources.tables import PROFILE_COLUMNS, read_table
@@ -327,3 +329,64 @@ def cart_session_report(spark: SparkSession, folder: str, as_of: str = C.DEFAULT
 def train_test_split(spark: SparkSession, folder: str, seed: int = 42, test_share: float = 0.2) -> DataFrame:
     """Seeded, unstratified split of the activity rows."""
     return models.train_test_split(_training(spark, folder).select("row_id"), "row_id", seed, test_share)
+
+
+# ------------------------------------------------------------ live jobs, batch form
+
+
+def _parsed(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.parse_topic_messages(_records(spark, folder))
+
+
+def live_churn_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Running event count and gap hours per user-topic record."""
+    return live.live_churn_features(_parsed(spark, folder)).select(
+        "partition", "offset", "user_id", "event_count", "gap_hours"
+    )
+
+
+def stream_churn_scores(spark: SparkSession, folder: str,
+                        model: models.LinearModel = models.LIVE_CHURN_MODEL) -> DataFrame:
+    """Live churn score of every user-topic record, as the live job emits it."""
+    return live.churn_scores(_parsed(spark, folder), model).select(
+        "partition", "offset", "user_id", "event_name", "event_count", "gap_hours", "churn_score", "ts"
+    )
+
+
+def low_score_alerts(spark: SparkSession, folder: str, threshold: float = C.LOW_SCORE_THRESHOLD,
+                     store: str | None = None) -> DataFrame:
+    """Live-scored records under the low-score threshold; appended to the alert outbox."""
+    scored = live.churn_scores(_parsed(spark, folder))
+    hits = scored.filter(F.col("churn_score") < F.lit(threshold))
+    sinks.append_new(alerts.low_score_outbox(hits), f"{_store(spark, store)}/alert_outbox", "alert_id")
+    return alerts.low_score_alerts(hits, threshold)
+
+
+def latest_user_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user, the live churn state left by the last-arrived record."""
+    return live.latest_user_state(live.churn_scores(_parsed(spark, folder)))
+
+
+def _timeline(spark: SparkSession, folder: str, window: float, mode: str) -> DataFrame:
+    return live.cart_timeline(_parsed(spark, folder), window, mode)
+
+
+def stream_cart_state(spark: SparkSession, folder: str, window: float = C.CART_TIMER_SECONDS) -> DataFrame:
+    """The cart after every record, timers included."""
+    return live.cart_state(_timeline(spark, folder, window, cart_machine.EVERY))
+
+
+def cart_timer_alerts(spark: SparkSession, folder: str, window: float = C.CART_TIMER_SECONDS) -> DataFrame:
+    """Alerts of the live cart timers: each cart event arms one."""
+    return live.cart_timer_alerts(_timeline(spark, folder, window, cart_machine.EVERY))
+
+
+def cart_inactivity_alerts(spark: SparkSession, folder: str, window: float = C.CART_TIMER_SECONDS) -> DataFrame:
+    """Alerts when a cart sees no cart event or purchase within the window after its latest cart event."""
+    return live.cart_timer_alerts(_timeline(spark, folder, window, cart_machine.LATEST))
+
+
+def stream_cart_scores(spark: SparkSession, folder: str, window: float = C.CART_TIMER_SECONDS,
+                       model: models.LinearModel = models.DEFAULT_CART_MODEL) -> DataFrame:
+    """Abandonment score after every cart event."""
+    return live.cart_scores(_timeline(spark, folder, window, cart_machine.EVERY), model)
