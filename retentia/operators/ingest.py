@@ -77,6 +77,7 @@ def envelope(records: DataFrame) -> DataFrame:
     )
     return with_v.select(
         *records.columns,
+        "__v",
         user.alias("user_id"),
         name.alias("event_name"),
         ts.alias("ts"),
@@ -86,6 +87,12 @@ def envelope(records: DataFrame) -> DataFrame:
     )
 
 
+def accepted_with_payload(records: DataFrame) -> DataFrame:
+    """Accepted canonical events plus ``payload``, the parsed event as a VARIANT."""
+    e = envelope(distinct_records(records))
+    return e.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS, F.col("__v").alias("payload"))
+
+
 def parse_topic_messages(records: DataFrame) -> DataFrame:
     """Canonical events from distinct topic records; unusable records are left out."""
     e = envelope(distinct_records(records))

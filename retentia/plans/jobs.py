@@ -12,7 +12,7 @@ from retentia import config as C
 from pyspark.sql import functions as F
 
 from retentia.operators import (
-    alerts, cart_machine, ingest, live, live_state, models, profiles, sessions, user_log,
+    alerts, cart_machine, contracts, ingest, live, live_state, models, profiles, sessions, typed, user_log,
 )
 from retentia.sources import sinks
 from retentia.session import prepare, run_folder, store_root
@@ -390,3 +390,60 @@ def stream_cart_scores(spark: SparkSession, folder: str, window: float = C.CART_
                        model: models.LinearModel = models.DEFAULT_CART_MODEL) -> DataFrame:
     """Abandonment score after every cart event."""
     return live.cart_scores(_timeline(spark, folder, window, cart_machine.EVERY), model)
+
+
+# ------------------------------------------------------------ typed events and contracts
+
+
+def _with_payload(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.accepted_with_payload(_records(spark, folder))
+
+
+def typed_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per purchase event."""
+    return typed.typed_purchases(_parsed(spark, folder))
+
+
+def purchase_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per purchase line item."""
+    return typed.purchase_lines(_parsed(spark, folder))
+
+
+def typed_cart_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per cart activity event."""
+    return typed.typed_cart_events(_parsed(spark, folder))
+
+
+def event_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Flattened client context of every accepted event."""
+    return typed.event_context(_with_payload(spark, folder))
+
+
+def validate_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted event with the contract rules it breaks."""
+    return contracts.validate_events(_with_payload(spark, folder))
+
+
+def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and broken rules per event name and rule."""
+    return contracts.validation_summary(contracts.validate_events(_with_payload(spark, folder)))
+
+
+def typed_event_tables(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Write one typed table per declared event type; return rows written per table.
+
+    The accepted events are materialised once, then each type is one
+    filtered write partitioned by event date.
+    """
+    events = _with_payload(spark, folder).checkpoint(eager=True)
+    root = f"{_store(spark, store)}/typed_events"
+    names = list(contracts.PROPERTIES)
+    for name in names:
+        typed.typed_event_table(events, name).write.mode("overwrite").partitionBy("event_date").parquet(
+            f"{root}/{name}"
+        )
+    counts = events.filter(F.col("event_name").isin(names)).groupBy(F.col("event_name").alias("event_type")).count()
+    types = spark.createDataFrame([(n, f"{root}/{n}") for n in names], "event_type string, path string")
+    return types.join(counts, "event_type", "left").select(
+        "event_type", "path", F.coalesce(F.col("count"), F.lit(0)).alias("rows")
+    )
