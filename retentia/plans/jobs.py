@@ -15,6 +15,8 @@ from retentia.operators import (
     alerts, cart_machine, contracts, ingest, live, live_state, models, profiles, sessions, typed, user_log,
 )
 from retentia.sources import sinks
+from retentia.streaming import profiles as stream_profiles
+from retentia.streaming import topics
 from retentia.session import prepare, run_folder, store_root
 from retentia.sources.tables import PROFILE_COLUMNS, read_table
 
@@ -447,3 +449,60 @@ def typed_event_tables(spark: SparkSession, folder: str, store: str | None = Non
     return types.join(counts, "event_type", "left").select(
         "event_type", "path", F.coalesce(F.col("count"), F.lit(0)).alias("rows")
     )
+
+
+# ------------------------------------------------------------ streaming jobs
+
+
+def _topic_path(folder: str) -> str:
+    from retentia.sources.tables import table_path
+
+    return table_path(folder, "topic_messages")
+
+
+def _run_log(spark: SparkSession, folder: str, rows_of, name: str, out: str | None) -> DataFrame:
+    out = out or run_folder(spark, name)
+    parsed = topics.parsed_stream(spark, _topic_path(folder))
+    q = topics.start_log(rows_of(parsed), f"{out}/log", f"{out}/checkpoints/log")
+    q.awaitTermination()
+    qq = topics.start_quarantine(spark, _topic_path(folder), f"{out}/quarantine", f"{out}/checkpoints/quarantine")
+    qq.awaitTermination()
+    return spark.read.parquet(f"{out}/log")
+
+
+def log_user_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stream the user topic into the user event log (partitioned by event date); return the log."""
+    return _run_log(spark, folder, topics.user_log_rows, "user_log", out).select(
+        "partition", "offset", "user_id", "event_name", "properties", "timestamp", "event_date"
+    )
+
+
+def log_cart_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stream the cart topic into the cart event log (partitioned by event date); return the log."""
+    return _run_log(spark, folder, topics.cart_log_rows, "cart_log", out).select(
+        "partition", "offset", "user_id", "event_name", "properties", "timestamp", "event_date"
+    )
+
+
+def _run_profiles(spark: SparkSession, folder: str, topic: str, rows_of, name: str, out: str | None) -> DataFrame:
+    out = out or run_folder(spark, name)
+    parsed = topics.parsed_stream(spark, _topic_path(folder))
+    log = topics.start_log(rows_of(parsed), f"{out}/log", f"{out}/checkpoints/log")
+    parsed2 = topics.parsed_stream(spark, _topic_path(folder))
+    mine = parsed2.filter(F.col("topic") == topic)
+    q = stream_profiles.start_profile_stream(
+        spark, mine, _profiles(spark, folder), f"{out}/user_profiles", f"{out}/checkpoints/profiles"
+    )
+    q.awaitTermination()
+    log.awaitTermination()
+    return stream_profiles.final_profiles(spark, f"{out}/user_profiles")
+
+
+def stream_user_profiles(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stream the user topic: log it, register users, add purchases, move last login; return profiles."""
+    return _run_profiles(spark, folder, ingest.USER_TOPIC, topics.user_log_rows, "user_profiles_stream", out)
+
+
+def stream_cart_profiles(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stream the cart topic: log it, register users, keep cart counters; return profiles."""
+    return _run_profiles(spark, folder, ingest.CART_TOPIC, topics.cart_log_rows, "cart_profiles_stream", out)

@@ -55,4 +55,14 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(SCHEMAS["topic_messages"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(_as_stream_path(spark, path))
+
+
+def _as_stream_path(spark: SparkSession, path: str) -> str:
+    """The file stream source watches folders; a single file is read through a glob naming only it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
