@@ -90,6 +90,9 @@ def cart_timeline(parsed: DataFrame, window_seconds: float = 6, mode: str = cart
     ``mode`` is ``every`` (each cart event's timer fires) or ``latest`` (only
     the newest cart event's timer counts).
     """
+    from retentia.session import ship_worker_code
+
+    ship_worker_code()
     window = F.make_dt_interval(secs=F.lit(float(window_seconds)))
     # The records feed several scans; materialise them once in the shared
     # checkpoint folder instead of parsing the topics again for each.
@@ -180,6 +183,8 @@ _TIMELINE_SCHEMA = T.StructType([
 
 def _sequential_timeline(rec: DataFrame, window_seconds: float, mode: str) -> DataFrame:
     """Exact per-user replay for the rare carts the column form cannot state."""
+    from retentia.operators.cart_machine import Event, run
+
     window_us = int(round(window_seconds * 1_000_000))
 
     def replay(pdf):
@@ -189,12 +194,12 @@ def _sequential_timeline(rec: DataFrame, window_seconds: float, mode: str) -> Da
         epoch = pd.Timestamp(0, tz="UTC")
         t_us = ((pd.to_datetime(pdf["time"], utc=True) - epoch) // pd.Timedelta(microseconds=1)).astype("int64")
         events = [
-            cart_machine.Event(int(t), k, int(q), float(v), i)
+            Event(int(t), k, int(q), float(v), i)
             for i, (t, k, q, v) in enumerate(zip(t_us, pdf["kind"], pdf["qty"], pdf["cart_value"]))
         ]
         rows = []
         recs = pdf.to_dict("records")
-        for out in cart_machine.run(events, window_us, mode):
+        for out in run(events, window_us, mode):
             if out[0] == "event":
                 r = dict(recs[out[1]])
                 r.update(items=out[2], cart_value=out[3], cart_events=out[4])

@@ -15,6 +15,7 @@ from retentia.operators import (
     alerts, cart_machine, contracts, ingest, live, live_state, models, profiles, sessions, typed, user_log,
 )
 from retentia.sources import sinks
+from retentia.streaming import live as stream_live
 from retentia.streaming import profiles as stream_profiles
 from retentia.streaming import topics
 from retentia.session import prepare, run_folder, store_root
@@ -506,3 +507,37 @@ def stream_user_profiles(spark: SparkSession, folder: str, out: str | None = Non
 def stream_cart_profiles(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the cart topic: log it, register users, keep cart counters; return profiles."""
     return _run_profiles(spark, folder, ingest.CART_TOPIC, topics.cart_log_rows, "cart_profiles_stream", out)
+
+
+def stream_churn_scores_live(spark: SparkSession, folder: str, out: str | None = None,
+                             model: models.LinearModel = models.LIVE_CHURN_MODEL,
+                             threshold: float = C.LOW_SCORE_THRESHOLD, store: str | None = None) -> DataFrame:
+    """Run the live churn job over the topic records; return every scored record."""
+    out = out or run_folder(spark, "churn_stream")
+    q = stream_live.start_churn_job(
+        spark, _topic_path(folder), out, f"{_store(spark, store)}/alert_outbox", model, threshold
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/scores").select(
+        "partition", "offset", "user_id", "event_name", "event_count", "gap_hours", "churn_score", "ts"
+    )
+
+
+def live_cart_abandonment(spark: SparkSession, folder: str, window: float = C.CART_TIMER_SECONDS,
+                          min_score: float | None = None, out: str | None = None,
+                          model: models.LinearModel = models.DEFAULT_CART_MODEL,
+                          store: str | None = None) -> DataFrame:
+    """Run the live cart job over the topic records; return its alerts."""
+    out = out or run_folder(spark, "cart_stream")
+    q = stream_live.start_cart_job(
+        spark, _topic_path(folder), out, f"{_store(spark, store)}/alert_outbox", model, window,
+        cart_machine.EVERY, min_score,
+    )
+    q.awaitTermination()
+    rows = spark.read.parquet(f"{out}/cart_rows")
+    alerts_ = rows.filter(F.col("row_kind") == "alert").select(
+        "user_id", F.col("time").alias("fired_at"), "items", "cart_value", "abandon_prob"
+    )
+    if min_score is not None:
+        alerts_ = alerts_.filter(F.col("abandon_prob") >= F.lit(min_score))
+    return alerts_
