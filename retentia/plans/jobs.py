@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from retentia.operators import (
     alerts, cart_machine, contracts, ingest, live, live_state, models, profiles, sessions, typed, user_log,
 )
+from retentia.plans import outbox, refresh
 from retentia.sources import sinks
 from retentia.streaming import live as stream_live
 from retentia.streaming import profiles as stream_profiles
-from retentia.streaming import topics
+from retentia.streaming import retrain, topics
 from retentia.session import prepare, run_folder, store_root
 from retentia.sources.tables import PROFILE_COLUMNS, read_table
 
@@ -541,3 +542,67 @@ def live_cart_abandonment(spark: SparkSession, folder: str, window: float = C.CA
     if min_score is not None:
         alerts_ = alerts_.filter(F.col("abandon_prob") >= F.lit(min_score))
     return alerts_
+
+
+# ------------------------------------------------------------ model refreshes and outbox
+
+
+def update_churn_model(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
+                       store: str | None = None) -> DataFrame:
+    """Continue (or start) the stored churn model with one pass; return its terms."""
+    return refresh.update_churn_model(spark, _log(spark, folder), as_of, f"{_store(spark, store)}/models/churn")
+
+
+def update_cart_model(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
+                      cutoff: float = C.CART_CUTOFF_MINUTES, store: str | None = None) -> DataFrame:
+    """Continue (or start) the stored cart model with one pass; return its terms."""
+    return refresh.update_cart_model(spark, _log(spark, folder), as_of, cutoff, f"{_store(spark, store)}/models/cart")
+
+
+def train_boosted_churn_model(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
+                              store: str | None = None) -> DataFrame:
+    """Boosted trees on the churn training split; predictions on the test split."""
+    return refresh.train_boosted_churn_model(spark, _log(spark, folder), as_of, _store(spark, store))
+
+
+def churn_model_refresh(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
+                        store: str | None = None) -> DataFrame:
+    """The batch churn refresh end to end; returns every user's label and probability."""
+    return refresh.churn_model_refresh(spark, _log(spark, folder), _profiles(spark, folder), as_of,
+                                       _store(spark, store))
+
+
+def cart_model_refresh(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
+                       cutoff: float = C.CART_CUTOFF_MINUTES, store: str | None = None) -> DataFrame:
+    """The batch cart refresh end to end; returns every session's label, probability and alert flag."""
+    return refresh.cart_model_refresh(spark, _log(spark, folder), _profiles(spark, folder), as_of, cutoff,
+                                      _store(spark, store))
+
+
+def retrain_trigger(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF, out: str | None = None,
+                    store: str | None = None) -> DataFrame:
+    """Stream the topics and rerun the refreshes every 3rd user and 5th cart event; return the run log."""
+    out = out or run_folder(spark, "retrain")
+    root = _store(spark, store)
+
+    def churn(s: SparkSession) -> None:
+        refresh.churn_model_refresh(s, _log(s, folder), _profiles(s, folder), as_of, root)
+
+    def cart(s: SparkSession) -> None:
+        refresh.cart_model_refresh(s, _log(s, folder), _profiles(s, folder), as_of, C.CART_CUTOFF_MINUTES, root)
+
+    parsed = topics.parsed_stream(spark, _topic_path(folder))
+    q = retrain.start_retrain_trigger(spark, parsed, f"{out}/runs", f"{out}/checkpoints/retrain", churn, cart)
+    q.awaitTermination()
+    return retrain.run_log(spark, f"{out}/runs")
+
+
+def alert_outbox(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
+                 store: str | None = None) -> DataFrame:
+    """Every alert of the batch and live jobs, appended to the outbox; returns this run's alerts."""
+    rows = outbox.all_alerts(
+        _log(spark, folder), _profiles(spark, folder), _parsed(spark, folder), as_of,
+        models.DEFAULT_CHURN_MODEL, models.DEFAULT_CART_MODEL,
+    ).checkpoint(eager=True)
+    outbox.append_alerts(rows, f"{_store(spark, store)}/alert_outbox")
+    return rows

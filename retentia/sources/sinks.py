@@ -89,3 +89,9 @@ def append_new(df: DataFrame, path: str, key: str) -> int:
         fresh.write.mode("append").parquet(path)
     fresh.unpersist()
     return n
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Mark a folder written by other means as a complete version."""
+    fs, p, jvm = _hadoop_fs(spark, folder)
+    fs.create(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"), True).close()
