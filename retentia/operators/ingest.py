@@ -93,9 +93,9 @@ def accepted_with_payload(records: DataFrame) -> DataFrame:
     return e.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS, F.col("__v").alias("payload"))
 
 
-def parse_topic_messages(records: DataFrame) -> DataFrame:
+def parse_topic_messages(records: DataFrame, redelivery_delay: str = "1 hour") -> DataFrame:
     """Canonical events from distinct topic records; unusable records are left out."""
-    e = envelope(distinct_records(records))
+    e = envelope(distinct_records(records, redelivery_delay))
     return e.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS)
 
 

@@ -515,10 +515,12 @@ def stream_churn_scores_live(spark: SparkSession, folder: str, out: str | None =
                              threshold: float = C.LOW_SCORE_THRESHOLD, store: str | None = None) -> DataFrame:
     """Run the live churn job over the topic records; return every scored record."""
     out = out or run_folder(spark, "churn_stream")
-    q = stream_live.start_churn_job(
-        spark, _topic_path(folder), out, f"{_store(spark, store)}/alert_outbox", model, threshold
+    stream_live.run_to_end(
+        lambda: stream_live.start_churn_job(
+            spark, _topic_path(folder), out, f"{_store(spark, store)}/alert_outbox", model, threshold
+        ),
+        spark, f"{out}/close",
     )
-    q.awaitTermination()
     return spark.read.parquet(f"{out}/scores").select(
         "partition", "offset", "user_id", "event_name", "event_count", "gap_hours", "churn_score", "ts"
     )
@@ -530,11 +532,13 @@ def live_cart_abandonment(spark: SparkSession, folder: str, window: float = C.CA
                           store: str | None = None) -> DataFrame:
     """Run the live cart job over the topic records; return its alerts."""
     out = out or run_folder(spark, "cart_stream")
-    q = stream_live.start_cart_job(
-        spark, _topic_path(folder), out, f"{_store(spark, store)}/alert_outbox", model, window,
-        cart_machine.EVERY, min_score,
+    stream_live.run_to_end(
+        lambda: stream_live.start_cart_job(
+            spark, _topic_path(folder), out, f"{_store(spark, store)}/alert_outbox", model, window,
+            cart_machine.EVERY, min_score,
+        ),
+        spark, f"{out}/close",
     )
-    q.awaitTermination()
     rows = spark.read.parquet(f"{out}/cart_rows")
     alerts_ = rows.filter(F.col("row_kind") == "alert").select(
         "user_id", F.col("time").alias("fired_at"), "items", "cart_value", "abandon_prob"

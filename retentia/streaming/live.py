@@ -241,11 +241,11 @@ def cart_stream(rows: DataFrame, window_seconds: float = 6, mode: str = cart_mac
 
 
 def write_heartbeat(spark: SparkSession, folder: str) -> None:
-    """A raw record that closes a finite replay (see the module notes)."""
+    """Write the closing heartbeat record as one Parquet file into ``folder``."""
     row = [("__close__", 0, 0, HEARTBEAT_TIME, '{"user_id": "' + "\\u0000close" + '"}')]
     df = spark.createDataFrame(row, "topic string, partition int, offset long, ts string, value string")
     df.select("topic", "partition", "offset", F.col("ts").cast("timestamp").alias("ingest_ts"), "value") \
-        .coalesce(1).write.mode("overwrite").parquet(folder)
+        .coalesce(1).write.mode("append").parquet(folder)
 
 
 def use_state_store(spark: SparkSession) -> None:
@@ -258,17 +258,37 @@ def use_state_store(spark: SparkSession) -> None:
         spark.conf.set(key, STATE_STORE)
 
 
-def topic_stream_with_close(spark: SparkSession, source: str, close_folder: str | None) -> DataFrame:
-    """Raw topic records, plus the closing heartbeat when replaying a finite source."""
+def topic_stream_with_close(spark: SparkSession, source: str, close_folder: str | None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw topic records, plus a folder where the closing heartbeat appears at the end."""
     from retentia.sources.tables import read_topic_stream
 
-    records = read_topic_stream(spark, source)
+    records = read_topic_stream(spark, source, max_files_per_trigger)
     if close_folder:
-        write_heartbeat(spark, close_folder)
+        _make_folder(spark, close_folder)
         records = records.unionByName(read_topic_stream(spark, close_folder))
     return records
 
 
+def _make_folder(spark: SparkSession, folder: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
+def run_to_end(start, spark: SparkSession, close_folder: str | None) -> None:
+    """Run an available-now query to the end of its source, then close it.
+
+    Closing writes the heartbeat into the (so far empty) heartbeat folder and
+    runs the same query once more from its checkpoint; the heartbeat moves the
+    watermark past every pending record and timer.
+    """
+    start().awaitTermination()
+    if close_folder:
+        write_heartbeat(spark, close_folder)
+        start().awaitTermination()
+
+
 class ChurnBatchWriter:
     """foreachBatch sink of the live churn job: scores, live state fields, low-score alerts."""
 
@@ -332,11 +352,12 @@ class CartBatchWriter:
 
 
 def start_churn_job(spark: SparkSession, source: str, out: str, outbox: str, model, threshold: float,
-                    close: bool = True, available_now: bool = True, delay: str = "1 hour"):
+                    close: bool = True, available_now: bool = True, delay: str = "1 hour",
+                    max_files_per_trigger: int | None = None):
     """Start the live churn job over a topic source; writes below ``out``."""
     use_state_store(spark)
-    records = topic_stream_with_close(spark, source, f"{out}/close" if close else None)
-    rows = stream_rows(ingest.parse_topic_messages(records))
+    records = topic_stream_with_close(spark, source, f"{out}/close" if close else None, max_files_per_trigger)
+    rows = stream_rows(ingest.parse_topic_messages(records, delay))
     w = churn_stream(rows, delay).writeStream.foreachBatch(ChurnBatchWriter(out, outbox, model, threshold))
     w = w.option("checkpointLocation", f"{out}/checkpoints/churn")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -345,11 +366,11 @@ def start_churn_job(spark: SparkSession, source: str, out: str, outbox: str, mod
 
 def start_cart_job(spark: SparkSession, source: str, out: str, outbox: str, model, window_seconds: float,
                    mode: str = cart_machine.EVERY, min_score: float | None = None, close: bool = True,
-                   available_now: bool = True, delay: str = "1 hour"):
+                   available_now: bool = True, delay: str = "1 hour", max_files_per_trigger: int | None = None):
     """Start the live cart job over a topic source; writes below ``out``."""
     use_state_store(spark)
-    records = topic_stream_with_close(spark, source, f"{out}/close" if close else None)
-    rows = stream_rows(ingest.parse_topic_messages(records))
+    records = topic_stream_with_close(spark, source, f"{out}/close" if close else None, max_files_per_trigger)
+    rows = stream_rows(ingest.parse_topic_messages(records, delay))
     w = cart_stream(rows, window_seconds, mode, delay).writeStream.foreachBatch(
         CartBatchWriter(out, outbox, model, min_score)
     )

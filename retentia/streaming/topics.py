@@ -18,14 +18,18 @@ from retentia.session import prepare
 from retentia.sources.tables import read_topic_stream
 
 # How long after a record a redelivered copy can still arrive, and how far
-# arrival times of different partitions can drift apart.
-REDELIVERY_DELAY = "1 hour"
+# arrival times of different topic partitions can drift apart. Records that
+# arrive later than this behind the newest arrival are past the watermark.
+# The logs and profile jobs only deduplicate, so they allow a day; the live
+# jobs also wait this long before handling a record, so theirs is shorter.
+REDELIVERY_DELAY = "1 day"
 
 
-def parsed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def parsed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+                  delay: str = REDELIVERY_DELAY) -> DataFrame:
     """Accepted canonical events from a stream of topic records."""
     records = read_topic_stream(prepare(spark), source, max_files_per_trigger)
-    return ingest.parse_topic_messages(records)
+    return ingest.parse_topic_messages(records, delay)
 
 
 def user_log_rows(parsed: DataFrame) -> DataFrame:
