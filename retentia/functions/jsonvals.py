@@ -41,7 +41,11 @@ def field(v: Column, path: str) -> Column:
 
 
 def kind(v: Column) -> Column:
-    """Type name of a VARIANT value: STRING, BIGINT, OBJECT<...>, VOID for JSON null."""
+    """Type name of a VARIANT value: STRING, BIGINT, OBJECT<...>, VOID for JSON null.
+
+    This walks the whole value, so it is used for scalars; objects and arrays
+    are recognised by the cheaper casts below.
+    """
     return F.schema_of_variant(v)
 
 
@@ -54,16 +58,17 @@ def is_string(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return kind(v).startswith("OBJECT")
+    """A JSON object: only objects cast to an empty struct."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def is_array(v: Column) -> Column:
-    return kind(v).startswith("ARRAY")
+    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
 
 
 def is_present(v: Column) -> Column:
     """Present and not JSON null."""
-    return v.isNotNull() & (kind(v) != F.lit("VOID"))
+    return v.isNotNull() & ~F.is_variant_null(v)
 
 
 def as_string(v: Column) -> Column:
@@ -109,3 +114,15 @@ def first_present(*vals: Column) -> Column:
 def props(text: Column | str) -> Column:
     """Parse a properties column; null or invalid text counts as an empty object."""
     return F.coalesce(parse(text), F.parse_json(F.lit("{}")))
+
+
+def with_parsed(df, text: str, name: str, empty_object: bool = False):
+    """Add ``name``: the JSON text column ``text`` parsed once per row.
+
+    Field reads inside conditional expressions are not shared by common
+    subexpression elimination, and filters would be pushed below a plain
+    projection with the parse inlined. Producing the value with a one-row
+    generator makes every later read use the same parsed value.
+    """
+    parsed = props(F.col(text)) if empty_object else parse(F.col(text))
+    return df.select(*df.columns, F.explode(F.array(parsed)).alias(name))

@@ -106,21 +106,23 @@ PROPERTIES = {
 
 
 def _type_ok(v: Column, types: tuple[str, ...]) -> Column:
-    k = J.kind(v)
     ok = F.lit(False)
-    for t in types:
-        if t == "string":
-            ok = ok | (k == "STRING")
-        elif t == "number":
-            ok = ok | J.is_number(v)
-        elif t == "boolean":
-            ok = ok | (k == "BOOLEAN")
-        elif t == "object":
-            ok = ok | k.startswith("OBJECT")
-        elif t == "array":
-            ok = ok | k.startswith("ARRAY")
-        elif t == "null":
-            ok = ok | (k == "VOID")
+    scalar = [t for t in types if t in ("string", "number", "boolean")]
+    if scalar:
+        k = J.kind(v)
+        for t in scalar:
+            if t == "string":
+                ok = ok | (k == "STRING")
+            elif t == "number":
+                ok = ok | k.rlike(J.NUMERIC_TYPE)
+            else:
+                ok = ok | (k == "BOOLEAN")
+    if "object" in types:
+        ok = ok | J.is_object(v)
+    if "array" in types:
+        ok = ok | J.is_array(v)
+    if "null" in types:
+        ok = ok | F.is_variant_null(v)
     return ok
 
 

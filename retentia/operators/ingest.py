@@ -61,8 +61,9 @@ def envelope(records: DataFrame) -> DataFrame:
     ``reason`` is null for accepted records, ``bad_json`` when the value is not
     a JSON object, ``no_user`` when it has no usable user id.
     """
-    v = J.parse(F.col("value"))
-    with_v = records.withColumn("__v", v)
+    # The parsed value is produced by a generator, which filters on the
+    # reason are not pushed through, so each record is parsed exactly once.
+    with_v = records.select(*records.columns, F.explode(F.array(J.parse(F.col("value")))).alias("__v"))
     v = F.col("__v")
     user = _user_text(J.field(v, "$.user_id"))
     name = F.coalesce(

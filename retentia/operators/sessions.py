@@ -33,12 +33,14 @@ def cart_measures(df: DataFrame, cart_names: Sequence[str] = CART_ACTIVITY) -> D
     absent or unreadable; cart_value a number or numeric text, else 0. Null
     properties count as an empty object. Only cart events carry measures.
     """
-    p = J.props(F.col("properties"))
+    cols = [c for c in df.columns if c != "properties"]
+    df = J.with_parsed(df, "properties", "__p", empty_object=True)
+    p = F.col("__p")
     is_cart = F.coalesce(F.col("event_name").isin(list(cart_names)), F.lit(False))
     qty = F.coalesce(J.as_long(J.field(p, "$.qty")), F.lit(1))
     value = F.coalesce(J.as_double(J.field(p, "$.cart_value")), F.lit(0.0))
     return df.select(
-        *[c for c in df.columns if c != "properties"],
+        *cols,
         is_cart.alias("is_cart"),
         F.coalesce(F.col("event_name") == PURCHASE, F.lit(False)).alias("is_purchase"),
         F.when(is_cart, qty).otherwise(F.lit(0)).cast("long").alias("qty"),

@@ -17,7 +17,7 @@ CART_EVENT_NAMES = ("add_to_cart", "cart_update", "checkout_started", "remove_fr
 
 
 def _props(events: DataFrame) -> DataFrame:
-    return events.withColumn("__p", J.parse(F.col("properties")))
+    return J.with_parsed(events, "properties", "__p")
 
 
 def typed_purchases(events: DataFrame) -> DataFrame:

@@ -198,7 +198,8 @@ def most_viewed_products(log: DataFrame, k: int | None = None) -> DataFrame:
     views = log.select("id", "event_name", "properties").filter(
         F.col("event_name").isin("Product_view", "product_view") & F.col("properties").isNotNull()
     )
-    p = J.parse(F.col("properties"))
+    views = J.with_parsed(views, "properties", "__p")
+    p = F.col("__p")
     raw = J.first_present(J.field(p, "$.productId"), J.field(p, "$.product_id"))
     product = J.as_id_text(raw)
     falsy = (

@@ -29,7 +29,8 @@ COUNTER_NAMES = ("add_to_cart", "remove_from_cart", "update_quantity", "checkout
 def profile_changes(events: DataFrame) -> DataFrame:
     """One row per integer user id: counter increments, latest login arrival, first arrival."""
     e = events.withColumn("id", as_profile_id(F.col("user_id"))).filter(F.col("id").isNotNull())
-    p = J.props(F.col("properties"))
+    e = J.with_parsed(e, "properties", "__p", empty_object=True)
+    p = F.col("__p")
     name = F.col("event_name")
     user_topic = F.col("topic") == ingest.USER_TOPIC
     cart_topic = F.col("topic") == ingest.CART_TOPIC
