@@ -30,9 +30,9 @@ def parse(text: Column | str) -> Column:
     JSON reader would.
     """
     t = F.col(text) if isinstance(text, str) else text
-    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit("\n]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), first)
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("\n]"))), "$", "array<variant>")
+    # The lambda binds the parsed array once; naming it twice would parse twice.
+    return F.transform(F.array(wrapped), lambda a: F.when(F.size(a) == 1, a[0]))[0]
 
 
 def field(v: Column, path: str) -> Column:

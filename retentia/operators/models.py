@@ -93,10 +93,16 @@ def require_features(model: LinearModel, df: DataFrame) -> None:
         raise ValueError(f"input lacks model features: {missing}")
 
 
-def score(df: DataFrame, model: LinearModel, keys: Sequence[str], out: str) -> DataFrame:
-    """Probability per row; fails, writing nothing, on empty input or missing features."""
+def score(df: DataFrame, model: LinearModel, keys: Sequence[str], out: str,
+          probe: DataFrame | None = None) -> DataFrame:
+    """Probability per row; fails, writing nothing, on empty input or missing features.
+
+    ``probe`` is a cheap frame that is empty exactly when ``df`` is (for
+    example the filtered input rows); testing it stops at the first row
+    instead of computing ``df`` twice.
+    """
     require_features(model, df)
-    if df.isEmpty():
+    if (probe if probe is not None else df).isEmpty():
         raise ValueError("no rows to score")
     return df.select(*keys, model.probability().alias(out))
 
@@ -179,16 +185,20 @@ def fit_logistic(
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
-    stats = feature_stats(df, features)
-    n = df.count()
-    live = [f for f in features if stats[f][1] > 0]
-    terms = {f: Term(f, stats[f][0], stats[f][1], 0.0) for f in features}
+    # Feature moments, row count and label balance in one pass.
+    aggs = [F.count(F.lit(1)).alias("__n"), F.avg(F.col(label).cast("double")).alias("__rate")]
+    for f in features:
+        aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}")]
+    r = df.agg(*aggs).first()
+    n = int(r["__n"])
     if n == 0:
         raise ValueError("no training rows")
-    labels = {r[0] for r in df.select(label).distinct().collect()}
-    if not live or len(labels) < 2:
+    stats = {f: (float(r[f"m_{f}"] or 0.0), float(r[f"s_{f}"] or 0.0)) for f in features}
+    live = [f for f in features if stats[f][1] > 0]
+    terms = {f: Term(f, stats[f][0], stats[f][1], 0.0) for f in features}
+    rate = float(r["__rate"] or 0.0)
+    if not live or rate in (0.0, 1.0):
         # Nothing to separate: intercept at the log-odds of the label rate.
-        rate = df.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
         rate = min(max(rate, 1e-9), 1 - 1e-9)
         return LinearModel(tuple(terms[f] for f in features), math.log(rate / (1 - rate)), {"rows": n})
     scaled = df.select(

@@ -251,8 +251,10 @@ def risk_dashboard(spark: SparkSession, folder: str, k: int | None = None) -> Da
 def score_churn(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
                 model: models.LinearModel = models.DEFAULT_CHURN_MODEL) -> DataFrame:
     """Churn probability per user from event features and a linear model."""
-    feats = user_log.event_features(_log(spark, folder), as_of)
-    return models.score(feats, model, ["user_id"], "churn_probability")
+    log = _log(spark, folder)
+    feats = user_log.event_features(log, as_of)
+    probe = user_log.identified(log.select("user_id"))
+    return models.score(feats, model, ["user_id"], "churn_probability", probe)
 
 
 def apply_churn_scores(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
@@ -281,8 +283,10 @@ def score_cart_sessions(spark: SparkSession, folder: str, as_of: str = C.DEFAULT
                         cutoff: float = C.CART_CUTOFF_MINUTES,
                         model: models.LinearModel = models.DEFAULT_CART_MODEL) -> DataFrame:
     """Abandonment probability per recent cart session."""
-    frame = sessions.cart_training_frame(_log(spark, folder), as_of, cutoff)
-    return models.score(frame, model, ["user_id", "session_no"], "abandon_prob")
+    log = _log(spark, folder)
+    frame = sessions.cart_training_frame(log, as_of, cutoff)
+    probe = user_log.identified(user_log.recent_events(log, as_of).select("user_id", "timestamp"))
+    return models.score(frame, model, ["user_id", "session_no"], "abandon_prob", probe)
 
 
 def cart_alerts(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
