@@ -126,3 +126,13 @@ def with_parsed(df, text: str, name: str, empty_object: bool = False):
     """
     parsed = props(F.col(text)) if empty_object else parse(F.col(text))
     return df.select(*df.columns, F.explode(F.array(parsed)).alias(name))
+
+
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` computed once and bound to ``v``.
+
+    Common subexpression elimination does not reach into conditional
+    branches; binding through a one-element array keeps an expensive value
+    (a parse) from being computed once per use.
+    """
+    return F.transform(F.array(value), body)[0]

@@ -97,8 +97,14 @@ def cart_timeline(parsed: DataFrame, window_seconds: float = 6, mode: str = cart
     # The records feed several scans; materialise them once in the shared
     # checkpoint folder instead of parsing the topics again for each.
     rec = _cart_records(parsed).checkpoint(eager=True)
-    # Carts with a negative quantity take the exact sequential path.
-    neg_users = rec.filter((F.col("kind") == "C") & (F.col("qty") < 0)).select("user_id").distinct()
+    # Carts with a negative quantity take the exact sequential path. The
+    # records are materialised, so checking for any is a short scan.
+    negative = rec.filter((F.col("kind") == "C") & (F.col("qty") < 0))
+    if negative.isEmpty():
+        return _columnar_timeline(rec, window, mode)
+    # The set of such users is sized at run time: adaptive execution
+    # broadcasts it when small and splits skewed users otherwise.
+    neg_users = negative.select("user_id").distinct()
     plain = rec.join(neg_users, "user_id", "left_anti")
     fast = _columnar_timeline(plain, window, mode)
     exact = _sequential_timeline(rec.join(neg_users, "user_id", "left_semi"), window_seconds, mode)

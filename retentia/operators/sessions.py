@@ -34,17 +34,19 @@ def cart_measures(df: DataFrame, cart_names: Sequence[str] = CART_ACTIVITY) -> D
     properties count as an empty object. Only cart events carry measures.
     """
     cols = [c for c in df.columns if c != "properties"]
-    df = J.with_parsed(df, "properties", "__p", empty_object=True)
-    p = F.col("__p")
     is_cart = F.coalesce(F.col("event_name").isin(list(cart_names)), F.lit(False))
-    qty = F.coalesce(J.as_long(J.field(p, "$.qty")), F.lit(1))
-    value = F.coalesce(J.as_double(J.field(p, "$.cart_value")), F.lit(0.0))
-    return df.select(
+    # Only cart events are parsed, once each; jobs that need neither measure
+    # prune the parse away.
+    measures = F.when(is_cart, J.let(J.props(F.col("properties")), lambda p: F.struct(
+        F.coalesce(J.as_long(J.field(p, "$.qty")), F.lit(1)).alias("qty"),
+        F.coalesce(J.as_double(J.field(p, "$.cart_value")), F.lit(0.0)).alias("cart_value"),
+    )))
+    return df.select(*cols, measures.alias("__m")).select(
         *cols,
         is_cart.alias("is_cart"),
         F.coalesce(F.col("event_name") == PURCHASE, F.lit(False)).alias("is_purchase"),
-        F.when(is_cart, qty).otherwise(F.lit(0)).cast("long").alias("qty"),
-        F.when(is_cart, value).otherwise(F.lit(0.0)).alias("cart_value"),
+        F.coalesce(F.col("__m.qty"), F.lit(0)).cast("long").alias("qty"),
+        F.coalesce(F.col("__m.cart_value"), F.lit(0.0)).alias("cart_value"),
     )
 
 
