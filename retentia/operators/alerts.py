@@ -64,6 +64,17 @@ def outbox_rows(
     )
 
 
+OUTBOX_PARTITION = "alert_date"
+
+
+def append_to_outbox(rows: DataFrame, outbox: str) -> int:
+    """Append alert rows not yet in the outbox, partitioned by alert date; a rerun adds nothing."""
+    from retentia.sources import sinks
+
+    dated = rows.withColumn(OUTBOX_PARTITION, F.to_date(F.col("alert_at")))
+    return sinks.append_new(dated, outbox, "alert_id", OUTBOX_PARTITION)
+
+
 def churn_outbox(alerts: DataFrame, as_of: str | datetime) -> DataFrame:
     at = instant(as_of)
     u = F.col("user_id").cast("string")

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retentia.functions.timecols import MICROS_PER_HOUR, fractional_hours, hour_bucket
+from retentia.functions.timecols import fractional_hours, hour_bucket
 from retentia.operators import cart_machine
-from retentia.operators.ingest import CART_TOPIC, USER_TOPIC
+from retentia.operators.ingest import USER_TOPIC
 from retentia.operators.models import LIVE_CHURN_MODEL, LinearModel
 from retentia.operators.ordered import ordered_scan
 from retentia.operators.sessions import cart_measures

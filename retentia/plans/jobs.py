@@ -275,7 +275,7 @@ def churn_alerts(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
     """High churn-risk users with email; appended to the alert outbox."""
     scores = score_churn(spark, folder, as_of, model)
     out = alerts.churn_alerts(scores, _profiles(spark, folder), threshold, below)
-    sinks.append_new(alerts.churn_outbox(out, as_of), f"{_store(spark, store)}/alert_outbox", "alert_id")
+    alerts.append_to_outbox(alerts.churn_outbox(out, as_of), f"{_store(spark, store)}/alert_outbox")
     return out
 
 
@@ -296,7 +296,7 @@ def cart_alerts(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
     """Likely abandoned sessions with the user's email; appended to the alert outbox."""
     scores = score_cart_sessions(spark, folder, as_of, cutoff, model)
     out = alerts.cart_alerts(scores, _profiles(spark, folder), threshold)
-    sinks.append_new(alerts.cart_session_outbox(out, as_of), f"{_store(spark, store)}/alert_outbox", "alert_id")
+    alerts.append_to_outbox(alerts.cart_session_outbox(out, as_of), f"{_store(spark, store)}/alert_outbox")
     return out
 
 
@@ -366,7 +366,7 @@ def low_score_alerts(spark: SparkSession, folder: str, threshold: float = C.LOW_
     """Live-scored records under the low-score threshold; appended to the alert outbox."""
     scored = live.churn_scores(_parsed(spark, folder))
     hits = scored.filter(F.col("churn_score") < F.lit(threshold))
-    sinks.append_new(alerts.low_score_outbox(hits), f"{_store(spark, store)}/alert_outbox", "alert_id")
+    alerts.append_to_outbox(alerts.low_score_outbox(hits), f"{_store(spark, store)}/alert_outbox")
     return alerts.low_score_alerts(hits, threshold)
 
 

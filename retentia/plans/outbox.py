@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentia import config as C
-from retentia.operators import alerts, cart_machine, live, models, profiles, sessions, user_log
-from retentia.sources import sinks
+from retentia.operators import alerts, cart_machine, live, models, sessions, user_log
 
 
 def all_alerts(log: DataFrame, stored_profiles: DataFrame, parsed: DataFrame, as_of: str | datetime,
@@ -40,4 +39,4 @@ def all_alerts(log: DataFrame, stored_profiles: DataFrame, parsed: DataFrame, as
 
 def append_alerts(rows: DataFrame, outbox: str) -> int:
     """Append alerts not yet in the outbox; a rerun appends nothing."""
-    return sinks.append_new(rows, outbox, "alert_id")
+    return alerts.append_to_outbox(rows, outbox)

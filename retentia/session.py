@@ -41,7 +41,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 def store_root(spark: SparkSession) -> str:
     """Where jobs keep their own tables (snapshots, outbox, models) by default."""
-    return f"{shared_root(spark)}/retentia/store"
+    return f"{shared_root(spark)}/retentia/tables"
 
 
 def ship_worker_code() -> None:

@@ -71,24 +71,39 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     return spark.read.parquet(f"{root}/v={version}")
 
 
-def append_new(df: DataFrame, path: str, key: str) -> int:
+def append_new(df: DataFrame, path: str, key: str, partition_col: str | None = None) -> int:
     """Append the rows of ``df`` whose ``key`` is not stored yet; returns rows appended.
 
     The key column must be deterministic for the same input, so a rerun of the
-    same job appends nothing.
+    same job appends nothing. With ``partition_col`` (a column that is a
+    function of the key, such as a date) the table is partitioned by it and
+    only the stored partitions the new rows fall in are compared, so the
+    check does not grow with the whole table.
     """
     spark = df.sparkSession
     fs, p, _ = _hadoop_fs(spark, path)
-    fresh = df.dropDuplicates([key])
-    if fs.exists(p):
-        stored = spark.read.parquet(path).select(key)
-        fresh = fresh.join(stored, key, "left_anti")
-    fresh = fresh.cache()
-    n = fresh.count()
-    if n:
-        fresh.write.mode("append").parquet(path)
-    fresh.unpersist()
-    return n
+    fresh = df.dropDuplicates([key]).persist()
+    try:
+        if fs.exists(p):
+            stored = spark.read.parquet(path)
+            if partition_col:
+                # The distinct partition values of one append are few (days of alerts).
+                values = [r[0] for r in fresh.select(partition_col).distinct().collect()]
+                stored = stored.filter(F.col(partition_col).isin(values))
+            fresh_new = fresh.join(stored.select(key), key, "left_anti")
+        else:
+            fresh_new = fresh
+        fresh_new = fresh_new.persist()
+        n = fresh_new.count()
+        if n:
+            w = fresh_new.write.mode("append")
+            if partition_col:
+                w = w.partitionBy(partition_col)
+            w.parquet(path)
+        fresh_new.unpersist()
+        return n
+    finally:
+        fresh.unpersist()
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:

@@ -297,7 +297,6 @@ class ChurnBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from retentia.operators import alerts
-        from retentia.sources import sinks
 
         scored = batch.withColumn("churn_score", self.model.probability()).persist()
         try:
@@ -308,7 +307,7 @@ class ChurnBatchWriter:
                 "topic", "partition", "offset",
             ).write.mode("overwrite").parquet(f"{self.out}/live_state_writes/batch={batch_id}")
             low = scored.filter(F.col("churn_score") < F.lit(self.threshold))
-            sinks.append_new(alerts.low_score_outbox(low), self.outbox, "alert_id")
+            alerts.append_to_outbox(alerts.low_score_outbox(low), self.outbox)
         finally:
             scored.unpersist()
 
@@ -321,7 +320,6 @@ class CartBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from retentia.operators import alerts, live as live_ops
-        from retentia.sources import sinks
 
         b = batch.withColumn("abandon_prob", self.model.probability(live_ops.cart_features())).persist()
         try:
@@ -346,7 +344,7 @@ class CartBatchWriter:
             scores.unionByName(timer_writes).write.mode("overwrite").parquet(
                 f"{self.out}/live_state_writes/batch={batch_id}"
             )
-            sinks.append_new(alerts.cart_timer_outbox(fired), self.outbox, "alert_id")
+            alerts.append_to_outbox(alerts.cart_timer_outbox(fired), self.outbox)
         finally:
             b.unpersist()
 

@@ -1,11 +1,12 @@
 """Keep user profiles current from the topics, one snapshot per micro-batch.
 
 Each micro-batch is reduced to one row of changes per user id (a grouped
-aggregation), merged into the previous profile snapshot with a full outer
-join, and written as the snapshot version numbered after the batch. A
-replayed batch merges into the version before it again and overwrites its
-own version, so nothing is counted twice. Users seen for the first time are
-registered from their earliest arrival.
+aggregation) and stored as that batch's change file, so a batch writes only
+the users it touched and a replayed batch rewrites the same file. The
+current profiles are the latest snapshot merged (one outer join) with the
+changes stored after it; every few batches those changes are folded into a
+new snapshot. Users seen for the first time are registered from their
+earliest arrival.
 """
 
 from __future__ import annotations
@@ -86,34 +87,100 @@ def profiles_of(snapshot: DataFrame) -> DataFrame:
     return snapshot.select(*PROFILE_COLUMNS)
 
 
+def merge_changes(changes: DataFrame) -> DataFrame:
+    """Combine change rows of several batches into one row per id.
+
+    Every field combines associatively (sums, the latest login arrival, the
+    earliest first arrival, any checkout), so batches can be merged in any
+    grouping.
+    """
+    return changes.groupBy("id").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.sum("d_orders").alias("d_orders"),
+        F.sum("d_spent").alias("d_spent"),
+        F.max("d_login").alias("d_login"),
+        F.sum("d_cart_events").alias("d_cart_events"),
+        F.sum("d_items").alias("d_items"),
+        F.sum("d_value").alias("d_value"),
+        F.bool_or("d_checkout").alias("d_checkout"),
+    )
+
+
 class ProfileBatchWriter:
-    """foreachBatch function: merge one micro-batch into the profile snapshots."""
+    """foreachBatch function: store one micro-batch's profile changes.
 
-    def __init__(self, root: str):
+    Each batch writes only its changed users (overwriting its own folder, so a
+    replay writes the same rows). Every ``compact_every`` batches the changes
+    since the last snapshot are folded into a new snapshot, numbered by the
+    batches it covers.
+    """
+
+    def __init__(self, root: str, compact_every: int = 20):
         self.root = root
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = batch_id + 1
-        if target in sinks.list_versions(spark, self.root):
-            return  # replay of a committed batch
-        base = sinks.read_version(spark, self.root, batch_id)
-        changes = profile_changes(batch)
-        sinks.write_version(apply_changes(base, changes), self.root, target)
+        profile_changes(batch).write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0 and batch_id + 1 not in sinks.list_versions(
+            spark, f"{self.root}/snapshots"
+        ):
+            sinks.write_version(current_snapshot(spark, self.root, upto=batch_id), f"{self.root}/snapshots",
+                                batch_id + 1)
+
+
+def _changes_since(spark: SparkSession, root: str, first: int, last: int | None) -> DataFrame | None:
+    fs, p, jvm = sinks._hadoop_fs(spark, f"{root}/changes")
+    if not fs.exists(p):
+        return None
+    paths = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            b = int(name[6:])
+            if b >= first and (last is None or b <= last):
+                paths.append(f"{root}/changes/{name}")
+    if not paths:
+        return None
+    return spark.read.parquet(*sorted(paths))
+
+
+def current_snapshot(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """Profiles after every stored batch (or up to batch ``upto``), with the login arrival column."""
+    versions = sinks.list_versions(spark, f"{root}/snapshots")
+    if upto is not None:
+        versions = [v for v in versions if v <= upto + 1]
+    base_v = versions[-1]
+    base = sinks.read_version(spark, f"{root}/snapshots", base_v)
+    changes = _changes_since(spark, root, base_v, upto)
+    if changes is None:
+        return base if LOGIN_ARRIVAL in base.columns else apply_changes(base, _no_changes(spark))
+    return apply_changes(base, merge_changes(changes))
+
+
+def _no_changes(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [], "id long, first_seen timestamp, d_orders long, d_spent double, "
+            "d_login struct<ingest_ts:timestamp,partition:int,offset:bigint>, d_cart_events long, d_items long, "
+            "d_value double, d_checkout boolean",
+    )
 
 
 def start_profile_stream(spark: SparkSession, parsed: DataFrame, initial: DataFrame, root: str,
-                         checkpoint: str, available_now: bool = True):
-    """Start the profile job over parsed topic events; version 0 is ``initial``."""
-    if 0 not in sinks.list_versions(spark, root):
-        sinks.write_version(initial.select(*PROFILE_COLUMNS), root, 0)
-    w = parsed.writeStream.foreachBatch(ProfileBatchWriter(root)).option("checkpointLocation", checkpoint)
+                         checkpoint: str, available_now: bool = True, compact_every: int = 20):
+    """Start the profile job over parsed topic events; snapshot 0 is ``initial``."""
+    if 0 not in sinks.list_versions(spark, f"{root}/snapshots"):
+        sinks.write_version(initial.select(*PROFILE_COLUMNS), f"{root}/snapshots", 0)
+    w = parsed.writeStream.foreachBatch(ProfileBatchWriter(root, compact_every)).option(
+        "checkpointLocation", checkpoint
+    )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
 def final_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return profiles_of(sinks.read_version(spark, root))
+    """The current profiles: the latest snapshot with the changes stored after it."""
+    return profiles_of(current_snapshot(spark, root))
 
 
 def _num_sql(path: str) -> str:

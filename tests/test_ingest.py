@@ -5,8 +5,6 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from helpers import naive, ts
 from retentia.operators import ingest
 from retentia.session import prepare

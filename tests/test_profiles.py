@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from helpers import ts
 from retentia.operators import profiles
 from retentia.sources.tables import SCHEMAS

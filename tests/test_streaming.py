@@ -74,3 +74,25 @@ def test_live_streams_equal_batch_over_several_batches(spark, data_dir, scratch)
         spark, folder, cart_out, outbox, models.DEFAULT_CART_MODEL, 3600, max_files_per_trigger=1
     ), None)
     assert spark.read.parquet(outbox).count() == n_outbox
+
+
+def test_profile_stream_with_compaction_equals_batch(spark, data_dir, scratch):
+    from retentia.sources.tables import read_table
+    from retentia.streaming import profiles as stream_profiles
+
+    prepare(spark)
+    src, folder = _split_source(spark, data_dir, scratch)
+    base = read_table(spark, os.path.join(data_dir, "odd"), "user_profiles")
+    root, ck = os.path.join(scratch, "profiles"), os.path.join(scratch, "ck_profiles")
+    parsed = topics.parsed_stream(spark, folder, 1).filter(F.col("topic") == "user_events")
+    stream_profiles.start_profile_stream(spark, parsed, base, root, ck, compact_every=2).awaitTermination()
+    got = stream_profiles.final_profiles(spark, root)
+    events = ingest.parse_topic_messages(spark.read.parquet(src)).filter(F.col("topic") == "user_events")
+    exp = stream_profiles.profiles_of(
+        stream_profiles.apply_changes(base, stream_profiles.profile_changes(events))
+    )
+    cols = ["id", "total_orders", "last_login", "signup_date", "email"]
+    assert got.count() == exp.count()
+    assert got.select(*cols).subtract(exp.select(*cols)).count() == 0
+    spent = got.alias("g").join(exp.alias("e"), "id").filter(F.abs(F.col("g.total_spent") - F.col("e.total_spent")) > 1e-6)
+    assert spent.count() == 0
