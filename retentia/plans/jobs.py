@@ -12,7 +12,8 @@ from retentia import config as C
 from pyspark.sql import functions as F
 
 from retentia.operators import (
-    alerts, cart_machine, contracts, ingest, live, live_state, models, profiles, sessions, typed, user_log,
+    alerts, cart_machine, contracts, ingest, live, live_state, models, profiles, reports, sessions, typed,
+    user_log,
 )
 from retentia.plans import outbox, refresh
 from retentia.sources import sinks
@@ -614,3 +615,22 @@ def alert_outbox(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
     ).checkpoint(eager=True)
     outbox.append_alerts(rows, f"{_store(spark, store)}/alert_outbox")
     return rows
+
+
+# ------------------------------------------------------------ reports
+
+
+def daily_cart_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: active, carting, checkout-starting and purchasing users from the user log."""
+    return reports.daily_cart_funnel(_log(spark, folder))
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected topic records per topic, reason and day."""
+    return reports.quarantine_summary(ingest.quarantine_messages(_records(spark, folder)))
+
+
+def risk_band_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles per live risk band with mean and highest live churn score."""
+    state = live_state.live_state_upsert(_writes(spark, folder))
+    return reports.risk_band_summary(_profiles(spark, folder), state)

@@ -12,7 +12,7 @@ import pytest
 
 from helpers import assert_same, duck
 from retentia import config as C
-from retentia.operators import ingest, live, live_state, models, profiles, sessions, typed, user_log
+from retentia.operators import ingest, live, live_state, models, profiles, reports, sessions, typed, user_log
 from retentia.plans import jobs
 from retentia.streaming import profiles as stream_profiles
 
@@ -75,6 +75,9 @@ CASES = {
     "typed_cart_events": (jobs.typed_cart_events, typed.typed_cart_events_sql(OK)),
     "event_context": (jobs.event_context, typed.event_context_sql(ingest.PARSE_TOPIC_MESSAGES_SQL_BASE)),
     "stream_user_profiles": (jobs.stream_user_profiles, stream_profiles.stream_profiles_sql(OK, "user_events")),
+    "daily_cart_funnel": (jobs.daily_cart_funnel, reports.DAILY_CART_FUNNEL_SQL),
+    "quarantine_summary": (jobs.quarantine_summary, reports.quarantine_summary_sql(ingest.parse_topic_messages_sql("bad"))),
+    "risk_band_summary": (jobs.risk_band_summary, reports.risk_band_summary_sql(live_state.LIVE_STATE_UPSERT_SQL)),
 }
 
 
