@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import duckdb
 import pandas as pd
@@ -39,7 +39,7 @@ def norm(v):
         if v.is_integer() and abs(v) < 2**53:
             return int(v)
         return round(v, 6)
-    if isinstance(v, (pd.Timestamp, datetime)):
+    if isinstance(v, (pd.Timestamp, datetime, date)):
         t = pd.Timestamp(v)
         t = t.tz_localize("UTC") if t.tzinfo is None else t.tz_convert("UTC")
         return t.isoformat()
