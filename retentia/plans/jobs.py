@@ -447,17 +447,31 @@ def typed_event_tables(spark: SparkSession, folder: str, store: str | None = Non
     events = _with_payload(spark, folder).checkpoint(eager=True)
     root = f"{_store(spark, store)}/typed_events"
     names = list(contracts.PROPERTIES)
+    # Rows and days per type (a few dozen numbers) size the files of each table.
+    sizes = {
+        r["event_name"]: (r["rows"], r["days"])
+        for r in events.filter(F.col("event_name").isin(names)).groupBy("event_name").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct(F.to_date("ts")).alias("days")
+        ).collect()
+    }
     for name in names:
-        typed.typed_event_table(events, name).write.mode("overwrite").partitionBy("event_date").parquet(
+        rows, days = sizes.get(name, (0, 1))
+        per_day = max(1, -(-rows // (max(days, 1) * ROWS_PER_FILE)))
+        table = typed.typed_event_table(events, name)
+        spread = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(per_day))
+        table.repartition("event_date", spread).write.mode("overwrite").partitionBy("event_date").parquet(
             f"{root}/{name}"
         )
-    counts = events.filter(F.col("event_name").isin(names)).groupBy(F.col("event_name").alias("event_type")).count()
-    types = spark.createDataFrame([(n, f"{root}/{n}") for n in names], "event_type string, path string")
-    return types.join(counts, "event_type", "left").select(
-        "event_type", "path", F.coalesce(F.col("count"), F.lit(0)).alias("rows")
+    return spark.createDataFrame(
+        [(n, f"{root}/{n}", int(sizes.get(n, (0, 0))[0])) for n in names],
+        "event_type string, path string, rows long",
     )
 
 
+# Target rows per Parquet file of the typed event tables.
+ROWS_PER_FILE = 1_000_000
+
+
 # ------------------------------------------------------------ streaming jobs
 
 

@@ -58,3 +58,32 @@ def ship_worker_code() -> None:
 
     for module in (cart_machine, live):
         cloudpickle.register_pickle_by_value(module)
+
+
+class stream_partitions:
+    """Start streaming queries with a chosen number of state and shuffle partitions.
+
+    A streaming query fixes its state partitions when it first starts and
+    keeps them in its checkpoint, running on its own copy of the session
+    settings. The default is the cluster's default parallelism (its total
+    cores), not the batch shuffle setting; the session's own value is restored
+    once the query has started.
+    """
+
+    KEY = "spark.sql.shuffle.partitions"
+
+    def __init__(self, spark: SparkSession, partitions: int | None = None):
+        self.spark = spark
+        self.partitions = partitions or max(1, spark.sparkContext.defaultParallelism)
+
+    def __enter__(self):
+        self.old = self.spark.conf.get(self.KEY, None)
+        self.spark.conf.set(self.KEY, str(self.partitions))
+        return self
+
+    def __exit__(self, *exc):
+        if self.old is None:
+            self.spark.conf.unset(self.KEY)
+        else:
+            self.spark.conf.set(self.KEY, self.old)
+        return False

@@ -26,6 +26,7 @@ from retentia.functions.timecols import micros
 from retentia.operators import cart_machine, ingest
 from retentia.operators.cart_machine import EVERY, CartState, Event, apply_event, fire_due
 from retentia.operators.sessions import cart_measures
+from retentia.session import stream_partitions
 
 # The heartbeat that closes a finite replay: a user id no real record carries.
 HEARTBEAT_USER = "\u0000close"
@@ -359,7 +360,8 @@ def start_churn_job(spark: SparkSession, source: str, out: str, outbox: str, mod
     w = churn_stream(rows, delay).writeStream.foreachBatch(ChurnBatchWriter(out, outbox, model, threshold))
     w = w.option("checkpointLocation", f"{out}/checkpoints/churn")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    with stream_partitions(spark):
+        return w.start()
 
 
 def start_cart_job(spark: SparkSession, source: str, out: str, outbox: str, model, window_seconds: float,
@@ -374,4 +376,5 @@ def start_cart_job(spark: SparkSession, source: str, out: str, outbox: str, mode
     )
     w = w.option("checkpointLocation", f"{out}/checkpoints/cart")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    with stream_partitions(spark):
+        return w.start()

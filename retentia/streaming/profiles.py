@@ -19,6 +19,7 @@ from retentia.functions.ids import as_profile_id
 from retentia.operators import ingest
 from retentia.operators.profiles import new_profiles
 from retentia.sources import sinks
+from retentia.session import stream_partitions
 from retentia.sources.tables import PROFILE_COLUMNS
 
 # Name of the snapshot column holding the arrival of the last login seen on the
@@ -175,7 +176,8 @@ def start_profile_stream(spark: SparkSession, parsed: DataFrame, initial: DataFr
         "checkpointLocation", checkpoint
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    with stream_partitions(spark):
+        return w.start()
 
 
 def final_profiles(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia.operators import ingest
+from retentia.session import stream_partitions
 from retentia.sources import sinks
 
 RUN_LOG_SCHEMA = "batch_id long, user_events long, cart_events long, churn_refresh boolean, cart_refresh boolean"
@@ -62,7 +63,8 @@ def start_retrain_trigger(spark: SparkSession, parsed: DataFrame, root: str, che
         RetrainTrigger(root, churn_every, cart_every, refresh_churn, refresh_cart)
     ).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    with stream_partitions(spark):
+        return w.start()
 
 
 def run_log(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retentia.functions.ids import as_profile_id
 from retentia.operators import ingest
-from retentia.session import prepare
+from retentia.session import prepare, stream_partitions
 from retentia.sources.tables import read_topic_stream
 
 # How long after a record a redelivered copy can still arrive, and how far
@@ -60,7 +60,8 @@ def start_log(rows: DataFrame, out: str, checkpoint: str, available_now: bool =
         .outputMode("append")
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
-    return w.start()
+    with stream_partitions(rows.sparkSession):
+        return w.start()
 
 
 def start_quarantine(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -70,7 +71,8 @@ def start_quarantine(spark: SparkSession, source: str, out: str, checkpoint: str
     bad = ingest.quarantine_messages(records)
     w = bad.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    with stream_partitions(spark):
+        return w.start()
 
 
 def start_tap(rows: DataFrame, name: str | None = None) -> StreamingQuery:
