@@ -58,6 +58,14 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(_as_stream_path(spark, path))
 
 
+def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows of a stored table's layout arriving as files, as a streaming DataFrame."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(_as_stream_path(spark, path))
+
+
 def _as_stream_path(spark: SparkSession, path: str) -> str:
     """The file stream source watches folders; a single file is read through a glob naming only it."""
     jvm = spark.sparkContext._jvm

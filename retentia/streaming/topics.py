@@ -80,3 +80,23 @@ def start_tap(rows: DataFrame, name: str | None = None) -> StreamingQuery:
     if name:
         return rows.writeStream.format("memory").queryName(name).outputMode("append").start()
     return rows.writeStream.format("console").option("truncate", "false").start()
+
+
+def start_publish(spark: SparkSession, requests_source: str, out: str, checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Stream collector request bodies into keyed JSON messages, one folder per topic.
+
+    With a broker, the same rows go to ``writeStream.format("kafka")`` with
+    their ``topic``, ``key`` and ``value`` columns.
+    """
+    from retentia.sources.tables import read_table_stream
+
+    requests = read_table_stream(prepare(spark), requests_source, "collector_requests")
+    rows = ingest.publish_rows(ingest.collect_requests(requests))
+    w = (
+        rows.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+        .partitionBy("topic").outputMode("append")
+    )
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    with stream_partitions(spark):
+        return w.start()

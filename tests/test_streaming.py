@@ -96,3 +96,14 @@ def test_profile_stream_with_compaction_equals_batch(spark, data_dir, scratch):
     assert got.select(*cols).subtract(exp.select(*cols)).count() == 0
     spent = got.alias("g").join(exp.alias("e"), "id").filter(F.abs(F.col("g.total_spent") - F.col("e.total_spent")) > 1e-6)
     assert spent.count() == 0
+
+
+def test_publish_stream_equals_batch(spark, data_dir, scratch):
+    prepare(spark)
+    src = os.path.join(data_dir, "odd", "collector_requests.parquet")
+    out, ck = os.path.join(scratch, "topics_out"), os.path.join(scratch, "ck_publish")
+    topics.start_publish(spark, src, out, ck).awaitTermination()
+    got = spark.read.parquet(out).select("request_id", "position", "topic", "key", "value")
+    exp = ingest.publish_rows(ingest.collect_requests(spark.read.parquet(src)))
+    assert got.count() == exp.count() > 0
+    assert got.subtract(exp).count() == 0
