@@ -188,36 +188,54 @@ _TIMELINE_SCHEMA = T.StructType([
 
 
 def _sequential_timeline(rec: DataFrame, window_seconds: float, mode: str) -> DataFrame:
-    """Exact per-user replay for the rare carts the column form cannot state."""
-    from retentia.operators.cart_machine import Event, run
+    """Exact replay for the rare carts the column form cannot state.
 
+    A purchase resets every cart field whatever came before, so each stretch
+    between purchases replays on its own once timers are rows at their due
+    times. Stretches are numbered by a bucketed running count of purchases, and
+    one grouped pandas call replays each (user, stretch): no group holds more
+    than one stretch of one user.
+    """
+    window = F.make_dt_interval(secs=F.lit(float(window_seconds)))
+    timers = _timer_rows(rec.filter(F.col("kind") == "C"), window)
+    rows = rec.unionByName(timers)
+    numbered = ordered_scan(
+        rows, ["user_id"], _ORDER, _bucket(), sums={"__stretch": (F.col("kind") == "P").cast("long")}
+    )
     window_us = int(round(window_seconds * 1_000_000))
+    every = mode == cart_machine.EVERY
 
     def replay(pdf):
         import pandas as pd
 
-        pdf = pdf.sort_values(["time", "topic", "partition", "offset"], kind="mergesort")
+        pdf = pdf.sort_values(["time", "k", "topic", "partition", "offset", "sub"], kind="mergesort")
         epoch = pd.Timestamp(0, tz="UTC")
         t_us = ((pd.to_datetime(pdf["time"], utc=True) - epoch) // pd.Timedelta(microseconds=1)).astype("int64")
-        events = [
-            Event(int(t), k, int(q), float(v), i)
-            for i, (t, k, q, v) in enumerate(zip(t_us, pdf["kind"], pdf["qty"], pdf["cart_value"]))
-        ]
-        rows = []
-        recs = pdf.to_dict("records")
-        for out in run(events, window_us, mode):
-            if out[0] == "event":
-                r = dict(recs[out[1]])
-                r.update(items=out[2], cart_value=out[3], cart_events=out[4])
-            else:
-                r = {"user_id": recs[0]["user_id"], "time": pd.Timestamp(out[1] * 1000, tz="UTC"),
-                     "k": 1, "topic": None, "partition": None, "offset": None, "sub": 0, "kind": "T",
-                     "event_name": None, "ts": None, "items": out[2], "cart_value": out[3],
-                     "cart_events": out[4]}
-            rows.append(r)
-        return pd.DataFrame(rows, columns=[f.name for f in _TIMELINE_SCHEMA.fields])
-
-    return rec.groupBy("user_id").applyInPandas(replay, _TIMELINE_SCHEMA)
+        items, value, events, armed, purchased, last_due = 0, 0.0, 0, False, False, None
+        out = []
+        for t, r in zip(t_us, pdf.to_dict("records")):
+            kind = r["kind"]
+            if kind == "T":
+                fires = (armed and not purchased and items != 0) if every else (t == last_due and items != 0)
+                if fires:
+                    out.append(dict(r, items=items, cart_value=value, cart_events=events))
+                if fires or (not every and t == last_due):
+                    items, value, events, armed, purchased = 0, 0.0, 0, False, False
+                continue
+            if kind == "C":
+                items += int(r["qty"])
+                value += float(r["cart_value"])
+                events += 1
+                armed, purchased, last_due = True, False, int(t) + window_us
+            elif kind == "P":
+                items, value, events, armed, purchased, last_due = 0, 0.0, 0, False, True, None
+            out.append(dict(r, items=items, cart_value=value, cart_events=events))
+        cols = [f.name for f in _TIMELINE_SCHEMA.fields]
+        return pd.DataFrame(out, columns=cols) if out else pd.DataFrame(columns=cols)
+
+    return numbered.groupBy("user_id", "__stretch").applyInPandas(
+        lambda pdf: replay(pdf.drop(columns=["__stretch"])), _TIMELINE_SCHEMA
+    )
 
 
 def cart_state(timeline: DataFrame) -> DataFrame:
