@@ -19,6 +19,7 @@ def _records(spark, values):
 
 def test_dirty_records(spark):
     prepare(spark)
+    # Made up for the test: well-formed, truncated and otherwise broken records.
     values = [
         '{"user_id": 1, "event_name": "signup", "timestamp": "2024-01-10T15:30:00+05:30"}',
         '{"user_id": "2", "event": "login", "timestamp": "2024-01-10T10:00:00"}',
@@ -62,6 +63,7 @@ def test_accepted_plus_quarantined_is_distinct_records(spark, data_dir):
 
 def test_collector_bodies_and_routing(spark):
     prepare(spark)
+    # Made up for the test: request bodies, some of them deliberately broken.
     bodies = [
         json.dumps({"event_name": "checkout", "user_id": 1}),
         json.dumps([{"event_name": "checkout_started", "user_id": 1}, 7, {"event": "add_to_cart"}]),

@@ -32,7 +32,7 @@ def _events(spark, rows):
 
 
 def test_live_churn_example(spark):
-    # One user's events arrive in this order; the third is late.
+    # Made up for the test: one user's events arrive in this order; the third is late.
     days = ["2024-01-01", "2024-01-03", "2024-01-02", "2024-01-03"]
     rows = [("u", i * 60, "page_view", None, "user_events", ts(f"{d}T00:00:00")) for i, d in enumerate(days)]
     got = live.churn_scores(_events(spark, rows)).orderBy("offset").collect()
@@ -56,6 +56,7 @@ def _alerts(spark, rows, mode):
     return {k: sorted(v) for k, v in out.items()}
 
 
+# Made up for the test: four users' cart events by second, one scenario each.
 SCENARIOS = [
     ("a", 0, "add_to_cart", 1), ("a", 4, "add_to_cart", 1),
     ("b", 0, "add_to_cart", 1), ("b", 4, "add_to_cart", 1), ("b", 8, "add_to_cart", 1),

@@ -18,6 +18,7 @@ def _profile(spark, pid, email="p@example.com"):
 
 def test_counters(spark):
     t = ts("2024-01-02T00:00:00")
+    # Made up for the test: one user's events on both topics.
     ev = [
         ("user_events", 0, 1, t, "7", "purchase", t, '{"amount": 10.5}', None),
         ("user_events", 0, 2, t, "7", "purchase", t, "{}", None),
@@ -47,6 +48,7 @@ def test_register_users(spark):
 
 
 def test_import_users(spark):
+    # Made up for the test: import rows with repeated, invalid and taken emails.
     rows = [
         (1, " New@Example.com ", ts("2024-01-01T00:00:00"), None, 1, 2.0),
         (2, "new@example.COM", ts("2024-01-01T00:00:00"), None, 1, 2.0),
