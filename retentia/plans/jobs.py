@@ -499,10 +499,20 @@ def log_user_events(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def log_cart_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Stream the cart topic into the cart event log (partitioned by event date); return the log."""
-    return _run_log(spark, folder, topics.cart_log_rows, "cart_log", out).select(
-        "partition", "offset", "user_id", "event_name", "properties", "timestamp", "event_date"
+    """Stream the cart topic into the cart event log (partitioned by event date); return the log.
+
+    Cart users without a profile are registered alongside (profiles below
+    ``out``/user_profiles).
+    """
+    out = out or run_folder(spark, "cart_log")
+    parsed = topics.parsed_stream(spark, _topic_path(folder)).filter(F.col("topic") == ingest.CART_TOPIC)
+    reg = stream_profiles.start_profile_stream(
+        spark, parsed, _profiles(spark, folder), f"{out}/user_profiles", f"{out}/checkpoints/register",
+        register_only=True,
     )
+    log = _run_log(spark, folder, topics.cart_log_rows, "cart_log", out)
+    reg.awaitTermination()
+    return log.select("partition", "offset", "user_id", "event_name", "properties", "timestamp", "event_date")
 
 
 def _run_profiles(spark: SparkSession, folder: str, topic: str, rows_of, name: str, out: str | None) -> DataFrame:

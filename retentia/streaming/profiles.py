@@ -88,6 +88,17 @@ def profiles_of(snapshot: DataFrame) -> DataFrame:
     return snapshot.select(*PROFILE_COLUMNS)
 
 
+def registrations(changes: DataFrame) -> DataFrame:
+    """Only the first arrival of each id: registers unseen users and changes no counter."""
+    return changes.select(
+        "id", "first_seen",
+        F.lit(0).cast("long").alias("d_orders"), F.lit(0.0).alias("d_spent"),
+        F.lit(None).cast("struct<ingest_ts:timestamp,partition:int,offset:bigint>").alias("d_login"),
+        F.lit(0).cast("long").alias("d_cart_events"), F.lit(0).cast("long").alias("d_items"),
+        F.lit(0.0).alias("d_value"), F.lit(False).alias("d_checkout"),
+    )
+
+
 def merge_changes(changes: DataFrame) -> DataFrame:
     """Combine change rows of several batches into one row per id.
 
@@ -116,13 +127,17 @@ class ProfileBatchWriter:
     batches it covers.
     """
 
-    def __init__(self, root: str, compact_every: int = 20):
+    def __init__(self, root: str, compact_every: int = 20, register_only: bool = False):
         self.root = root
         self.compact_every = compact_every
+        self.register_only = register_only
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        profile_changes(batch).write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
+        changes = profile_changes(batch)
+        if self.register_only:
+            changes = registrations(changes)
+        changes.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
         if (batch_id + 1) % self.compact_every == 0 and batch_id + 1 not in sinks.list_versions(
             spark, f"{self.root}/snapshots"
         ):
@@ -168,11 +183,15 @@ def _no_changes(spark: SparkSession) -> DataFrame:
 
 
 def start_profile_stream(spark: SparkSession, parsed: DataFrame, initial: DataFrame, root: str,
-                         checkpoint: str, available_now: bool = True, compact_every: int = 20):
-    """Start the profile job over parsed topic events; snapshot 0 is ``initial``."""
+                         checkpoint: str, available_now: bool = True, compact_every: int = 20,
+                         register_only: bool = False):
+    """Start the profile job over parsed topic events; snapshot 0 is ``initial``.
+
+    ``register_only`` only adds profiles for unseen ids (the cart log's job).
+    """
     if 0 not in sinks.list_versions(spark, f"{root}/snapshots"):
         sinks.write_version(initial.select(*PROFILE_COLUMNS), f"{root}/snapshots", 0)
-    w = parsed.writeStream.foreachBatch(ProfileBatchWriter(root, compact_every)).option(
+    w = parsed.writeStream.foreachBatch(ProfileBatchWriter(root, compact_every, register_only)).option(
         "checkpointLocation", checkpoint
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")

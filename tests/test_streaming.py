@@ -107,3 +107,21 @@ def test_publish_stream_equals_batch(spark, data_dir, scratch):
     exp = ingest.publish_rows(ingest.collect_requests(spark.read.parquet(src)))
     assert got.count() == exp.count() > 0
     assert got.subtract(exp).count() == 0
+
+
+def test_cart_log_registers_unseen_users(spark, data_dir, scratch):
+    from retentia.operators import profiles as profile_ops
+    from retentia.plans import jobs
+    from retentia.sources.tables import read_table
+    from retentia.streaming import profiles as stream_profiles
+
+    folder = os.path.join(data_dir, "odd")
+    log = jobs.log_cart_events(spark, folder, out=scratch)
+    assert log.count() > 0
+    got = stream_profiles.final_profiles(spark, os.path.join(scratch, "user_profiles"))
+    stored = read_table(spark, folder, "user_profiles")
+    events = ingest.parse_topic_messages(spark.read.parquet(os.path.join(folder, "topic_messages.parquet")))
+    expected_new = profile_ops.register_users(events.filter(F.col("topic") == "cart_events"), stored)
+    assert got.count() == stored.count() + expected_new.count()
+    # Registration changes no counter of stored profiles.
+    assert got.join(stored, "id", "left_semi").subtract(stored).count() == 0
