@@ -502,7 +502,8 @@ def log_cart_events(spark: SparkSession, folder: str, out: str | None = None) ->
     """Stream the cart topic into the cart event log (partitioned by event date); return the log.
 
     Cart users without a profile are registered alongside (profiles below
-    ``out``/user_profiles).
+    ``out``/user_profiles); cart records whose user id is not a 64-bit integer
+    go to ``out``/cart_quarantine with reason ``bad_user_id``.
     """
     out = out or run_folder(spark, "cart_log")
     parsed = topics.parsed_stream(spark, _topic_path(folder)).filter(F.col("topic") == ingest.CART_TOPIC)
@@ -510,8 +511,12 @@ def log_cart_events(spark: SparkSession, folder: str, out: str | None = None) ->
         spark, parsed, _profiles(spark, folder), f"{out}/user_profiles", f"{out}/checkpoints/register",
         register_only=True,
     )
+    rejects = topics.cart_log_rejects(topics.parsed_stream(spark, _topic_path(folder)))
+    rej = topics.start_log(rejects.withColumn("event_date", F.to_date("ingest_ts")),
+                           f"{out}/cart_quarantine", f"{out}/checkpoints/cart_quarantine")
     log = _run_log(spark, folder, topics.cart_log_rows, "cart_log", out)
     reg.awaitTermination()
+    rej.awaitTermination()
     return log.select("partition", "offset", "user_id", "event_name", "properties", "timestamp", "event_date")
 
 

@@ -49,6 +49,15 @@ def cart_log_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
+def cart_log_rejects(parsed: DataFrame) -> DataFrame:
+    """Cart-topic events whose user id is not a 64-bit integer, kept out of the cart log."""
+    uid = as_profile_id(F.col("user_id"))
+    return parsed.filter((F.col("topic") == ingest.CART_TOPIC) & uid.isNull()).select(
+        "topic", "partition", "offset", "ingest_ts", "user_id", "event_name",
+        F.lit("bad_user_id").alias("reason"),
+    )
+
+
 def start_log(rows: DataFrame, out: str, checkpoint: str, available_now: bool = True,
               interval: str = "10 seconds") -> StreamingQuery:
     """Append rows to a Parquet log partitioned by event date."""

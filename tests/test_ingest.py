@@ -84,3 +84,22 @@ def test_collector_bodies_and_routing(spark):
                         4: ("error", None, None), 5: ("error", None, None)}
     keys = {(r.request_id, r.position): r.key for r in ingest.publish_rows(ingest.collect_requests(req)).collect()}
     assert keys == {(0, 0): "1", (1, 0): "1", (1, 2): None}
+
+
+def test_cart_log_keeps_integer_ids_and_rejects_others(spark):
+    from retentia.streaming import topics
+
+    prepare(spark)
+    # Made up for the test: cart events with integer, padded and non-numeric user ids.
+    values = [
+        '{"user_id": 7, "event_name": "add_to_cart"}',
+        '{"user_id": "007", "event_name": "checkout"}',
+        '{"user_id": "anon-3", "event_name": "view_cart"}',
+        '{"user_id": "12.0", "event_name": "view_cart"}',
+    ]
+    recs = spark.createDataFrame([("cart_events", 0, i, T0, v) for i, v in enumerate(values)], REC)
+    parsed = ingest.parse_topic_messages(recs)
+    kept = {r.offset: r.user_id for r in topics.cart_log_rows(parsed).collect()}
+    rejected = {r.offset: r.reason for r in topics.cart_log_rejects(parsed).collect()}
+    assert kept == {0: 7, 1: 7}
+    assert rejected == {2: "bad_user_id", 3: "bad_user_id"}

@@ -125,3 +125,10 @@ def test_cart_log_registers_unseen_users(spark, data_dir, scratch):
     assert got.count() == stored.count() + expected_new.count()
     # Registration changes no counter of stored profiles.
     assert got.join(stored, "id", "left_semi").subtract(stored).count() == 0
+    bad = spark.read.schema(
+        "topic string, partition int, offset long, ingest_ts timestamp, user_id string, event_name string, "
+        "reason string, event_date date"
+    ).parquet(os.path.join(scratch, "cart_quarantine"))
+    assert bad.filter("reason <> 'bad_user_id'").count() == 0
+    cart = events.filter(F.col("topic") == "cart_events")
+    assert log.count() + bad.count() == cart.count()
