@@ -15,10 +15,17 @@ REQUIRED_CONF = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs need; leaves every other setting alone."""
+    """Apply the settings the jobs need; leaves every other setting alone.
+
+    Checkpoints go to the shared folder named by ``spark.checkpoint.dir``; if
+    that was set after the context started, the context is pointed at it too.
+    """
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+        spark.sparkContext.setCheckpointDir(root)
     return spark
 
 
