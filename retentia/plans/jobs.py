@@ -663,3 +663,25 @@ def risk_band_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles per live risk band with mean and highest live churn score."""
     state = live_state.live_state_upsert(_writes(spark, folder))
     return reports.risk_band_summary(_profiles(spark, folder), state)
+
+
+def stream_cart_scores_live(spark: SparkSession, folder: str, window: float = C.CART_TIMER_SECONDS,
+                            out: str | None = None, model: models.LinearModel = models.DEFAULT_CART_MODEL,
+                            store: str | None = None) -> DataFrame:
+    """Run the live cart job; return the score it published after every cart event.
+
+    The job also writes the cart fields of the live state per cart event
+    (below ``out``/live_state_writes) and its alerts to the outbox.
+    """
+    out = out or run_folder(spark, "cart_stream")
+    stream_live.run_to_end(
+        lambda: stream_live.start_cart_job(
+            spark, _topic_path(folder), out, f"{_store(spark, store)}/alert_outbox", model, window,
+        ),
+        spark, f"{out}/close",
+    )
+    rows = spark.read.parquet(f"{out}/cart_rows")
+    return rows.filter((F.col("row_kind") == "event") & (F.col("kind") == "C")).select(
+        "topic", "partition", "offset", "user_id", "items", "cart_value", "abandon_prob",
+        F.col("ts").alias("cart_last_update"),
+    )
