@@ -78,3 +78,27 @@ def test_apply_scores_threshold(spark):
     scores = spark.createDataFrame([("1", 0.5), ("2", 0.49), ("x", 0.9), ("4", 0.9)], "user_id string, churn_probability double")
     out = {r.id: (r.churn_score, r.is_active) for r in profiles.apply_churn_scores(prof, scores).collect()}
     assert out == {1: (0.5, False), 2: (0.49, True), 3: (None, True)}
+
+
+def test_live_state_upsert_takes_latest_write_per_field(spark):
+    from retentia.operators import live_state
+
+    # Made up for the test: writes of two writers for one user; equal written_at times.
+    t = ts("2024-01-01T00:00:00")
+    rows = [
+        (1, "u", "churn_stream", t, 3, t, 0.2, None, None, None, None, None),
+        (2, "u", "cart_stream", t, None, None, None, 0.9, 2, 10.0, t, None),
+        (3, "u", "churn_stream", t, 4, t, None, None, None, None, None, None),
+        (4, "u", "cart_timer", t, None, None, None, 0.8, 0, 0.0, None, t),
+    ]
+    w = spark.createDataFrame(rows, SCHEMAS["live_state_writes"])
+    r = live_state.live_state_upsert(w).first()
+    assert (r.event_count, r.churn_score, r.cart_abandon_score, r.cart_items, r.cart_value_sum) == (4, 0.2, 0.8, 0, 0.0)
+    assert r.cart_last_update is not None and r.cart_abandon_alerted_at is not None
+
+
+def test_apply_scores_prefers_plain_decimal_text(spark):
+    prof = _profile(spark, 7)
+    scores = spark.createDataFrame([("007", 0.9), ("7", 0.1)], "user_id string, churn_probability double")
+    r = profiles.apply_churn_scores(prof, scores).first()
+    assert (r.churn_score, r.is_active) == (0.1, True)
