@@ -5,9 +5,10 @@
    window recurs among the documents of one task, only the smallest document's
    hash goes to the hash's range; the others are known repeats already and go
    to ranges in turn, so a passage found everywhere loads no single range.
-2. Each range counts its hashes: those of a document that also start in a
-   smaller one come back as the document's list of repeated windows.
-3. Joined to the documents, these windows merge into maximal spans to remove.
+2. Each range counts its hashes and sends on those of a document that also start
+   in a smaller one, packed again for groups of documents.
+3. Each group gathers its documents' lists of repeated windows.
+4. Joined to the documents, these windows merge into maximal spans to remove.
 
 Windows are compared by the range of their hash and its 56 lower bits.
 """
@@ -25,6 +26,7 @@ WINDOW_WORDS = 13
 TASK_WINDOWS = 2_000_000  # windows that a task holds before it sends them
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_COLUMNS = [("bucket", pa.int32()), ("known", pa.bool_()), ("docs", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())]
 _SENT = "bucket int, known boolean, docs binary, counts binary, hashes binary"
 _FOUND = "doc_id bigint, hashes binary"
 
@@ -77,10 +79,7 @@ def _send(width: int, n_buckets: int):
         if again.any():
             turn = (owner[again].astype(np.int64) + seed) % n_buckets
             rows += _rows(ids, owner[again], hashes[again], turn, True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()))],
-            names=["bucket", "known", "docs", "counts", "hashes"],
-        )
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), _COLUMNS)], schema=pa.schema(_COLUMNS))
 
     def run(batches):
         held, size = [], 0
@@ -99,40 +98,54 @@ def _send(width: int, n_buckets: int):
     return run
 
 
-def _counted(table: pa.Table) -> pa.Table:
-    """The documents whose windows also start in a smaller document, with these windows."""
+def _read(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, hash, and whether it is known to repeat, of all that the rows hold."""
     ids, hashes, known = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, bool)]
     for row in table.select(["known", "docs", "counts", "hashes"]).to_pylist():
         ids.append(np.repeat(np.frombuffer(row["docs"], np.int64), np.frombuffer(row["counts"], np.uint32)))
         hashes.append(_unpacked(row["hashes"]))
         known.append(np.full(len(ids[-1]), row["known"]))
-    ids, hashes, known = np.concatenate(ids), np.concatenate(hashes), np.concatenate(known)
-    fresh = np.flatnonzero(~known)
-    order = fresh[np.lexsort((ids[fresh], hashes[fresh]))]
-    starts = np.flatnonzero(np.diff(hashes[order], prepend=hashes[order[:1]] + np.uint64(1)))
-    least = np.repeat(ids[order[starts]], np.diff(starts, append=len(order)))
-    found = np.concatenate([order[ids[order] > least], np.flatnonzero(known)])
-    found = found[np.argsort(ids[found], kind="stable")]
-    cuts = np.flatnonzero(np.diff(ids[found])) + 1
-    spans = [(a, b) for a, b in zip([0, *cuts], [*cuts, len(found)]) if b > a]
-    return pa.table({
-        "doc_id": pa.array([int(ids[found[a]]) for a, _ in spans], pa.int64()),
-        "hashes": pa.array([_packed(hashes[found[a:b]]) for a, b in spans], pa.binary()),
-    })
+    return np.concatenate(ids), np.concatenate(hashes), np.concatenate(known)
+
+
+def _counted(groups: int):
+    def run(table: pa.Table) -> pa.Table:
+        """The windows that also start in a smaller document, packed by group of documents."""
+        ids, hashes, known = _read(table)
+        fresh = np.flatnonzero(~known)
+        order = fresh[np.lexsort((ids[fresh], hashes[fresh]))]
+        starts = np.flatnonzero(np.diff(hashes[order], prepend=hashes[order[:1]] + np.uint64(1)))
+        least = np.repeat(ids[order[starts]], np.diff(starts, append=len(order)))
+        found = np.concatenate([order[ids[order] > least], np.flatnonzero(known)])
+        docs, owner = np.unique(ids[found], return_inverse=True)
+        group = _buckets(T.mix(docs.view(np.uint64)), groups)[owner]
+        columns = list(zip(*_rows(docs, owner, hashes[found], group, True))) or [()] * len(_COLUMNS)
+        return pa.table([pa.array(c, t) for c, (_, t) in zip(columns, _COLUMNS)], schema=pa.schema(_COLUMNS))
+
+    return run
+
+
+def _gathered(table: pa.Table) -> pa.Table:
+    """One row a document: all its repeated windows."""
+    ids, hashes, _ = _read(table)
+    order = np.argsort(ids, kind="stable")
+    docs, starts = np.unique(ids[order], return_index=True)
+    lists = [_packed(hashes[order[a:b]]) for a, b in zip(starts, [*starts[1:], len(order)])]
+    return pa.table({"doc_id": docs, "hashes": pa.array(lists, pa.binary())})
 
 
 def _removed(width: int):
     def run(batches):
         for batch in T.parts(batches):
             n_words, kept, spans = [], [], []
-            for text, lists in zip(T.texts(batch.column("text")), batch.column("lists").to_pylist()):
+            for text, repeated in zip(T.texts(batch.column("text")), batch.column("hashes").to_pylist()):
                 words = text.encode().split()
                 n_words.append(len(words))
                 spans.append([])
-                if lists:
+                if repeated:
                     own = T.window_hashes(T.word_hashes(words), width) & np.uint64((1 << 56) - 1)
                     hit = np.zeros(len(words) + 1, np.int32)
-                    starts = np.flatnonzero(np.isin(own, _unpacked(b"".join(lists))))
+                    starts = np.flatnonzero(np.isin(own, _unpacked(repeated)))
                     hit[starts] += 1
                     hit[starts + width] -= 1
                     covered = np.diff(np.cumsum(hit) > 0, prepend=False).nonzero()[0].reshape(-1, 2).tolist()
@@ -167,10 +180,10 @@ def remove_repeats(
     found = (
         docs.where("doc_id is not null and text is not null")
         .mapInArrow(_send(width, ranges), _SENT)
-        .groupBy("bucket").applyInArrow(_counted, _FOUND)
-        .groupBy("doc_id").agg(F.collect_list("hashes").alias("lists"))
+        .groupBy("bucket").applyInArrow(_counted(ranges), _SENT)
+        .groupBy("bucket").applyInArrow(_gathered, _FOUND)
     )
-    return docs.join(found, "doc_id", "left").select("doc_id", "text", "lists").mapInArrow(
+    return docs.join(found, "doc_id", "left").select("doc_id", "text", "hashes").mapInArrow(
         _removed(width),
         "doc_id bigint, n_words bigint, removed array<struct<start: bigint, end: bigint>>, kept_text string",
     )
