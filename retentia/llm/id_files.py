@@ -13,7 +13,9 @@ each part of the corpus). Documents stand in ascending order of their ids.
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -117,11 +119,28 @@ def unpack(bits: bytes, offsets: bytes, n: int, lengths: bytes) -> np.ndarray:
     return out.T.reshape(-1)[:n]
 
 
+def _joined_parts(words: list[str], parts: Remembered) -> list[bytes]:
+    """Encodes words by way of their parts, of which far fewer are distinct.
+
+    Punctuation behind a letter is a piece of its own to the tokenizer, and
+    capitals A-Z count as small letters; a ``<`` may begin a special token, so
+    such words stay as they are.
+    """
+    heads, tails = [], []
+    for w in words:
+        head = w.rstrip(".,;:!?")
+        if "<" in w or not head[-1:].isalpha():
+            head = w
+        tails.append(w[len(head) :])
+        heads.append(head.lower() if head.isascii() and "<" not in head else head)
+    return [a + b for a, b in zip(parts.of(heads), parts.of(tails))]
+
+
 def encode_ids(docs: DataFrame, tokenizer: bytes, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: doc_id and its ids with the end id, as little-endian 32-bit integers.
 
-    For tokenizers that drop white space: words between it are encoded by themselves,
-    each distinct one once. No special tokens are added. A null text has only the end id.
+    For tokenizers that drop white space and case: words between spaces are encoded
+    by themselves, each distinct one once. No special tokens are added. A null text has only the end id.
     """
     spark = T.prepare(docs.sparkSession)
     sent = spark.sparkContext.broadcast(tokenizer)
@@ -129,12 +148,13 @@ def encode_ids(docs: DataFrame, tokenizer: bytes, end_id: int, doc_id: str = "do
 
     def run(batches):
         tok = load_tokenizer(sent.value)
-        known = Remembered(lambda w: [np.array(e.ids, "<u4").tobytes() for e in tok.encode_batch_fast(w, add_special_tokens=False)])
+        parts = Remembered(lambda w: [array("I", e.ids).tobytes() for e in tok.encode_batch_fast(w, add_special_tokens=False)], 400_000)
+        known = Remembered(lambda words: _joined_parts(words, parts), 500_000)
         for batch in T.parts(batches):
             # Only plain spaces and line ends are cut at: all of them are white space to any tokenizer.
             texts = [t.replace("\n", " ").split(" ") for t in T.texts(batch.column("text"))]
             codes = iter(known.of([w for words in texts for w in words]))
-            ids = [b"".join([*(next(codes) for _ in words), last]) for words in texts]
+            ids = [b"".join(islice(codes, len(words))) + last for words in texts]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -189,7 +190,7 @@ def encode_pieces(
         for batch in T.parts(batches):
             texts = [split_words(t) for t in T.texts(batch.column(text))]
             codes = iter(known.of([w for words in texts for w in words]))
-            rows = [np.frombuffer(b"".join(next(codes) for _ in words), "<i4") for words in texts]
+            rows = [np.frombuffer(b"".join(islice(codes, len(words))), "<i4") for words in texts]
             offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [

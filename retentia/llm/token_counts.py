@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -127,7 +128,7 @@ def count_tokens(
             texts = T.texts(batch.column(text))
             short = [_units(t) if len(t) <= chunk_chars else [] for t in texts]
             counts = iter(lengths.of([u for units in short for u in units]))
-            n = [sum(next(counts) for _ in units) for units in short]
+            n = [sum(islice(counts, len(units))) for units in short]
             for k, t in enumerate(texts):
                 if len(t) > chunk_chars:
                     n[k] = count_spliced(t, lengths, chunk_chars, overlap_chars)
