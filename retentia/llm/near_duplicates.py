@@ -12,9 +12,10 @@ is as concentrated as with independent hash functions.
    none with a chance below 1 in 10,000, and then mostly meets through others.
 2. Documents that share a key are compared with the least document of the key,
    on their full sets; confirmed links form components.
-3. Keys that still join several components are compared within, sketch against
-   sketch in blocks of bounded size. Pairs of different components that come
-   within five standard deviations of the threshold are confirmed on full sets.
+3. Keys that still join several components are compared within, in blocks of
+   bounded size: the pair whose sketches agree most comes first, pairs that are
+   connected by then are skipped, and the others are confirmed on full sets down
+   to five standard deviations below the threshold.
 
 So a group of many copies costs one comparison a copy, not one a pair.
 """
@@ -46,6 +47,12 @@ def shingles(text: str, width: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(T.window_hashes(h, width))
 
 
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets' intersection is at least 75 percent of their union."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= SIMILAR_PERCENT * (len(a) + len(b) - both)
+
+
 def sketch(sets: list[np.ndarray], bins: int = BINS) -> np.ndarray:
     """One row of ``bins`` values for each of the (not empty) sets."""
     values = np.full((len(sets), bins), np.iinfo(np.uint64).max, np.uint64)
@@ -100,35 +107,49 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if a != last:
                 last, left = a, shingles(x)
             right = shingles(y)
-            both = len(np.intersect1d(left, right, assume_unique=True))
-            if 100 * both >= SIMILAR_PERCENT * (len(left) + len(right) - both):
+            if similar(left, right):
                 hits.append(k)
         yield batch.select(["a", "b"]).take(pa.array(hits, pa.int64()))
 
 
-def _near_in_block(table: pa.Table) -> pa.Table:
-    """Pairs of different components whose sketches agree nearly as often as similar documents' do."""
+def _linked_in_block(table: pa.Table) -> pa.Table:
+    """Links that connect the components of a block, each confirmed on full sets."""
     table = table.take(pa.array(np.unique(table.column("node").to_numpy(), return_index=True)[1]))
-    node, group = table.column("node").to_numpy(), table.column("component").to_numpy()
+    node, texts = table.column("node").to_pylist(), table.column("text").to_pylist()
+    group = np.unique(table.column("component").to_numpy(), return_inverse=True)[1]
     values = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(node), BINS)
     share = SIMILAR_PERCENT / 100
     least = BINS * share - 5 * (BINS * share * (1 - share)) ** 0.5
-    a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    near = [np.empty((3, 0), np.int64)]
     for k in range(len(node) - 1):
-        other = k + 1 + np.flatnonzero(group[k + 1 :] != group[k])
-        other = other[(values[other] == values[k]).sum(axis=1) >= least]
-        a.append(np.full(len(other), node[k]))
-        b.append(node[other])
-    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+        agree = (values[k + 1 :] == values[k]).sum(axis=1)
+        other = np.flatnonzero((agree >= least) & (group[k + 1 :] != group[k]))
+        near.append(np.stack([-agree[other], np.full(len(other), k), k + 1 + other]))
+    pairs = np.concatenate(near, axis=1)
+    sets: dict[int, np.ndarray] = {}
+    links = []
+    for a, b in pairs[1:, np.argsort(pairs[0], kind="stable")].T.tolist():
+        if group[a] != group[b]:
+            for k in (a, b):
+                if k not in sets:
+                    sets[k] = shingles(texts[k])
+            if similar(sets[a], sets[b]):
+                links.append((node[a], node[b]))
+                group[group == group[b]] = group[a]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _texts(nodes: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+    """The text of one document of each node."""
+    pick = sketches.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("pick"))
+    pick = nodes.distinct().join(pick, "node").select("node", "pick.*")
+    same = docs.doc_id.eqNullSafe(pick.doc_id) & (docs.text_key == pick.text_key)
+    return T.stored(docs.join(pick, same).select("node", "text").dropDuplicates(["node"]))
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that are similar, judged on the texts of one document of each."""
-    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    pick = sketches.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("pick"))
-    pick = ends.join(pick, "node").select("node", "pick.*")
-    same = docs.doc_id.eqNullSafe(pick.doc_id) & (docs.text_key == pick.text_key)
-    texts = T.stored(docs.join(pick, same).select("node", "text").dropDuplicates(["node"]))
     first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     return T.stored(pairs.join(first, "a").join(second, "b").mapInArrow(_similar, "a bigint, b bigint"))
@@ -157,7 +178,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most")
     members = T.stored(keys.join(T.stored(shared.select("key", "least")), "key").distinct())
     pairs = T.stored(members.where("node <> least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct())
-    links = _confirmed(pairs, full, docs)
+    texts = _texts(members.select("node"), full, docs)
+    links = _confirmed(pairs, texts)
     groups = T.stored(components(links))
 
     named = members.where("node <> least").join(groups, "node", "left").select(
@@ -173,11 +195,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         sketches = full.groupBy("node").agg(F.first("sketch").alias("sketch"))
         cells = (
             named.join(undecided, "key").withColumn("own", own).withColumn("other", other)
-            .join(sketches, "node")
+            .join(sketches, "node").join(texts, "node")
             .groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
         )
-        more = T.stored(cells.applyInArrow(_near_in_block, "a bigint, b bigint").distinct())
-        links = links.union(_confirmed(more, full, docs))
+        links = links.union(T.stored(cells.applyInArrow(_linked_in_block, "a bigint, b bigint").distinct()))
         groups = T.stored(components(links))
 
     named = T.stored(rows.select("doc_id", "text_key", "n_shingles", "node").join(groups, "node", "left").withColumn(
