@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from retentia.llm import text as T
 
+ROWS_PER_FILE = 200_000
+
 
 def components(edges: DataFrame) -> DataFrame:
     """Rows (node, component) for the nodes of ``edges`` (a, b); a component is named by its smallest node.
@@ -21,17 +23,20 @@ def components(edges: DataFrame) -> DataFrame:
     links = T.stored(_both(edges.where("a <> b").distinct()).where("a > b").distinct())
     last = None
     while True:
-        both = _both(links)
-        least = T.stored(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least")))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = T.stored(large.where("a <> b").distinct())
-        least = T.stored(large.groupBy("a").agg(F.min("b").alias("least")))
-        small = large.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = T.stored(small.union(least.select("a", "least")).where("a <> b").distinct())
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38)"))).first()
         if state == last:
             break
         last = state
+        # The links never grow in number, so their count tells how many tasks and files a step is worth.
+        files = 1 + state[0] // ROWS_PER_FILE
+        links = links.coalesce(files)
+        both = _both(links)
+        least = T.stored(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least")).coalesce(files))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = T.stored(large.where("a <> b").distinct().coalesce(files))
+        least = T.stored(large.groupBy("a").agg(F.min("b").alias("least")).coalesce(files))
+        small = large.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = T.stored(small.union(least.select("a", "least")).where("a <> b").distinct().coalesce(files))
     nodes = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.union(links.select("b", "b").distinct())
 
