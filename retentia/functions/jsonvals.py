@@ -25,14 +25,21 @@ DECIMAL_INTEGER = r"^-?[0-9]+$"
 def parse(text: Column | str) -> Column:
     """JSON text to VARIANT; null for null or invalid text.
 
-    The text is parsed as the only element of an array, so text with trailing
-    content after the first value (``{"a": 1}{"b": 2}``) is rejected as a
-    JSON reader would.
+    The text is parsed as the first element of an array that ends with the text's
+    own hash. Text that holds more than one value, or closes the array itself
+    (``{"a": 1}{"b": 2}``, ``{"a": 1}]``), leaves no hash as the second element
+    and is rejected as a JSON reader would.
     """
     t = F.col(text) if isinstance(text, str) else text
-    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("\n]"))), "$", "array<variant>")
+    end = F.xxhash64(t)
+    closed = F.concat(F.lit("["), t, F.lit("\n,"), end.cast("string"), F.lit("]"))
+    wrapped = F.try_variant_get(F.try_parse_json(closed), "$", "array<variant>")
     # The lambda binds the parsed array once; naming it twice would parse twice.
-    return F.transform(F.array(wrapped), lambda a: F.when(F.size(a) == 1, a[0]))[0]
+    return F.transform(F.array(wrapped), lambda a: F.when(_ends_with(a, end), a[0]))[0]
+
+
+def _ends_with(array: Column, end: Column) -> Column:
+    return (F.size(array) == 2) & (F.try_variant_get(F.get(array, F.lit(1)), "$", "bigint") == end)
 
 
 def field(v: Column, path: str) -> Column:
