@@ -190,7 +190,8 @@ def broken_rules(payload: Column, event_name: Column) -> Column:
         for f in fields:
             own += _field_checks(inner, f, name, "properties.")
         applies = event_name == F.lit(name)
-        checks += [F.when(applies, c) for c in own]
+        # An event without properties breaks none of their rules.
+        checks += [F.when(applies & inner.isNotNull(), c) for c in own]
     return F.array_compact(F.array(*checks))
 
 
