@@ -212,15 +212,16 @@ def imported_profiles(inserted: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def purge_users(cart_log: DataFrame, profiles: DataFrame, ids: Iterable[int]) -> tuple[DataFrame, DataFrame]:
-    """Cart log and profiles without the given users; the user log is left as is.
+def purge_users(cart_log: DataFrame, profiles: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cart log and profiles without the users in ``ids`` (column user_id); the user log is left as is.
 
     Returns (cart log after deletion, profiles after deletion).
     """
-    ids = sorted({int(i) for i in ids})
-    keep_cart = cart_log.filter(~F.col("user_id").isin(ids)) if ids else cart_log
-    keep_profiles = profiles.filter(~F.col("id").isin(ids)) if ids else profiles
-    return keep_cart, keep_profiles
+    gone = ids.select(F.col("user_id").alias("__gone"))
+    return (
+        cart_log.join(gone, cart_log.user_id == F.col("__gone"), "left_anti"),
+        profiles.join(gone, profiles.id == F.col("__gone"), "left_anti"),
+    )
 
 
 def apply_churn_scores(profiles: DataFrame, scores: DataFrame, inactive_at: float = 0.5) -> DataFrame:

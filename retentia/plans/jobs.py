@@ -136,6 +136,12 @@ def _profiles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(prepare(spark), folder, "user_profiles")
 
 
+def _current_profiles(spark: SparkSession, folder: str, store: str | None) -> DataFrame:
+    """The newest profile snapshot of a store that the caller names; the input table if it has none."""
+    stored = sinks.read_version(prepare(spark), f"{store}/user_profiles") if store else None
+    return _profiles(spark, folder) if stored is None else stored
+
+
 def _store(spark: SparkSession, store: str | None) -> str:
     return store or store_root(spark)
 
@@ -175,7 +181,7 @@ def register_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_users(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Insert import rows with new emails; writes the profile snapshot with them."""
-    prof = _profiles(spark, folder)
+    prof = _current_profiles(spark, folder, store)
     imports = read_table(spark, folder, "user_imports")
     inserted = profiles.import_users(imports, prof)
     snapshot = prof.select(*PROFILE_COLUMNS).unionByName(profiles.imported_profiles(inserted, prof))
@@ -192,9 +198,11 @@ def purge_users(spark: SparkSession, folder: str, ids=None, store: str | None =
     """
     if ids is None:
         ids = _purge_requests(spark, folder)
+    else:
+        ids = spark.createDataFrame([(int(i),) for i in ids], "user_id bigint")
     root = _store(spark, store)
     cart, prof = profiles.purge_users(
-        read_table(prepare(spark), folder, "cart_event_log"), _profiles(spark, folder), ids
+        read_table(prepare(spark), folder, "cart_event_log"), _current_profiles(spark, folder, store), ids
     )
     sinks.write_version(prof, f"{root}/user_profiles")
     v = sinks.write_version(cart.select("id", "user_id", "event_name", "properties", "timestamp"),
@@ -202,15 +210,12 @@ def purge_users(spark: SparkSession, folder: str, ids=None, store: str | None =
     return sinks.read_version(spark, f"{root}/cart_event_log", v)
 
 
-def _purge_requests(spark: SparkSession, folder: str) -> list[int]:
+def _purge_requests(spark: SparkSession, folder: str) -> DataFrame:
     from retentia.sources.tables import table_path
 
     path = table_path(folder, "purge_requests")
     fs, p, _ = sinks._hadoop_fs(spark, path)
-    if not fs.exists(p):
-        return []
-    # A deletion request list is small: ids named by hand or by a privacy request queue.
-    return [int(r[0]) for r in spark.read.parquet(path).select("user_id").distinct().collect()]
+    return spark.read.parquet(path) if fs.exists(p) else spark.createDataFrame([], "user_id bigint")
 
 
 # ------------------------------------------------------------ live state
@@ -263,7 +268,7 @@ def apply_churn_scores(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_
                        store: str | None = None) -> DataFrame:
     """Write batch churn scores back to profiles as a new snapshot; return it."""
     scores = score_churn(spark, folder, as_of, model)
-    updated = profiles.apply_churn_scores(_profiles(spark, folder), scores, C.INACTIVE_THRESHOLD)
+    updated = profiles.apply_churn_scores(_current_profiles(spark, folder, store), scores, C.INACTIVE_THRESHOLD)
     root = f"{_store(spark, store)}/user_profiles"
     v = sinks.write_version(updated, root)
     return sinks.read_version(spark, root, v)
@@ -606,14 +611,14 @@ def train_boosted_churn_model(spark: SparkSession, folder: str, as_of: str = C.D
 def churn_model_refresh(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
                         store: str | None = None) -> DataFrame:
     """The batch churn refresh end to end; returns every user's label and probability."""
-    return refresh.churn_model_refresh(spark, _log(spark, folder), _profiles(spark, folder), as_of,
+    return refresh.churn_model_refresh(spark, _log(spark, folder), _current_profiles(spark, folder, store), as_of,
                                        _store(spark, store))
 
 
 def cart_model_refresh(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
                        cutoff: float = C.CART_CUTOFF_MINUTES, store: str | None = None) -> DataFrame:
     """The batch cart refresh end to end; returns every session's label, probability and alert flag."""
-    return refresh.cart_model_refresh(spark, _log(spark, folder), _profiles(spark, folder), as_of, cutoff,
+    return refresh.cart_model_refresh(spark, _log(spark, folder), _current_profiles(spark, folder, store), as_of, cutoff,
                                       _store(spark, store))
 
 
