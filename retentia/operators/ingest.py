@@ -31,25 +31,25 @@ def route(event_name: Column) -> Column:
     return F.when(event_name.isin(*CART_TOPIC_NAMES), F.lit(CART_TOPIC)).otherwise(F.lit(USER_TOPIC))
 
 
-def distinct_records(records: DataFrame, redelivery_delay: str = "1 hour") -> DataFrame:
+def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); redelivered copies are identical.
 
     Because copies are identical, a whole-row ``distinct`` (a hash aggregate
-    with partial aggregation) removes them. In a stream the copies carry the
-    same ``ingest_ts``; keying on it under a watermark lets the state expire.
+    with partial aggregation) removes them. A stream remembers every key it has
+    seen: a watermark would also discard first deliveries from a topic partition
+    that lags behind the others.
     """
     cols = ["topic", "partition", "offset", "ingest_ts", "value"]
     if records.isStreaming:
-        return records.withWatermark("ingest_ts", redelivery_delay).dropDuplicates(
-            [*RECORD_KEY, "ingest_ts"]
-        )
+        return records.dropDuplicates(RECORD_KEY)
     return records.select(*cols).distinct()
 
 
 def _user_text(v: Column) -> Column:
     """user_id: a JSON integer as decimal text, or a string trimmed; else null."""
     k = J.kind(v)
-    integer = (k == "BIGINT") | k.rlike(r"^DECIMAL\(\d+,0\)$")
+    # Whole numbers past 64 bits are decimals of 19 or more digits; 1.0 is a short decimal.
+    integer = (k == "BIGINT") | k.rlike(r"^DECIMAL\((19|[23][0-9]),0\)$")
     text = strip(F.try_variant_get(v, "$", "string"))
     out = F.when(integer, F.try_variant_get(v, "$", "string")).when(J.is_string(v), text)
     return F.when(out != "", out)
@@ -94,9 +94,9 @@ def accepted_with_payload(records: DataFrame) -> DataFrame:
     return e.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS, F.col("__v").alias("payload"))
 
 
-def parse_topic_messages(records: DataFrame, redelivery_delay: str = "1 hour") -> DataFrame:
+def parse_topic_messages(records: DataFrame) -> DataFrame:
     """Canonical events from distinct topic records; unusable records are left out."""
-    e = envelope(distinct_records(records, redelivery_delay))
+    e = envelope(distinct_records(records))
     return e.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS)
 
 

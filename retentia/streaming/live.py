@@ -356,7 +356,7 @@ def start_churn_job(spark: SparkSession, source: str, out: str, outbox: str, mod
     """Start the live churn job over a topic source; writes below ``out``."""
     use_state_store(spark)
     records = topic_stream_with_close(spark, source, f"{out}/close" if close else None, max_files_per_trigger)
-    rows = stream_rows(ingest.parse_topic_messages(records, delay))
+    rows = stream_rows(ingest.parse_topic_messages(records.withWatermark("ingest_ts", delay)))
     w = churn_stream(rows, delay).writeStream.foreachBatch(ChurnBatchWriter(out, outbox, model, threshold))
     w = w.option("checkpointLocation", f"{out}/checkpoints/churn")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -370,7 +370,7 @@ def start_cart_job(spark: SparkSession, source: str, out: str, outbox: str, mode
     """Start the live cart job over a topic source; writes below ``out``."""
     use_state_store(spark)
     records = topic_stream_with_close(spark, source, f"{out}/close" if close else None, max_files_per_trigger)
-    rows = stream_rows(ingest.parse_topic_messages(records, delay))
+    rows = stream_rows(ingest.parse_topic_messages(records.withWatermark("ingest_ts", delay)))
     w = cart_stream(rows, window_seconds, mode, delay).writeStream.foreachBatch(
         CartBatchWriter(out, outbox, model, min_score)
     )

@@ -103,3 +103,32 @@ def test_cart_log_keeps_integer_ids_and_rejects_others(spark):
     rejected = {r.offset: r.reason for r in topics.cart_log_rejects(parsed).collect()}
     assert kept == {0: 7, 1: 7}
     assert rejected == {2: "bad_user_id", 3: "bad_user_id"}
+
+
+def test_text_behind_a_value_is_not_json(spark):
+    prepare(spark)
+    # Made up for the test: values that close a surrounding array, an id with a fraction.
+    values = ['{"user_id":1}]', '{"user_id":"a"}],[1', '{"user_id":1},2', '{"user_id":1.0}', '{"user_id":1}']
+    ok, bad = ingest.split_parsed(_records(spark, values))
+    assert [r.offset for r in ok.collect()] == [4]
+    assert {r.offset: r.reason for r in bad.collect()} == {0: "bad_json", 1: "bad_json", 2: "bad_json", 3: "no_user"}
+
+
+def test_times_without_seconds_or_colon(spark):
+    prepare(spark)
+    # Made up for the test.
+    values = [f'{{"user_id":1,"timestamp":"{t}"}}' for t in ("2024-01-10T10:00", "2024-01-10T10:00:00+0530")]
+    ok, _ = ingest.split_parsed(_records(spark, values))
+    got = {r.offset: r.ts.isoformat() for r in ok.selectExpr("offset", "cast(ts as timestamp_ntz) ts").collect()}
+    assert got == {0: "2024-01-10T10:00:00", 1: "2024-01-10T04:30:00"}
+
+
+def test_purchase_without_properties_is_valid(spark):
+    from pyspark.sql import functions as F
+
+    from retentia.functions import jsonvals
+    from retentia.operators import contracts
+
+    event = '{"event_name":"purchase","user_id":"1","timestamp":"2024-01-10T10:00:00Z"}'
+    row = spark.range(1).select(contracts.broken_rules(jsonvals.parse(F.lit(event)), F.lit("purchase")).alias("b")).first()
+    assert not [b for b in row.b if b.startswith("purchase:")]

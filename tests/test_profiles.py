@@ -9,6 +9,7 @@ from retentia.streaming.profiles import apply_changes, profile_changes
 
 PARSED = ("topic string, partition int, offset long, ingest_ts timestamp, user_id string, event_name string, "
           "ts timestamp, properties string, source string")
+from retentia.sources.tables import read_table
 
 
 def _profile(spark, pid, email="p@example.com"):
@@ -69,7 +70,7 @@ def test_purge_users(spark):
     cart = spark.createDataFrame([(1, 7, "add_to_cart", "{}", ts("2024-01-01T00:00:00")),
                                   (2, 8, "checkout", "{}", ts("2024-01-01T00:00:00"))], SCHEMAS["cart_event_log"])
     prof = _profile(spark, 7).unionByName(_profile(spark, 8, "q@example.com"))
-    c, p = profiles.purge_users(cart, prof, [7, 99])
+    c, p = profiles.purge_users(cart, prof, spark.createDataFrame([(7,), (99,)], "user_id long"))
     assert [r.user_id for r in c.collect()] == [8] and [r.id for r in p.collect()] == [8]
 
 
@@ -102,3 +103,14 @@ def test_apply_scores_prefers_plain_decimal_text(spark):
     scores = spark.createDataFrame([("007", 0.9), ("7", 0.1)], "user_id string, churn_probability double")
     r = profiles.apply_churn_scores(prof, scores).first()
     assert (r.churn_score, r.is_active) == (0.1, True)
+
+
+def test_profile_writers_continue_one_store(spark, data_dir, scratch):
+    """A purged user stays gone when later jobs write to the same store."""
+    from retentia.plans import jobs
+
+    folder = f"{data_dir}/odd"
+    first = read_table(spark, folder, "user_profiles").agg({"id": "min"}).first()[0]
+    jobs.purge_users(spark, folder, ids=[first], store=scratch)
+    jobs.import_users(spark, folder, store=scratch)
+    assert jobs.apply_churn_scores(spark, folder, store=scratch).where(f"id = {first}").isEmpty()

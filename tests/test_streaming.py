@@ -132,3 +132,15 @@ def test_cart_log_registers_unseen_users(spark, data_dir, scratch):
     assert bad.filter("reason <> 'bad_user_id'").count() == 0
     cart = events.filter(F.col("topic") == "cart_events")
     assert log.count() + bad.count() == cart.count()
+
+
+def test_log_keeps_records_of_a_lagging_partition(spark, data_dir, scratch):
+    """Topic partitions that are read one after another all reach the log."""
+    records = spark.read.parquet(f"{data_dir}/odd/topic_messages.parquet")
+    folder = os.path.join(scratch, "topics")
+    for part in range(3):
+        records.where(f"partition = {part}").coalesce(1).write.mode("append").parquet(folder)
+    out = os.path.join(scratch, "log")
+    query = topics.start_log(topics.user_log_rows(topics.parsed_stream(spark, folder, 1)), out, os.path.join(scratch, "ck"))
+    query.awaitTermination()
+    assert spark.read.parquet(out).count() == topics.user_log_rows(ingest.parse_topic_messages(records)).count()
