@@ -11,17 +11,21 @@ plus the window, ordered after any record at the same instant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retentia.functions.timecols import fractional_hours, hour_bucket
-from retentia.operators import cart_machine
 from retentia.operators.ingest import USER_TOPIC
 from retentia.operators.models import LIVE_CHURN_MODEL, LinearModel
 from retentia.operators.ordered import ordered_scan
 from retentia.operators.sessions import cart_measures
 
+# When a cart's timers fire: each cart event's own, or only that of the newest cart event.
+EVERY = "every"
+LATEST = "latest"
 ARRIVAL = ["ingest_ts", "partition", "offset"]
 
 
@@ -30,21 +34,33 @@ ARRIVAL = ["ingest_ts", "partition", "offset"]
 
 def live_churn_features(parsed: DataFrame) -> DataFrame:
     """Per user-topic record: running event count and hours since the previous arrival."""
-    ev = parsed.filter(F.col("topic") == USER_TOPIC).select(
+    return running_counts(churn_records(parsed))
+
+
+def churn_records(parsed: DataFrame) -> DataFrame:
+    """The user-topic records that the churn features count."""
+    return parsed.filter(F.col("topic") == USER_TOPIC).select(
         "topic", "partition", "offset", "ingest_ts", "user_id", "event_name", "ts"
     )
+
+
+def running_counts(records: DataFrame, weight: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Running event count and gap per record.
+
+    ``weight`` is how many events a row stands for (one); ``keep`` names further columns to return.
+    """
     s = ordered_scan(
-        ev,
+        records,
         key=["user_id"],
         order=ARRIVAL,
         bucket=hour_bucket(F.col("ingest_ts")),
-        sums={"event_count": F.lit(1).cast("long")},
+        sums={"event_count": F.lit(1).cast("long") if weight is None else weight},
         lags={"prev_ts": F.col("ts")},
     )
     gap = F.coalesce(fractional_hours(F.col("prev_ts"), F.col("ts")), F.lit(0.0))
     return s.select(
         "topic", "partition", "offset", "ingest_ts", "user_id", "event_name", "ts",
-        F.col("event_count").cast("long").alias("event_count"), gap.alias("gap_hours"),
+        F.col("event_count").cast("long").alias("event_count"), gap.alias("gap_hours"), *keep,
     )
 
 
@@ -67,10 +83,10 @@ def latest_user_state(scores: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ cart
 
-_ORDER = ["time", "k", "topic", "partition", "offset", "sub"]
+CART_ORDER = ["time", "k", "topic", "partition", "offset", "sub"]
 
 
-def _cart_records(parsed: DataFrame) -> DataFrame:
+def cart_records(parsed: DataFrame) -> DataFrame:
     m = cart_measures(
         parsed.select("topic", "partition", "offset", "ingest_ts", "user_id", "event_name", "ts", "properties")
     )
@@ -81,7 +97,7 @@ def _cart_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def cart_timeline(parsed: DataFrame, window_seconds: float = 6, mode: str = cart_machine.EVERY) -> DataFrame:
+def cart_timeline(parsed: DataFrame, window_seconds: float = 6, mode: str = EVERY) -> DataFrame:
     """Every record and every fired timer of each user's cart, with the cart after it.
 
     Rows: kind C/P/O for records (cart activity, purchase, other) and T for a
@@ -90,24 +106,36 @@ def cart_timeline(parsed: DataFrame, window_seconds: float = 6, mode: str = cart
     ``mode`` is ``every`` (each cart event's timer fires) or ``latest`` (only
     the newest cart event's timer counts).
     """
+    return replay_carts(cart_records(parsed), window_seconds, mode)
+
+
+def replay_carts(records: DataFrame, window_seconds: float, mode: str, earlier: DataFrame | None = None) -> DataFrame:
+    """The cart timeline of ``records``, whose users all start with an empty cart.
+
+    ``earlier`` holds cart events from before that start whose timers may still be due.
+    """
     from retentia.session import ship_worker_code
 
     ship_worker_code()
     window = F.make_dt_interval(secs=F.lit(float(window_seconds)))
     # The records feed several scans; materialise them once in the shared
     # checkpoint folder instead of parsing the topics again for each.
-    rec = _cart_records(parsed).checkpoint(eager=True)
+    rec = records.checkpoint(eager=True)
+    timers = rec if earlier is None else rec.unionByName(earlier)
+    timers = _timer_rows(timers.filter(F.col("kind") == "C"), window)
     # Carts with a negative quantity take the exact sequential path. The
     # records are materialised, so checking for any is a short scan.
     negative = rec.filter((F.col("kind") == "C") & (F.col("qty") < 0))
     if negative.isEmpty():
-        return _columnar_timeline(rec, window, mode)
+        return _columnar_timeline(rec, timers, window, mode)
     # The set of such users is sized at run time: adaptive execution
     # broadcasts it when small and splits skewed users otherwise.
     neg_users = negative.select("user_id").distinct()
     plain = rec.join(neg_users, "user_id", "left_anti")
-    fast = _columnar_timeline(plain, window, mode)
-    exact = _sequential_timeline(rec.join(neg_users, "user_id", "left_semi"), window_seconds, mode)
+    fast = _columnar_timeline(plain, timers.join(neg_users, "user_id", "left_anti"), window, mode)
+    exact = _sequential_timeline(
+        rec.join(neg_users, "user_id", "left_semi"), timers.join(neg_users, "user_id", "left_semi"), window_seconds, mode
+    )
     return fast.unionByName(exact)
 
 
@@ -124,23 +152,21 @@ def _bucket():
     return hour_bucket(F.col("time"))
 
 
-def _columnar_timeline(rec: DataFrame, window, mode: str) -> DataFrame:
-    cart = rec.filter(F.col("kind") == "C")
-    timers = _timer_rows(cart, window)
-    if mode == cart_machine.EVERY:
+def _columnar_timeline(rec: DataFrame, timers: DataFrame, window, mode: str) -> DataFrame:
+    if mode == EVERY:
         # A timer fires when the latest earlier row among positive-quantity
         # cart events, purchases and timers is a cart event.
         marks = rec.filter(((F.col("kind") == "C") & (F.col("qty") > 0)) | (F.col("kind") == "P")).unionByName(
             timers
         )
-        s1 = ordered_scan(marks, ["user_id"], _ORDER, _bucket(), lags={"prev_kind": F.col("kind")})
+        s1 = ordered_scan(marks, ["user_id"], CART_ORDER, _bucket(), lags={"prev_kind": F.col("kind")})
         fired = s1.filter((F.col("kind") == "T") & (F.col("prev_kind") == "C")).drop("prev_kind")
     else:
         # A cart event's timer fires when the next cart event or purchase
         # arrives after it is due, or never: a lag in reverse order.
         cp = rec.filter(F.col("kind").isin("C", "P"))
         s1 = ordered_scan(
-            cp, ["user_id"], _ORDER, -_bucket(), lags={"next_time": F.col("time")}, descending=True
+            cp, ["user_id"], CART_ORDER, -_bucket(), lags={"next_time": F.col("time")}, descending=True
         )
         due = F.col("time") + window
         fired_src = s1.filter((F.col("kind") == "C") & (F.col("next_time").isNull() | (F.col("next_time") > due)))
@@ -150,7 +176,7 @@ def _columnar_timeline(rec: DataFrame, window, mode: str) -> DataFrame:
     rows = rec.unionByName(fired).unionByName(resets)
     is_c = F.col("kind") == "C"
     s2 = ordered_scan(
-        rows, ["user_id"], _ORDER, _bucket(),
+        rows, ["user_id"], CART_ORDER, _bucket(),
         sums={
             "items": F.when(is_c, F.col("qty")).otherwise(F.lit(0)).cast("long"),
             "cart_value": F.when(is_c, F.col("cart_value")).otherwise(F.lit(0.0)),
@@ -159,7 +185,7 @@ def _columnar_timeline(rec: DataFrame, window, mode: str) -> DataFrame:
         resets=F.col("kind").isin("P", "R"),
     )
     out = s2.filter(F.col("kind") != "R")
-    if mode == cart_machine.LATEST:
+    if mode == LATEST:
         # A firing with an empty cart clears it but raises nothing.
         out = out.filter((F.col("kind") != "T") | (F.col("items") != 0))
     return out.select(*_TIMELINE_COLUMNS)
@@ -170,7 +196,7 @@ _TIMELINE_COLUMNS = [
     "items", "cart_value", "cart_events",
 ]
 
-_TIMELINE_SCHEMA = T.StructType([
+TIMELINE_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
     T.StructField("time", T.TimestampType()),
     T.StructField("k", T.IntegerType()),
@@ -187,7 +213,7 @@ _TIMELINE_SCHEMA = T.StructType([
 ])
 
 
-def _sequential_timeline(rec: DataFrame, window_seconds: float, mode: str) -> DataFrame:
+def _sequential_timeline(rec: DataFrame, timers: DataFrame, window_seconds: float, mode: str) -> DataFrame:
     """Exact replay for the rare carts the column form cannot state.
 
     A purchase resets every cart field whatever came before, so each stretch
@@ -196,14 +222,12 @@ def _sequential_timeline(rec: DataFrame, window_seconds: float, mode: str) -> Da
     one grouped pandas call replays each (user, stretch): no group holds more
     than one stretch of one user.
     """
-    window = F.make_dt_interval(secs=F.lit(float(window_seconds)))
-    timers = _timer_rows(rec.filter(F.col("kind") == "C"), window)
     rows = rec.unionByName(timers)
     numbered = ordered_scan(
-        rows, ["user_id"], _ORDER, _bucket(), sums={"__stretch": (F.col("kind") == "P").cast("long")}
+        rows, ["user_id"], CART_ORDER, _bucket(), sums={"__stretch": (F.col("kind") == "P").cast("long")}
     )
     window_us = int(round(window_seconds * 1_000_000))
-    every = mode == cart_machine.EVERY
+    every = mode == EVERY
 
     def replay(pdf):
         import pandas as pd
@@ -230,11 +254,11 @@ def _sequential_timeline(rec: DataFrame, window_seconds: float, mode: str) -> Da
             elif kind == "P":
                 items, value, events, armed, purchased, last_due = 0, 0.0, 0, False, True, None
             out.append(dict(r, items=items, cart_value=value, cart_events=events))
-        cols = [f.name for f in _TIMELINE_SCHEMA.fields]
+        cols = [f.name for f in TIMELINE_SCHEMA.fields]
         return pd.DataFrame(out, columns=cols) if out else pd.DataFrame(columns=cols)
 
     return numbered.groupBy("user_id", "__stretch").applyInPandas(
-        lambda pdf: replay(pdf.drop(columns=["__stretch"])), _TIMELINE_SCHEMA
+        lambda pdf: replay(pdf.drop(columns=["__stretch"])), TIMELINE_SCHEMA
     )
 
 

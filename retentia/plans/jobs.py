@@ -12,7 +12,7 @@ from retentia import config as C
 from pyspark.sql import functions as F
 
 from retentia.operators import (
-    alerts, cart_machine, contracts, ingest, live, live_state, models, profiles, reports, sessions, typed,
+    alerts, contracts, ingest, live, live_state, models, profiles, reports, sessions, typed,
     user_log,
 )
 from retentia.plans import outbox, refresh
@@ -387,23 +387,23 @@ def _timeline(spark: SparkSession, folder: str, window: float, mode: str) -> Dat
 
 def stream_cart_state(spark: SparkSession, folder: str, window: float = C.CART_TIMER_SECONDS) -> DataFrame:
     """The cart after every record, timers included."""
-    return live.cart_state(_timeline(spark, folder, window, cart_machine.EVERY))
+    return live.cart_state(_timeline(spark, folder, window, live.EVERY))
 
 
 def cart_timer_alerts(spark: SparkSession, folder: str, window: float = C.CART_TIMER_SECONDS) -> DataFrame:
     """Alerts of the live cart timers: each cart event arms one."""
-    return live.cart_timer_alerts(_timeline(spark, folder, window, cart_machine.EVERY))
+    return live.cart_timer_alerts(_timeline(spark, folder, window, live.EVERY))
 
 
 def cart_inactivity_alerts(spark: SparkSession, folder: str, window: float = C.CART_TIMER_SECONDS) -> DataFrame:
     """Alerts when a cart sees no cart event or purchase within the window after its latest cart event."""
-    return live.cart_timer_alerts(_timeline(spark, folder, window, cart_machine.LATEST))
+    return live.cart_timer_alerts(_timeline(spark, folder, window, live.LATEST))
 
 
 def stream_cart_scores(spark: SparkSession, folder: str, window: float = C.CART_TIMER_SECONDS,
                        model: models.LinearModel = models.DEFAULT_CART_MODEL) -> DataFrame:
     """Abandonment score after every cart event."""
-    return live.cart_scores(_timeline(spark, folder, window, cart_machine.EVERY), model)
+    return live.cart_scores(_timeline(spark, folder, window, live.EVERY), model)
 
 
 # ------------------------------------------------------------ typed events and contracts
@@ -554,32 +554,31 @@ def stream_churn_scores_live(spark: SparkSession, folder: str, out: str | None =
                              threshold: float = C.LOW_SCORE_THRESHOLD, store: str | None = None) -> DataFrame:
     """Run the live churn job over the topic records; return every scored record."""
     out = out or run_folder(spark, "churn_stream")
-    stream_live.run_to_end(
-        lambda: stream_live.start_churn_job(
-            spark, _topic_path(folder), out, f"{_store(spark, store)}/alert_outbox", model, threshold
-        ),
-        spark, f"{out}/close",
-    )
-    return spark.read.parquet(f"{out}/scores").select(
+    writer = stream_live.ChurnBatchWriter(out, f"{_store(spark, store)}/alert_outbox", model, threshold)
+    stream_live.start_live_job(spark, _topic_path(folder), out, writer).awaitTermination()
+    return stream_live.churn_tables(spark, out).results().select(
         "partition", "offset", "user_id", "event_name", "event_count", "gap_hours", "churn_score", "ts"
     )
 
 
+def _run_carts(spark: SparkSession, folder: str, window: float, min_score: float | None, out: str | None,
+               model: models.LinearModel, store: str | None) -> DataFrame:
+    out = out or run_folder(spark, "cart_stream")
+    writer = stream_live.CartBatchWriter(
+        out, f"{_store(spark, store)}/alert_outbox", model, window, live.EVERY, min_score
+    )
+    stream_live.start_live_job(spark, _topic_path(folder), out, writer).awaitTermination()
+    writer.close(spark)
+    return stream_live.cart_tables(spark, out).results()
+
+
 def live_cart_abandonment(spark: SparkSession, folder: str, window: float = C.CART_TIMER_SECONDS,
                           min_score: float | None = None, out: str | None = None,
                           model: models.LinearModel = models.DEFAULT_CART_MODEL,
                           store: str | None = None) -> DataFrame:
     """Run the live cart job over the topic records; return its alerts."""
-    out = out or run_folder(spark, "cart_stream")
-    stream_live.run_to_end(
-        lambda: stream_live.start_cart_job(
-            spark, _topic_path(folder), out, f"{_store(spark, store)}/alert_outbox", model, window,
-            cart_machine.EVERY, min_score,
-        ),
-        spark, f"{out}/close",
-    )
-    rows = spark.read.parquet(f"{out}/cart_rows")
-    alerts_ = rows.filter(F.col("row_kind") == "alert").select(
+    rows = _run_carts(spark, folder, window, min_score, out, model, store)
+    alerts_ = rows.filter(F.col("kind") == "T").select(
         "user_id", F.col("time").alias("fired_at"), "items", "cart_value", "abandon_prob"
     )
     if min_score is not None:
@@ -678,15 +677,8 @@ def stream_cart_scores_live(spark: SparkSession, folder: str, window: float = C.
     The job also writes the cart fields of the live state per cart event
     (below ``out``/live_state_writes) and its alerts to the outbox.
     """
-    out = out or run_folder(spark, "cart_stream")
-    stream_live.run_to_end(
-        lambda: stream_live.start_cart_job(
-            spark, _topic_path(folder), out, f"{_store(spark, store)}/alert_outbox", model, window,
-        ),
-        spark, f"{out}/close",
-    )
-    rows = spark.read.parquet(f"{out}/cart_rows")
-    return rows.filter((F.col("row_kind") == "event") & (F.col("kind") == "C")).select(
+    rows = _run_carts(spark, folder, window, None, out, model, store)
+    return rows.filter(F.col("kind") == "C").select(
         "topic", "partition", "offset", "user_id", "items", "cart_value", "abandon_prob",
         F.col("ts").alias("cart_last_update"),
     )

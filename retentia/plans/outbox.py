@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentia import config as C
-from retentia.operators import alerts, cart_machine, live, models, sessions, user_log
+from retentia.operators import alerts, live, models, sessions, user_log
 
 
 def all_alerts(log: DataFrame, stored_profiles: DataFrame, parsed: DataFrame, as_of: str | datetime,
@@ -27,7 +27,7 @@ def all_alerts(log: DataFrame, stored_profiles: DataFrame, parsed: DataFrame, as
     )
     scored = live.churn_scores(parsed)
     low = scored.filter(F.col("churn_score") < F.lit(C.LOW_SCORE_THRESHOLD))
-    timeline = live.cart_timeline(parsed, window_seconds, cart_machine.EVERY)
+    timeline = live.cart_timeline(parsed, window_seconds, live.EVERY)
     timers = live.cart_abandonment(timeline, cart_model)
     return (
         alerts.churn_outbox(churn, as_of)

@@ -54,17 +54,15 @@ def store_root(spark: SparkSession) -> str:
 def ship_worker_code() -> None:
     """Send the code that runs in Python workers along with the functions that use it.
 
-    Stateful stream processors and grouped pandas functions run in Python
-    workers, which may not have this package installed. Their modules are
-    pickled by value, so each task carries the code it needs.
+    Grouped pandas functions run in Python workers, which may not have this
+    package installed. Their module is pickled by value, so each task carries
+    the code it needs.
     """
     from pyspark import cloudpickle
 
-    from retentia.operators import cart_machine
-    from retentia.streaming import live
+    from retentia.operators import live
 
-    for module in (cart_machine, live):
-        cloudpickle.register_pickle_by_value(module)
+    cloudpickle.register_pickle_by_value(live)
 
 
 class stream_partitions:

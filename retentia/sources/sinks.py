@@ -96,10 +96,12 @@ def append_new(df: DataFrame, path: str, key: str, partition_col: str | None = N
         fresh_new = fresh_new.persist()
         n = fresh_new.count()
         if n:
-            w = fresh_new.write.mode("append")
             if partition_col:
-                w = w.partitionBy(partition_col)
-            w.parquet(path)
+                # Few files per partition value; adaptive execution splits the large ones.
+                rows = fresh_new.hint("rebalance", partition_col)
+                rows.write.mode("append").partitionBy(partition_col).parquet(path)
+            else:
+                fresh_new.write.mode("append").parquet(path)
         fresh_new.unpersist()
         return n
     finally:

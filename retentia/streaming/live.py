@@ -1,293 +1,145 @@
-"""Stateful live jobs: churn scores and cart abandonment per user, on arrival time.
-
-Both jobs need each user's records in arrival order (ingest_ts, topic,
-partition, offset), but records of different partitions reach a micro-batch
-out of that order. Each processor therefore buffers a user's records in
-state and handles only those that arrived before the watermark on
-``ingest_ts``; a timer at the next pending time calls it back. Results then
-do not depend on how the stream is cut into micro-batches, and they equal
-the batch forms in :mod:`retentia.operators.live`.
-
-A finite replay is closed with a heartbeat record far in the future: it
-moves the watermark past every pending record and cart timer, and the
-processors drop it.
+"""Live jobs: churn scores and cart abandonment per user, in order of arrival.
+
+Both jobs need each user's records in arrival order, but topic partitions are
+read at different speeds, so a micro-batch can bring records that belong
+before some already handled. No record is dropped for that. The jobs keep
+their records and results as tables, one folder per micro-batch, and for each
+user that a batch touches they
+
+1. find the last result before the batch's first record from which the user's
+   state is known (any event of the churn job; an empty cart),
+2. run the batch form of the job (:mod:`retentia.operators.live`) over the
+   records after it, and
+3. store these results as the replacement of all the user's later ones.
+
+The current results therefore always equal those of a batch run over all the
+records read so far. A micro-batch that runs again overwrites its own folders.
+
+Cart timers that are due after records still to come could yet be voided.
+Alerts and live state wait until the slowest topic partition has passed them,
+or until the job is closed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from retentia.functions.timecols import micros
-from retentia.operators import cart_machine, ingest
-from retentia.operators.cart_machine import EVERY, CartState, Event, apply_event, fire_due
-from retentia.operators.sessions import cart_measures
+from retentia.functions.timecols import hour_bucket
+from retentia.operators import alerts, ingest, live
+from retentia.operators.live_state import STATE_FIELDS
+from retentia.operators.ordered import ordered_scan
 from retentia.session import stream_partitions
+from retentia.sources.tables import read_topic_stream
 
-# The heartbeat that closes a finite replay: a user id no real record carries.
-HEARTBEAT_USER = "\u0000close"
-HEARTBEAT_TIME = "2200-01-01T00:00:00+00:00"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-BUF_SCHEMA = (
-    "time_us long, topic string, partition int, offset long, kind string, qty long, value double, "
-    "event_name string, ts_us long"
+CHURN_RECORD = (
+    "topic string, partition int, offset long, ingest_ts timestamp, user_id string, event_name string, ts timestamp"
 )
-BUF_COLUMNS = ["time_us", "topic", "partition", "offset", "kind", "qty", "value", "event_name", "ts_us"]
-
-CHURN_OUT = (
-    "topic string, partition int, offset long, user_id string, event_name string, ts_us long, "
-    "ingest_us long, event_count long, gap_hours double"
+CHURN_ROW = CHURN_RECORD + ", event_count long, gap_hours double, churn_score double"
+CART_RECORD = (
+    "user_id string, time timestamp, k int, topic string, partition int, offset long, sub int, kind string, "
+    "qty long, cart_value double, event_name string, ts timestamp"
 )
-CART_OUT = (
-    "row_kind string, topic string, partition int, offset long, user_id string, event_name string, "
-    "ts_us long, time_us long, kind string, items long, cart_value double, cart_events long"
+CART_ROW = (
+    "user_id string, time timestamp, k int, topic string, partition int, offset long, sub int, kind string, "
+    "event_name string, ts timestamp, items long, cart_value double, cart_events long, abandon_prob double"
 )
-
-
-def stream_rows(parsed: DataFrame) -> DataFrame:
-    """Parsed events as processor input: arrival and event times in microseconds, cart measures."""
-    m = cart_measures(
-        parsed.select("topic", "partition", "offset", "ingest_ts", "user_id", "event_name", "ts", "properties")
-    )
-    kind = F.when(F.col("is_cart"), F.lit("C")).when(F.col("is_purchase"), F.lit("P")).otherwise(F.lit("O"))
-    return m.select(
-        "user_id", "ingest_ts",
-        micros(F.col("ingest_ts")).alias("time_us"), "topic", "partition", "offset", kind.alias("kind"),
-        "qty", F.col("cart_value").alias("value"), "event_name", micros(F.col("ts")).alias("ts_us"),
-    )
-
-
-class _Buffered(StatefulProcessor):
-    """Buffers a key's rows and hands those before the watermark, in order, to ``process``."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.buf = handle.getListState("buf", BUF_SCHEMA)
-        self.setup(handle)
-
-    def setup(self, handle: StatefulProcessorHandle) -> None:
-        raise NotImplementedError
-
-    def process(self, key: str, ready: list[tuple], watermark_us: int) -> tuple[list[tuple], list[int]]:
-        """Handle ready rows; return output rows and the times that still need a callback."""
-        raise NotImplementedError
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        if user == HEARTBEAT_USER:
-            for _ in rows:
-                pass
-            return
-        pending = list(self.buf.get()) if self.buf.exists() else []
-        for pdf in rows:
-            pending.extend(pdf[BUF_COLUMNS].itertuples(index=False, name=None))
-        yield from self._advance(user, pending, timerValues.getCurrentWatermarkInMs())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        pending = list(self.buf.get()) if self.buf.exists() else []
-        yield from self._advance(user, pending, timerValues.getCurrentWatermarkInMs())
-
-    def _advance(self, user: str, pending: list[tuple], watermark_ms: int) -> Iterator[pd.DataFrame]:
-        w_us = max(int(watermark_ms), 0) * 1000
-        pending = [tuple(r) for r in pending]
-        pending.sort(key=lambda r: (r[0], r[1], r[2], r[3]))
-        ready = [r for r in pending if r[0] < w_us]
-        rest = [r for r in pending if r[0] >= w_us]
-        out, wake = self.process(user, ready, w_us)
-        if rest:
-            self.buf.put(rest)
-        elif self.buf.exists():
-            self.buf.clear()
-        times = [r[0] for r in rest] + list(wake)
-        if times:
-            # Called back once the watermark has passed the earliest pending time.
-            self.handle.registerTimer(min(times) // 1000 + 1)
-        if out:
-            yield pd.DataFrame(out, columns=self.out_columns)
-
-    def close(self) -> None:
-        pass
-
-
-class ChurnProcessor(_Buffered):
-    """Running event count and gap since the previous arrival, per user."""
-
-    out_columns = [c.split()[0] for c in CHURN_OUT.split(", ")]
-
-    def setup(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("churn", "event_count long, last_ts_us long")
-
-    def process(self, user, ready, w_us):
-        if not ready:
-            return [], []
-        count, last = self.state.get() if self.state.exists() else (0, None)
-        out = []
-        for t, topic, part, off, _kind, _q, _v, name, ts in ready:
-            count += 1
-            gap = 0.0 if last is None else (ts - last) / 3_600_000_000
-            last = ts
-            out.append((topic, part, off, user, name, ts, t, count, gap))
-        self.state.update((count, last))
-        return out, []
-
-
-class CartProcessor(_Buffered):
-    """The live cart: cart events arm timers, purchases empty it, due timers alert and clear."""
-
-    out_columns = [c.split()[0] for c in CART_OUT.split(", ")]
-
-    def __init__(self, window_us: int, mode: str = EVERY):
-        self.window_us = int(window_us)
-        self.mode = mode
-
-    def setup(self, handle: StatefulProcessorHandle) -> None:
-        self.cart = handle.getValueState(
-            "cart",
-            "items long, value double, cart_events long, armed boolean, purchased boolean, "
-            "last_cart_due long, seq long",
+# A partition this far behind the newest record no longer holds back cart alerts.
+PATIENCE_SECONDS = 600
+# Write ids are the step (two per micro-batch) times this, plus the position within the step.
+IDS_PER_STEP = 1 << 40
+
+
+class ReplayTables:
+    """Records and results of a live job below ``root``, by micro-batch, with the newest result of each row."""
+
+    def __init__(self, spark: SparkSession, root: str, order: list[str], record: str, row: str):
+        self.spark, self.root, self.order, self.record, self.row = spark, root, order, record, row
+        types = dict(c.split(" ") for c in row.split(", "))
+        self.position = "struct<" + ",".join(f"{c}:{types[c]}" for c in order) + ">"
+
+    def at(self) -> Column:
+        """A row's position in its user's order."""
+        return F.struct(*self.order).cast(self.position)
+
+    def read(self, table: str, schema: str) -> DataFrame:
+        folder = f"{self.root}/{table}"
+        _make_folder(self.spark, folder)
+        return self.spark.read.schema(f"{schema}, batch int").parquet(folder)
+
+    def write(self, rows: DataFrame, table: str, batch: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={batch}")
+
+    def records(self, batch: int) -> DataFrame:
+        """Every record up to a micro-batch."""
+        return self.read("records", self.record).where(F.col("batch") <= batch)
+
+    def results(self, before: int | None = None) -> DataFrame:
+        """The current results (or those before a micro-batch), with the ``batch`` that wrote them.
+
+        A row holds unless a later micro-batch replaced its user's results from an earlier position on.
+        """
+        rows = self.read("rows", self.row)
+        starts = self.read("starts", f"user_id string, after {self.position}, known boolean")
+        if before is not None:
+            rows, starts = rows.where(F.col("batch") < before), starts.where(F.col("batch") < before)
+        later = Window.partitionBy("user_id").orderBy(F.desc("batch")).rowsBetween(Window.unboundedPreceding, -1)
+        bounds = starts.select(
+            "user_id", "batch", F.min("after").over(later).alias("__bound"),
+            F.coalesce(F.bool_and("known").over(later), F.lit(True)).alias("__holds"),
         )
-        self.timers = handle.getListState("timers", "due long, seq long")
-
-    def _load(self) -> tuple[CartState, int]:
-        s = CartState()
-        seq = 0
-        if self.cart.exists():
-            items, value, events, armed, purchased, last_due, seq = self.cart.get()
-            s.items, s.value, s.cart_events = int(items), float(value), int(events)
-            s.armed, s.purchased = bool(armed), bool(purchased)
-            s.last_cart_due = None if last_due is None or pd.isna(last_due) else int(last_due)
-            seq = int(seq)
-        if self.timers.exists():
-            s.timers = sorted((int(d), int(q)) for d, q in self.timers.get())
-        return s, seq
-
-    def _save(self, s: CartState, seq: int) -> None:
-        empty = not s.timers and s.items == 0 and s.cart_events == 0 and not s.armed and not s.purchased
-        if empty:
-            # Nothing left to remember for this user.
-            if self.cart.exists():
-                self.cart.clear()
-            if self.timers.exists():
-                self.timers.clear()
-            return
-        self.cart.update((s.items, s.value, s.cart_events, s.armed, s.purchased, s.last_cart_due, seq))
-        if s.timers:
-            self.timers.put(list(s.timers))
-        elif self.timers.exists():
-            self.timers.clear()
-
-    def process(self, user, ready, w_us):
-        s, seq = self._load()
-        out = []
-
-        def alerts(before):
-            for a in fire_due(s, before, self.mode):
-                _, due, items, value, events = a
-                out.append(("alert", None, None, None, user, None, None, due, "T", items, value, events))
-
-        for t, topic, part, off, kind, qty, value, name, ts in ready:
-            alerts(t)
-            seq += 1
-            ev = Event(t, kind, int(qty), float(value))
-            _, _, items, val, events = apply_event(s, ev, self.window_us, self.mode, seq)
-            out.append(("event", topic, part, off, user, name, ts, t, kind, items, val, events))
-        alerts(w_us)
-        self._save(s, seq)
-        return out, [d for d, _ in s.timers]
-
-
-def _keyed(rows: DataFrame, delay: str) -> DataFrame:
-    # The arrival-time watermark set when deduplicating records carries over;
-    # it is defined here only for inputs that were not deduplicated.
-    if "ingest_ts" in rows.columns and rows.isStreaming and not _has_watermark(rows):
-        rows = rows.withWatermark("ingest_ts", delay)
-    return rows.groupBy("user_id")
-
-
-def _has_watermark(df: DataFrame) -> bool:
-    return "EventTimeWatermark" in df._jdf.queryExecution().analyzed().toString()
-
-
-def churn_stream(rows: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Per user-topic record: event_count and gap_hours, in arrival order."""
-    user_rows = rows.filter((F.col("topic") == ingest.USER_TOPIC) | (F.col("user_id") == HEARTBEAT_USER))
-    out = _keyed(user_rows, delay).transformWithStateInPandas(
-        statefulProcessor=ChurnProcessor(), outputStructType=CHURN_OUT, outputMode="Append", timeMode="EventTime",
-    )
-    return out.select(
-        "topic", "partition", "offset", "user_id", "event_name",
-        F.timestamp_micros("ts_us").alias("ts"), F.timestamp_micros("ingest_us").alias("ingest_ts"),
-        "event_count", "gap_hours",
-    )
-
-
-def cart_stream(rows: DataFrame, window_seconds: float = 6, mode: str = cart_machine.EVERY,
-                delay: str = "1 hour") -> DataFrame:
-    """Per record the cart after it (row_kind event) and per fired timer an alert row."""
-    out = _keyed(rows, delay).transformWithStateInPandas(
-        statefulProcessor=CartProcessor(int(round(window_seconds * 1_000_000)), mode),
-        outputStructType=CART_OUT, outputMode="Append", timeMode="EventTime",
-    )
-    return out.select(
-        "row_kind", "topic", "partition", "offset", "user_id", "event_name",
-        F.timestamp_micros("ts_us").alias("ts"), F.timestamp_micros("time_us").alias("time"),
-        "kind", "items", "cart_value", "cart_events",
-    )
-
-
-def write_heartbeat(spark: SparkSession, folder: str) -> None:
-    """Write the closing heartbeat record as one Parquet file into ``folder``."""
-    row = [("__close__", 0, 0, HEARTBEAT_TIME, '{"user_id": "' + "\\u0000close" + '"}')]
-    df = spark.createDataFrame(row, "topic string, partition int, offset long, ts string, value string")
-    df.select("topic", "partition", "offset", F.col("ts").cast("timestamp").alias("ingest_ts"), "value") \
-        .coalesce(1).write.mode("append").parquet(folder)
-
-
-def use_state_store(spark: SparkSession) -> None:
-    """The stateful processors need the RocksDB state store and the package on workers."""
-    from retentia.session import ship_worker_code
-
-    ship_worker_code()
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) != STATE_STORE:
-        spark.conf.set(key, STATE_STORE)
-
-
-def topic_stream_with_close(spark: SparkSession, source: str, close_folder: str | None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw topic records, plus a folder where the closing heartbeat appears at the end."""
-    from retentia.sources.tables import read_topic_stream
-
-    records = read_topic_stream(spark, source, max_files_per_trigger)
-    if close_folder:
-        _make_folder(spark, close_folder)
-        records = records.unionByName(read_topic_stream(spark, close_folder))
-    return records
+        holds = F.col("__holds") & (F.col("__bound").isNull() | (self.at() <= F.col("__bound")))
+        return rows.join(bounds, ["user_id", "batch"]).where(holds).drop("__bound", "__holds")
+
+    def add(self, records: DataFrame, batch: int, known: Column, also: Column | None = None) -> tuple[DataFrame, DataFrame]:
+        """Store a micro-batch's records; return the records to run again and the results they start from.
+
+        ``known`` tells results after which a user's state is known. Records come with ``__new``: true after
+        their user's start, false for those up to it, which are only returned where ``also`` holds
+        (``after`` is the position of the start there).
+        """
+        self.write(records, "records", batch)
+        first = self.records(batch).where(F.col("batch") == batch).groupBy("user_id").agg(F.min(self.at()).alias("__first"))
+        before = self.results(batch).join(first, "user_id").where(known & (self.at() < F.col("__first")))
+        last = before.groupBy("user_id").agg(F.max(self.at()).alias("after"))
+        starts = first.join(last, "user_id", "left").select("user_id", "after", F.col("after").isNotNull().alias("known"))
+        self.write(starts, "starts", batch)
+        starts = self.read("starts", f"user_id string, after {self.position}, known boolean")
+        starts = starts.where(F.col("batch") == batch).select("user_id", "after")
+        # A record that was delivered twice counts once.
+        is_new = F.col("after").isNull() | (self.at() > F.col("after"))
+        again = self.records(batch).drop("batch").join(starts, "user_id").withColumn("__new", is_new)
+        again = again.where(F.col("__new") if also is None else F.col("__new") | also)
+        again = again.drop("after").dropDuplicates(ingest.RECORD_KEY)
+        base = self.results(batch).join(starts, "user_id").where(self.at() == F.col("after")).drop("after", "batch")
+        return again, base
 
 
 def _make_folder(spark: SparkSession, folder: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
 
 
-def run_to_end(start, spark: SparkSession, close_folder: str | None) -> None:
-    """Run an available-now query to the end of its source, then close it.
+def _state_writes(rows: DataFrame, position: str, step: int) -> DataFrame:
+    """Rows as writes to the live state, null in every field not given.
 
-    Closing writes the heartbeat into the (so far empty) heartbeat folder and
-    runs the same query once more from its checkpoint; the heartbeat moves the
-    watermark past every pending record and timer.
+    A user's write ids increase with the step and, within it, with ``position``.
     """
-    start().awaitTermination()
-    if close_folder:
-        write_heartbeat(spark, close_folder)
-        start().awaitTermination()
+    types = ("long", "timestamp", "double", "double", "int", "double", "timestamp", "timestamp")
+    fields = [
+        F.col(f) if f in rows.columns else F.lit(None).cast(t).alias(f) for f, t in zip(STATE_FIELDS, types)
+    ]
+    write_id = F.lit(step * IDS_PER_STEP).cast("long") + F.col(position)
+    return rows.select(write_id.alias("write_id"), "user_id", "writer", "written_at", *fields)
+
+
+# ------------------------------------------------------------ churn
+
+
+def churn_tables(spark: SparkSession, out: str) -> ReplayTables:
+    return ReplayTables(spark, out, live.ARRIVAL, CHURN_RECORD, CHURN_ROW)
 
 
 class ChurnBatchWriter:
@@ -297,84 +149,115 @@ class ChurnBatchWriter:
         self.out, self.outbox, self.model, self.threshold = out, outbox, model, threshold
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from retentia.operators import alerts
-
-        scored = batch.withColumn("churn_score", self.model.probability()).persist()
-        try:
-            scored.write.mode("overwrite").parquet(f"{self.out}/scores/batch={batch_id}")
-            scored.select(
-                "user_id", F.lit("churn_stream").alias("writer"), F.col("ingest_ts").alias("written_at"),
-                "event_count", F.col("ts").alias("last_event_time"), "churn_score",
-                "topic", "partition", "offset",
-            ).write.mode("overwrite").parquet(f"{self.out}/live_state_writes/batch={batch_id}")
-            low = scored.filter(F.col("churn_score") < F.lit(self.threshold))
-            alerts.append_to_outbox(alerts.low_score_outbox(low), self.outbox)
-        finally:
-            scored.unpersist()
+        tables = churn_tables(batch.sparkSession, self.out)
+        records = live.churn_records(ingest.parse_topic_messages(batch))
+        again, base = tables.add(records, batch_id, F.lit(True))
+        # The last known event stands for all events up to it.
+        base = base.withColumn("__new", F.lit(False)).select(*again.columns, F.col("event_count").alias("__weight"))
+        rows = again.withColumn("__weight", F.lit(1).cast("long")).unionByName(base)
+        scored = live.running_counts(rows, F.col("__weight"), keep=["__new"]).where("__new").drop("__new")
+        tables.write(scored.withColumn("churn_score", self.model.probability()), "rows", batch_id)
+        scored = tables.read("rows", CHURN_ROW).where(F.col("batch") == batch_id)
+        state = scored.withColumns({
+            "writer": F.lit("churn_stream"), "written_at": F.col("ingest_ts"), "last_event_time": F.col("ts"),
+        })
+        tables.write(_state_writes(state, "event_count", 2 * batch_id), "live_state_writes", 2 * batch_id)
+        low = scored.where(F.col("churn_score") < F.lit(self.threshold))
+        alerts.append_to_outbox(alerts.low_score_outbox(low), self.outbox)
+
+
+# ------------------------------------------------------------ cart
+
+
+def cart_tables(spark: SparkSession, out: str) -> ReplayTables:
+    return ReplayTables(spark, out, live.CART_ORDER, CART_RECORD, CART_ROW)
 
 
 class CartBatchWriter:
     """foreachBatch sink of the live cart job: cart states, scores, alerts and live state fields."""
 
-    def __init__(self, out: str, outbox: str, model, min_score: float | None):
-        self.out, self.outbox, self.model, self.min_score = out, outbox, model, min_score
+    def __init__(self, out: str, outbox: str, model, window_seconds: float, mode: str = live.EVERY,
+                 min_score: float | None = None, patience_seconds: float = PATIENCE_SECONDS):
+        self.out, self.outbox, self.model, self.mode, self.min_score = out, outbox, model, mode, min_score
+        self.window_seconds, self.patience_seconds = window_seconds, patience_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from retentia.operators import alerts, live as live_ops
-
-        b = batch.withColumn("abandon_prob", self.model.probability(live_ops.cart_features())).persist()
-        try:
-            b.write.mode("overwrite").parquet(f"{self.out}/cart_rows/batch={batch_id}")
-            fired = b.filter(F.col("row_kind") == "alert").select(
-                "user_id", F.col("time").alias("fired_at"), "items", "cart_value", "abandon_prob"
-            )
-            if self.min_score is not None:
-                fired = fired.filter(F.col("abandon_prob") >= F.lit(self.min_score))
-            scores = b.filter((F.col("row_kind") == "event") & (F.col("kind") == "C")).select(
-                "user_id", F.lit("cart_stream").alias("writer"), F.col("time").alias("written_at"),
-                F.col("abandon_prob").alias("cart_abandon_score"), F.col("items").cast("int").alias("cart_items"),
-                F.col("cart_value").alias("cart_value_sum"), F.col("ts").alias("cart_last_update"),
-                F.lit(None).cast("timestamp").alias("cart_abandon_alerted_at"),
-            )
-            timer_writes = fired.select(
-                "user_id", F.lit("cart_timer").alias("writer"), F.col("fired_at").alias("written_at"),
-                F.col("abandon_prob").alias("cart_abandon_score"), F.lit(0).alias("cart_items"),
-                F.lit(0.0).alias("cart_value_sum"), F.lit(None).cast("timestamp").alias("cart_last_update"),
-                F.col("fired_at").alias("cart_abandon_alerted_at"),
-            )
-            scores.unionByName(timer_writes).write.mode("overwrite").parquet(
-                f"{self.out}/live_state_writes/batch={batch_id}"
-            )
-            alerts.append_to_outbox(alerts.cart_timer_outbox(fired), self.outbox)
-        finally:
-            b.unpersist()
-
-
-def start_churn_job(spark: SparkSession, source: str, out: str, outbox: str, model, threshold: float,
-                    close: bool = True, available_now: bool = True, delay: str = "1 hour",
-                    max_files_per_trigger: int | None = None):
-    """Start the live churn job over a topic source; writes below ``out``."""
-    use_state_store(spark)
-    records = topic_stream_with_close(spark, source, f"{out}/close" if close else None, max_files_per_trigger)
-    rows = stream_rows(ingest.parse_topic_messages(records.withWatermark("ingest_ts", delay)))
-    w = churn_stream(rows, delay).writeStream.foreachBatch(ChurnBatchWriter(out, outbox, model, threshold))
-    w = w.option("checkpointLocation", f"{out}/checkpoints/churn")
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    with stream_partitions(spark):
-        return w.start()
+        tables = cart_tables(batch.sparkSession, self.out)
+        progress = batch.groupBy("topic", "partition").agg(F.max("ingest_ts").alias("newest"))
+        tables.write(progress, "progress", batch_id)
+        records = live.cart_records(ingest.parse_topic_messages(batch))
+        # After a fired timer, or any row that leaves no cart events, the cart is empty.
+        empty = (F.col("kind") == "T") | (F.col("cart_events") == 0)
+        window = F.make_dt_interval(secs=F.lit(float(self.window_seconds)))
+        armed = (F.col("kind") == "C") & (F.col("time") + window >= F.col("after.time"))
+        again, base = tables.add(records, batch_id, empty, armed)
+        # The start itself counts as a purchase: the cart is empty and no timer before it fires.
+        start = base.select(
+            "user_id", "time", "k", "topic", "partition", "offset", F.lit(9).alias("sub"), F.lit("P").alias("kind"),
+            F.lit(0).cast("long").alias("qty"), F.lit(0.0).alias("cart_value"), "event_name", "ts",
+        )
+        timeline = live.replay_carts(
+            again.where("__new").drop("__new").unionByName(start), self.window_seconds, self.mode,
+            again.where("not __new").drop("__new"),
+        ).where(F.col("sub") != 9)
+        tables.write(
+            timeline.withColumn("abandon_prob", self.model.probability(live.cart_features())), "rows", batch_id
+        )
+        self.publish(tables, batch_id, self.passed(tables, batch_id))
+
+    def passed(self, tables: ReplayTables, batch_id: int) -> Column:
+        """The arrival time up to which all topic partitions have been read after a micro-batch."""
+        progress = tables.read("progress", "topic string, partition int, newest timestamp")
+        parts = progress.where(F.col("batch") <= batch_id).groupBy("topic", "partition").agg(F.max("newest").alias("newest"))
+        # One row, whatever the number of records.
+        row = parts.agg(F.unix_micros(F.min("newest")), F.unix_micros(F.max("newest"))).first()
+        if row[0] is None:
+            return F.timestamp_micros(F.lit(0).cast("long"))
+        return F.timestamp_micros(F.lit(max(row[0], row[1] - int(self.patience_seconds * 1_000_000))).cast("long"))
+
+    def publish(self, tables: ReplayTables, batch_id: int, until: Column | None) -> None:
+        """Live state writes and alerts of the results before ``until`` (null: all) not yet published."""
+        rows = tables.results().where(
+            (F.col("batch") == batch_id) | (F.col("time") >= self.passed(tables, batch_id - (until is not None)))
+        )
+        if until is not None:
+            rows = rows.where(F.col("time") < until)
+        fires = F.col("kind") == "T"
+        if self.min_score is not None:
+            fires = fires & (F.col("abandon_prob") >= F.lit(self.min_score))
+        rows = rows.where(F.col("kind").isin("C", "T")).withColumn("__alert", fires)
+        timer = F.col("kind") == "T"
+        bucket = hour_bucket(F.col("time"))
+        ranked = ordered_scan(rows, ["user_id"], live.CART_ORDER, bucket, sums={"__position": F.lit(1).cast("long")})
+        state = ranked.select(
+            "__position", "user_id", F.when(timer, "cart_timer").otherwise("cart_stream").alias("writer"),
+            F.col("time").alias("written_at"), F.col("abandon_prob").alias("cart_abandon_score"),
+            F.when(timer, 0).otherwise(F.col("items")).cast("int").alias("cart_items"),
+            F.when(timer, 0.0).otherwise(F.col("cart_value")).alias("cart_value_sum"),
+            F.when(~timer, F.col("ts")).alias("cart_last_update"),
+            F.when(F.col("__alert"), F.col("time")).alias("cart_abandon_alerted_at"),
+        )
+        step = 2 * batch_id + (until is None)
+        tables.write(_state_writes(state, "__position", step), "live_state_writes", step)
+        fired = rows.where("__alert").withColumnRenamed("time", "fired_at")
+        alerts.append_to_outbox(alerts.cart_timer_outbox(fired), self.outbox)
+
+    def close(self, spark: SparkSession) -> None:
+        """Publish what still waits for slower partitions; the job can go on afterwards."""
+        tables = cart_tables(spark, self.out)
+        last = tables.read("progress", "topic string, partition int, newest timestamp").agg(F.max("batch")).first()[0]
+        if last is not None:
+            self.publish(tables, last, None)
+
+
+# ------------------------------------------------------------ running
 
 
-def start_cart_job(spark: SparkSession, source: str, out: str, outbox: str, model, window_seconds: float,
-                   mode: str = cart_machine.EVERY, min_score: float | None = None, close: bool = True,
-                   available_now: bool = True, delay: str = "1 hour", max_files_per_trigger: int | None = None):
-    """Start the live cart job over a topic source; writes below ``out``."""
-    use_state_store(spark)
-    records = topic_stream_with_close(spark, source, f"{out}/close" if close else None, max_files_per_trigger)
-    rows = stream_rows(ingest.parse_topic_messages(records.withWatermark("ingest_ts", delay)))
-    w = cart_stream(rows, window_seconds, mode, delay).writeStream.foreachBatch(
-        CartBatchWriter(out, outbox, model, min_score)
-    )
-    w = w.option("checkpointLocation", f"{out}/checkpoints/cart")
+def start_live_job(spark: SparkSession, source: str, out: str, writer: Callable[[DataFrame, int], None],
+                   available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Start a live job over a topic source; a run with the same ``out`` continues the one before."""
+    w = read_topic_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(writer)
+    w = w.option("checkpointLocation", f"{out}/checkpoints")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     with stream_partitions(spark):
         return w.start()

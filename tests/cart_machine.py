@@ -3,9 +3,8 @@
 This is the literal, sequential definition of the live cart job: cart events
 add to the cart and arm timers, purchases empty it, and a due timer alerts on
 a non-empty, unpurchased cart and clears it. The Spark jobs compute the same
-results with column expressions (:mod:`retentia.operators.live`); this module
-is their reference, the exact path for carts with negative quantities, and
-the per-key logic of the streaming processor.
+results with column expressions (:mod:`retentia.operators.live`), which the
+tests compare with this module.
 
 Times are integers (microseconds). Rows must come in processing order.
 """

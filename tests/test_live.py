@@ -9,8 +9,9 @@ from datetime import timedelta
 import pandas as pd
 from pyspark.sql import functions as F
 
+import cart_machine
 from helpers import ts
-from retentia.operators import cart_machine, ingest, live
+from retentia.operators import ingest, live
 from retentia.session import prepare
 
 PARSED = ("topic string, partition int, offset long, ingest_ts timestamp, user_id string, event_name string, "
@@ -121,7 +122,7 @@ def test_timeline_equals_machine_with_zero_and_negative_quantities(spark):
 def test_timeline_equals_machine_on_tables(spark, data_dir):
     prepare(spark)
     parsed = ingest.parse_topic_messages(spark.read.parquet(os.path.join(data_dir, "odd", "topic_messages.parquet")))
-    rec = live._cart_records(parsed).toPandas()
+    rec = live.cart_records(parsed).toPandas()
     epoch = pd.Timestamp(0, tz="UTC")
     rec["t"] = ((pd.to_datetime(rec["time"], utc=True) - epoch) // pd.Timedelta(microseconds=1)).astype("int64")
     window = 3600

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from retentia.operators import cart_machine, ingest, live, models
+from retentia.operators import ingest, live, live_state, models
 from retentia.session import prepare
 from retentia.streaming import live as stream_live
 from retentia.streaming import topics
@@ -41,39 +42,83 @@ def test_log_stream_equals_batch_and_restart_adds_nothing(spark, data_dir, scrat
     assert got.select("partition", "offset").subtract(batch.select("partition", "offset")).count() == 0
 
 
-def _run(spark, start, close):
-    stream_live.run_to_end(start, spark, close)
+def _by_partition(records, folder):
+    """Each topic partition's records in a file of their own, so that they are read one after another."""
+    for part in range(3):
+        records.where(f"partition = {part}").coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_live_streams_equal_batch_over_several_batches(spark, data_dir, scratch):
-    prepare(spark)
-    src, folder = _split_source(spark, data_dir, scratch)
-    outbox = os.path.join(scratch, "outbox")
-    churn_out = os.path.join(scratch, "churn")
-    _run(spark, lambda: stream_live.start_churn_job(
-        spark, folder, churn_out, outbox, models.LIVE_CHURN_MODEL, 0.08, max_files_per_trigger=1
-    ), f"{churn_out}/close")
-    got = spark.read.parquet(f"{churn_out}/scores").select("partition", "offset", "event_count", "gap_hours")
-    parsed = ingest.parse_topic_messages(spark.read.parquet(src))
-    exp = live.churn_scores(parsed).select("partition", "offset", "event_count", "gap_hours")
-    assert got.count() == exp.count()
-    assert got.subtract(exp).count() == 0
+def _in_two_runs(records, folder, run):
+    """Half of the records, then all of them, so that late and repeated ones follow a finished run."""
+    half = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(2))
+    for k in range(2):
+        records.where(half <= k).coalesce(1).write.mode("append").parquet(folder)
+        run()
+
 
-    cart_out = os.path.join(scratch, "cart")
-    _run(spark, lambda: stream_live.start_cart_job(
-        spark, folder, cart_out, outbox, models.DEFAULT_CART_MODEL, 3600, max_files_per_trigger=1
-    ), f"{cart_out}/close")
-    rows = spark.read.parquet(f"{cart_out}/cart_rows")
-    alerts = rows.filter("row_kind = 'alert'").select("user_id", F.col("time").alias("fired_at"), "items", "cart_value")
-    exp_alerts = live.cart_timer_alerts(live.cart_timeline(parsed, 3600, cart_machine.EVERY))
-    assert alerts.count() == exp_alerts.count() > 0
-    assert alerts.subtract(exp_alerts).count() == 0
-    n_outbox = spark.read.parquet(outbox).count()
-    # A rerun from the same checkpoint raises no alert twice.
-    _run(spark, lambda: stream_live.start_cart_job(
-        spark, folder, cart_out, outbox, models.DEFAULT_CART_MODEL, 3600, max_files_per_trigger=1
-    ), None)
-    assert spark.read.parquet(outbox).count() == n_outbox
+def _same(got, expected):
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).isEmpty()
+
+
+@pytest.mark.parametrize("reading", ["partitions in turn", "two runs"])
+def test_live_churn_equals_batch(spark, data_dir, scratch, reading):
+    """Late records, also those after a finished run, are counted where they belong."""
+    prepare(spark)
+    records = spark.read.parquet(f"{data_dir}/odd/topic_messages.parquet")
+    folder, out, outbox = (os.path.join(scratch, name) for name in ("topics", "churn", "outbox"))
+    writer = stream_live.ChurnBatchWriter(out, outbox, models.LIVE_CHURN_MODEL, 0.08)
+
+    def run():
+        stream_live.start_live_job(spark, folder, out, writer, max_files_per_trigger=1).awaitTermination()
+
+    if reading == "two runs":
+        _in_two_runs(records, folder, run)
+    else:
+        _by_partition(records, folder)
+        run()
+    exp = live.churn_scores(ingest.parse_topic_messages(records))
+    _same(stream_live.churn_tables(spark, out).results().select(exp.columns), exp)
+    state = live_state.live_state_upsert(spark.read.parquet(f"{out}/live_state_writes"))
+    latest = live.latest_user_state(exp)
+    _same(state.select(latest.columns), latest)
+    # An alert keeps the score it was raised with, so only its event is compared.
+    low = exp.where("churn_score < 0.08").select("user_id", "ingest_ts")
+    assert low.exceptAll(spark.read.parquet(outbox).select("user_id", "alert_at")).isEmpty()
+
+
+@pytest.mark.parametrize("reading", ["partitions in turn", "two runs"])
+def test_live_carts_equal_batch(spark, data_dir, scratch, reading):
+    """Carts, alerts and live state after late records and after a closed run."""
+    prepare(spark)
+    window = 3600
+    records = spark.read.parquet(f"{data_dir}/odd/topic_messages.parquet")
+    folder, out, outbox = (os.path.join(scratch, name) for name in ("topics", "carts", "outbox"))
+    writer = stream_live.CartBatchWriter(out, outbox, models.DEFAULT_CART_MODEL, window)
+
+    def run():
+        stream_live.start_live_job(spark, folder, out, writer, max_files_per_trigger=1).awaitTermination()
+        writer.close(spark)
+
+    if reading == "two runs":
+        _in_two_runs(records, folder, run)
+    else:
+        _by_partition(records, folder)
+        run()
+    exp = live.cart_timeline(ingest.parse_topic_messages(records), window).withColumn("cart_value", F.round("cart_value", 6))
+    got = stream_live.cart_tables(spark, out).results().withColumn("cart_value", F.round("cart_value", 6))
+    _same(got.select(exp.columns), exp)
+    state = live_state.live_state_upsert(spark.read.parquet(f"{out}/live_state_writes"))
+    last = exp.where("kind in ('C', 'T')").groupBy("user_id").agg(
+        F.max_by(F.when(F.col("kind") == "T", 0).otherwise(F.col("items")), F.struct(*live.CART_ORDER)).cast("int").alias("cart_items")
+    )
+    _same(state.select("user_id", "cart_items"), last)
+    stored = spark.read.parquet(outbox)
+    fired = exp.where("kind = 'T'").select("user_id", F.col("time").alias("alert_at"))
+    assert fired.exceptAll(stored.select("user_id", "alert_at")).isEmpty()
+    n = stored.count()
+    run()  # nothing new to read: no alert is raised twice
+    assert spark.read.parquet(outbox).count() == n
 
 
 def test_profile_stream_with_compaction_equals_batch(spark, data_dir, scratch):
