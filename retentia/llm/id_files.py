@@ -14,6 +14,7 @@ each part of the corpus). Documents stand in ascending order of their ids.
 from __future__ import annotations
 
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import islice
 
@@ -29,6 +30,8 @@ from retentia.llm.token_counts import Remembered, load_tokenizer
 MOST_BITS = 18
 STRETCH = 256
 BLOCK_TOKENS = 1 << 18
+WORDS_A_CALL = 100  # distinct words that the tokenizer gets as one text
+MARKS = ".,;:!?#$%&*()[]{}/|>=+-_\""
 
 
 def code_lengths(counts: np.ndarray, most: int = MOST_BITS) -> np.ndarray:
@@ -119,6 +122,37 @@ def unpack(bits: bytes, offsets: bytes, n: int, lengths: bytes) -> np.ndarray:
     return out.T.reshape(-1)[:n]
 
 
+def _encoder(tok) -> Callable[[list[str]], list[bytes]]:
+    """Encodes distinct words without added tokens. Words of letters alone share a call, which saves most of its cost.
+
+    A tokenizer that marks the last token of each piece with ``</w>`` shows where
+    such words end. If their number is not that of the words, some word has more
+    pieces than one, and the group is encoded word by word.
+    """
+    vocabulary = tok.get_vocab()
+    last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def single(words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in tok.encode_batch_fast(words, add_special_tokens=False)]
+
+    def encode(words: list[str]) -> list[bytes]:
+        plain = [w for w in words if w.isalpha()]
+        groups = [plain[k : k + WORDS_A_CALL] for k in range(0, len(plain), WORDS_A_CALL)]
+        found = {}
+        for group, e in zip(groups, tok.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(e.ids, "<u4")
+            ends = (4 * np.flatnonzero(last[ids]) + 4).tolist()
+            if len(ends) == len(group):
+                data = ids.tobytes()
+                found.update(zip(group, [data[a:b] for a, b in zip([0, *ends], ends)]))
+        rest = [w for w in words if w not in found]
+        found.update(zip(rest, single(rest)))
+        return [found[w] for w in words]
+
+    return encode
+
+
 def _joined_parts(words: list[str], parts: Remembered) -> list[bytes]:
     """Encodes words by way of their parts, of which far fewer are distinct.
 
@@ -128,7 +162,7 @@ def _joined_parts(words: list[str], parts: Remembered) -> list[bytes]:
     """
     heads, tails = [], []
     for w in words:
-        head = w.rstrip(".,;:!?")
+        head = w.rstrip(MARKS)
         if "<" in w or not head[-1:].isalpha():
             head = w
         tails.append(w[len(head) :])
@@ -148,7 +182,7 @@ def encode_ids(docs: DataFrame, tokenizer: bytes, end_id: int, doc_id: str = "do
 
     def run(batches):
         tok = load_tokenizer(sent.value)
-        parts = Remembered(lambda w: [array("I", e.ids).tobytes() for e in tok.encode_batch_fast(w, add_special_tokens=False)], 400_000)
+        parts = Remembered(_encoder(tok), 400_000)
         known = Remembered(lambda words: _joined_parts(words, parts), 500_000)
         for batch in T.parts(batches):
             # Only plain spaces and line ends are cut at: all of them are white space to any tokenizer.

@@ -56,6 +56,7 @@ def test_id_files_round_trip(spark, scratch):
     model = token_counts.tokenizer_bytes("word_bpe_49k.json")
     tok = token_counts.load_tokenizer(model)
     texts = ODD + [_words(k, 300).title() + ", end." for k in range(30)]
+    texts += ["\u0958 İx ﬁn ΟΔΟΣ ab's it's, x'll' &&& a&&& <a>&& b'$$ 12$ é\u0301. e\u0301!) 한국 \u1112\u1161\u11ab ⅷ ªb"]  # odd letters and marks
     id_files.write_id_files(id_files.encode_ids(_table(spark, texts), model, 2), f"{scratch}/ids")
     start = 0
     for row, t in zip(id_files.read_id_files(spark, f"{scratch}/ids").orderBy("doc_id").collect(), texts):
