@@ -170,6 +170,13 @@ def _joined_parts(words: list[str], parts: Remembered) -> list[bytes]:
     return [a + b for a, b in zip(parts.of(heads), parts.of(tails))]
 
 
+@lru_cache(maxsize=1)
+def _word_codes(tokenizer: bytes) -> Remembered:
+    """Ids of words between spaces, remembered from task to task of one Python worker."""
+    parts = Remembered(_encoder(load_tokenizer(tokenizer)), 400_000)
+    return Remembered(lambda words: _joined_parts(words, parts), 500_000)
+
+
 def encode_ids(docs: DataFrame, tokenizer: bytes, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: doc_id and its ids with the end id, as little-endian 32-bit integers.
 
@@ -181,9 +188,7 @@ def encode_ids(docs: DataFrame, tokenizer: bytes, end_id: int, doc_id: str = "do
     last = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        tok = load_tokenizer(sent.value)
-        parts = Remembered(_encoder(tok), 400_000)
-        known = Remembered(lambda words: _joined_parts(words, parts), 500_000)
+        known = _word_codes(sent.value)
         for batch in T.parts(batches):
             # Only plain spaces and line ends are cut at: all of them are white space to any tokenizer.
             texts = [t.replace("\n", " ").split(" ") for t in T.texts(batch.column("text"))]
