@@ -15,7 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from retentia.functions.timecols import fractional_hours, hour_bucket
 from retentia.operators.ingest import USER_TOPIC
@@ -123,20 +122,8 @@ def replay_carts(records: DataFrame, window_seconds: float, mode: str, earlier:
     rec = records.checkpoint(eager=True)
     timers = rec if earlier is None else rec.unionByName(earlier)
     timers = _timer_rows(timers.filter(F.col("kind") == "C"), window)
-    # Carts with a negative quantity take the exact sequential path. The
-    # records are materialised, so checking for any is a short scan.
-    negative = rec.filter((F.col("kind") == "C") & (F.col("qty") < 0))
-    if negative.isEmpty():
-        return _columnar_timeline(rec, timers, window, mode)
-    # The set of such users is sized at run time: adaptive execution
-    # broadcasts it when small and splits skewed users otherwise.
-    neg_users = negative.select("user_id").distinct()
-    plain = rec.join(neg_users, "user_id", "left_anti")
-    fast = _columnar_timeline(plain, timers.join(neg_users, "user_id", "left_anti"), window, mode)
-    exact = _sequential_timeline(
-        rec.join(neg_users, "user_id", "left_semi"), timers.join(neg_users, "user_id", "left_semi"), window_seconds, mode
-    )
-    return fast.unionByName(exact)
+    fired = _fired_latest(rec, window) if mode == LATEST else _fired_every(rec, timers, window)
+    return _timeline(rec, fired.checkpoint(eager=True), mode)
 
 
 def _timer_rows(cart: DataFrame, window) -> DataFrame:
@@ -152,26 +139,75 @@ def _bucket():
     return hour_bucket(F.col("time"))
 
 
-def _columnar_timeline(rec: DataFrame, timers: DataFrame, window, mode: str) -> DataFrame:
-    if mode == EVERY:
-        # A timer fires when the latest earlier row among positive-quantity
-        # cart events, purchases and timers is a cart event.
-        marks = rec.filter(((F.col("kind") == "C") & (F.col("qty") > 0)) | (F.col("kind") == "P")).unionByName(
-            timers
-        )
-        s1 = ordered_scan(marks, ["user_id"], CART_ORDER, _bucket(), lags={"prev_kind": F.col("kind")})
-        fired = s1.filter((F.col("kind") == "T") & (F.col("prev_kind") == "C")).drop("prev_kind")
-    else:
-        # A cart event's timer fires when the next cart event or purchase
-        # arrives after it is due, or never: a lag in reverse order.
-        cp = rec.filter(F.col("kind").isin("C", "P"))
-        s1 = ordered_scan(
-            cp, ["user_id"], CART_ORDER, -_bucket(), lags={"next_time": F.col("time")}, descending=True
-        )
-        due = F.col("time") + window
-        fired_src = s1.filter((F.col("kind") == "C") & (F.col("next_time").isNull() | (F.col("next_time") > due)))
-        fired = _timer_rows(fired_src.drop("next_time"), window)
-    fired = fired.checkpoint(eager=True)
+def _fired_latest(rec: DataFrame, window: Column) -> DataFrame:
+    """A cart event's timer fires when the next cart event or purchase arrives after it is due, or never."""
+    cp = rec.filter(F.col("kind").isin("C", "P"))
+    following = ordered_scan(
+        cp, ["user_id"], CART_ORDER, -_bucket(), lags={"next_time": F.col("time")}, descending=True
+    )
+    due = F.col("time") + window
+    last = following.filter((F.col("kind") == "C") & (F.col("next_time").isNull() | (F.col("next_time") > due)))
+    return _timer_rows(last.drop("next_time"), window)
+
+
+def _fired_every(rec: DataFrame, timers: DataFrame, window: Column) -> DataFrame:
+    """Timers that find items in the cart, when each cart event has one.
+
+    Without negative quantities these are the timers whose latest earlier row
+    among cart events that add items, purchases and timers is a cart event.
+    Users with a negative quantity have their carts counted burst by burst.
+    """
+    adds = rec.filter(((F.col("kind") == "C") & (F.col("qty") > 0)) | (F.col("kind") == "P"))
+    marks = adds.unionByName(timers)
+    # The records are materialised, so looking for such users is a short scan that mostly saves the second way.
+    negative = rec.filter((F.col("kind") == "C") & (F.col("qty") < 0)).select("user_id")
+    some = not negative.isEmpty()
+    if some:
+        # Adaptive execution broadcasts these users when they are few and splits skewed ones otherwise.
+        negative = negative.distinct()
+        marks = marks.join(negative, "user_id", "left_anti")
+    before = ordered_scan(marks, ["user_id"], CART_ORDER, _bucket(), lags={"prev_kind": F.col("kind")})
+    fired = before.filter((F.col("kind") == "T") & (F.col("prev_kind") == "C")).drop("prev_kind")
+    if some:
+        fired = fired.unionByName(_fired_in_bursts(
+            rec.join(negative, "user_id", "left_semi"), timers.join(negative, "user_id", "left_semi"), window
+        ))
+    return fired
+
+
+def _fired_in_bursts(rec: DataFrame, timers: DataFrame, window: Column) -> DataFrame:
+    """Fired timers of carts with negative quantities, by counting the items of each burst in order.
+
+    A cart holds no items after a purchase, nor once more than the window has
+    passed without a cart event: the last timer has emptied it or found none.
+    So a burst of cart events between such places is counted on its own, and
+    no group holds more than one burst of one user.
+    """
+    carts = ordered_scan(
+        rec.filter(F.col("kind") == "C"), ["user_id"], CART_ORDER, _bucket(), lags={"earlier": F.col("time")}
+    )
+    pause = F.col("earlier").isNull() | (F.col("earlier") + window < F.col("time"))
+    rows = (
+        carts.withColumn("starts", pause.cast("long")).drop("earlier")
+        .unionByName(rec.filter(F.col("kind") == "P").withColumn("starts", F.lit(1).cast("long")))
+        .unionByName(timers.withColumn("starts", F.lit(0).cast("long")))
+    )
+    numbered = ordered_scan(rows, ["user_id"], CART_ORDER, _bucket(), sums={"burst": F.col("starts")})
+    columns = timers.columns
+
+    def count(pdf):
+        pdf = pdf.sort_values(CART_ORDER, kind="stable")
+        items, fired = 0, []
+        for kind, qty in zip(pdf["kind"], pdf["qty"]):
+            fired.append(kind == "T" and items != 0)
+            items = items + qty if kind == "C" else 0 if fired[-1] else items
+        return pdf.loc[fired, columns]
+
+    return numbered.filter(F.col("kind") != "P").groupBy("user_id", "burst").applyInPandas(count, timers.schema)
+
+
+def _timeline(rec: DataFrame, fired: DataFrame, mode: str) -> DataFrame:
+    """The cart after each record and before each fired timer clears it."""
     resets = fired.withColumn("sub", F.lit(1)).withColumn("kind", F.lit("R"))
     rows = rec.unionByName(fired).unionByName(resets)
     is_c = F.col("kind") == "C"
@@ -196,71 +232,6 @@ _TIMELINE_COLUMNS = [
     "items", "cart_value", "cart_events",
 ]
 
-TIMELINE_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("time", T.TimestampType()),
-    T.StructField("k", T.IntegerType()),
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("sub", T.IntegerType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("event_name", T.StringType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("items", T.LongType()),
-    T.StructField("cart_value", T.DoubleType()),
-    T.StructField("cart_events", T.LongType()),
-])
-
-
-def _sequential_timeline(rec: DataFrame, timers: DataFrame, window_seconds: float, mode: str) -> DataFrame:
-    """Exact replay for the rare carts the column form cannot state.
-
-    A purchase resets every cart field whatever came before, so each stretch
-    between purchases replays on its own once timers are rows at their due
-    times. Stretches are numbered by a bucketed running count of purchases, and
-    one grouped pandas call replays each (user, stretch): no group holds more
-    than one stretch of one user.
-    """
-    rows = rec.unionByName(timers)
-    numbered = ordered_scan(
-        rows, ["user_id"], CART_ORDER, _bucket(), sums={"__stretch": (F.col("kind") == "P").cast("long")}
-    )
-    window_us = int(round(window_seconds * 1_000_000))
-    every = mode == EVERY
-
-    def replay(pdf):
-        import pandas as pd
-
-        pdf = pdf.sort_values(["time", "k", "topic", "partition", "offset", "sub"], kind="mergesort")
-        epoch = pd.Timestamp(0, tz="UTC")
-        t_us = ((pd.to_datetime(pdf["time"], utc=True) - epoch) // pd.Timedelta(microseconds=1)).astype("int64")
-        items, value, events, armed, purchased, last_due = 0, 0.0, 0, False, False, None
-        out = []
-        for t, r in zip(t_us, pdf.to_dict("records")):
-            kind = r["kind"]
-            if kind == "T":
-                fires = (armed and not purchased and items != 0) if every else (t == last_due and items != 0)
-                if fires:
-                    out.append(dict(r, items=items, cart_value=value, cart_events=events))
-                if fires or (not every and t == last_due):
-                    items, value, events, armed, purchased = 0, 0.0, 0, False, False
-                continue
-            if kind == "C":
-                items += int(r["qty"])
-                value += float(r["cart_value"])
-                events += 1
-                armed, purchased, last_due = True, False, int(t) + window_us
-            elif kind == "P":
-                items, value, events, armed, purchased, last_due = 0, 0.0, 0, False, True, None
-            out.append(dict(r, items=items, cart_value=value, cart_events=events))
-        cols = [f.name for f in TIMELINE_SCHEMA.fields]
-        return pd.DataFrame(out, columns=cols) if out else pd.DataFrame(columns=cols)
-
-    return numbered.groupBy("user_id", "__stretch").applyInPandas(
-        lambda pdf: replay(pdf.drop(columns=["__stretch"])), TIMELINE_SCHEMA
-    )
-
 
 def cart_state(timeline: DataFrame) -> DataFrame:
     """The cart after each record (stream_cart_state)."""

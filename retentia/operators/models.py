@@ -164,15 +164,6 @@ def train_test_split(df: DataFrame, key: str, seed: int = 42, test_share: float
     )
 
 
-def feature_stats(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """Mean and population standard deviation per feature, in one aggregation."""
-    aggs = []
-    for f in features:
-        aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}")]
-    r = df.agg(*aggs).first()
-    return {f: (float(r[f"m_{f}"] or 0.0), float(r[f"s_{f}"] or 0.0)) for f in features}
-
-
 def fit_logistic(
     df: DataFrame, features: Sequence[str], label: str, l2: float = 1.0, tol: float = 1e-12, max_iter: int = 500
 ) -> LinearModel:

@@ -144,15 +144,16 @@ def ordered_scan(
     return out.select(*[F.col(c) for c in cols if c not in sums and c not in lags], *extra)
 
 
-def global_rank(df: DataFrame, order: Sequence[str], bucket: Column, name: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[str], name: str = "rank") -> DataFrame:
     """1-based position of each row in a total order (ascending columns), without one task.
 
-    ``bucket`` must not decrease along ``order``. Positions inside a bucket
-    come from a window over that bucket; earlier buckets contribute their row
-    counts through the small per-bucket table.
+    Rows are dealt into ranges of equal size along the whole order and stored,
+    so it does not matter how many share a day or a count. Positions inside a
+    range are shifted by the number of rows in the ranges before it.
     """
-    ranked = ordered_scan(df, [], order, bucket, sums={name: F.lit(1)})
-    return ranked.withColumn(name, F.col(name).cast("int"))
+    ranges = df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()).checkpoint(eager=True)
+    ranked = ordered_scan(ranges, [], order, F.col("__range"), sums={name: F.lit(1)})
+    return ranked.withColumn(name, F.col(name).cast("int")).drop("__range")
 
 
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int, name: str = "rank") -> DataFrame:

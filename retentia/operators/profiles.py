@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentia.functions.ids import as_profile_id, strip
-from retentia.functions.timecols import hour_bucket, instant, whole_days
+from retentia.functions.timecols import instant, whole_days
 from retentia.operators.ordered import global_rank, top_k
 from retentia.sources.tables import PROFILE_COLUMNS
 
@@ -73,8 +73,8 @@ def login_order() -> list[Column]:
 def rank_by_login(rows: DataFrame, k: int | None = None) -> DataFrame:
     """Rank rows never-logged-in first, then latest login first, then id.
 
-    The full ranking is computed in buckets (never-logged-in rows by id
-    block, the rest by login day), so no single task sorts every profile.
+    The full ranking is computed in ranges of equal size, so no single task
+    sorts every profile or all those of one day.
     """
     if k is not None:
         return top_k(rows, login_order(), k)
@@ -82,13 +82,7 @@ def rank_by_login(rows: DataFrame, k: int | None = None) -> DataFrame:
         "__n": F.col("last_login").isNotNull().cast("int"),
         "__t": F.coalesce(-F.unix_micros(F.col("last_login")), F.lit(0)),
     })
-    bucket = F.struct(
-        F.col("__n").alias("n"),
-        F.when(F.col("__n") == 0, F.floor(F.col("id") / F.lit(1 << 20)).cast("long"))
-        .otherwise(-hour_bucket(F.col("last_login"), 24))
-        .alias("b"),
-    )
-    return global_rank(keyed, ["__n", "__t", "id"], bucket).drop("__n", "__t")
+    return global_rank(keyed, ["__n", "__t", "id"]).drop("__n", "__t")
 
 
 def users_by_last_login(profiles: DataFrame, k: int | None = None) -> DataFrame:

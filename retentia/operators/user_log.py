@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from retentia.functions import jsonvals as J
 from retentia.functions.ids import strip
-from retentia.functions.timecols import MICROS_PER_DAY, instant, whole_days
+from retentia.functions.timecols import instant, whole_days
 from retentia.operators.ordered import global_rank, top_k
 
 LOG_COLUMNS = ["id", "user_id", "event_name", "properties", "timestamp"]
@@ -219,12 +219,5 @@ def most_viewed_products(log: DataFrame, k: int | None = None) -> DataFrame:
     if k is not None:
         ranked = top_k(counted, order, k)
     else:
-        # Many products share small view counts; split those by id blocks.
-        keyed = counted.withColumn("__nv", -F.col("views"))
-        bucket = F.struct(F.col("__nv").alias("v"), F.floor(F.col("first_view_id") / F.lit(1 << 20)).alias("b"))
-        ranked = global_rank(keyed, ["__nv", "first_view_id"], bucket)
+        ranked = global_rank(counted.withColumn("__nv", -F.col("views")), ["__nv", "first_view_id"])
     return ranked.select("rank", "product_id", "views", "first_view_id")
-
-
-def days_between_sql(a: str, b: str) -> str:
-    return f"CAST(floor((epoch_us({b}) - epoch_us({a})) / {float(MICROS_PER_DAY)}) AS BIGINT)"

@@ -106,7 +106,7 @@ def test_global_rank_matches_row_number(spark):
     rng = random.Random(5)
     rows = [(i, rng.randrange(50)) for i in range(2000)]
     df = spark.createDataFrame(rows, "id long, v long")
-    ranked = global_rank(df.withColumn("nv", -F.col("v")), ["nv", "id"], F.col("nv"))
+    ranked = global_rank(df.withColumn("nv", -F.col("v")), ["nv", "id"])
     exp = df.withColumn("r", F.row_number().over(Window.orderBy(F.desc("v"), "id")))
     assert ranked.join(exp, "id").filter(F.col("rank") != F.col("r")).count() == 0
 
