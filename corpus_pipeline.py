@@ -23,13 +23,17 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; of rows that repeat it, one."""
+    """One document of each group of near-duplicates; of rows that repeat it, one.
+
+    Texts without words are like nothing else, so of them only whole rows that repeat are dropped.
+    """
     kept = near_duplicates.near_duplicates(docs).where("kept").select(
-        F.struct("doc_id", "text_key", "component_id").alias("kept")
+        F.struct("doc_id", "text_key", "group_key").alias("kept")
     ).distinct()
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
     same = rows.doc_id.eqNullSafe(F.col("kept.doc_id")) & (rows.text_key == F.col("kept.text_key"))
-    copy = F.row_number().over(Window.partitionBy("doc_id", "kept.component_id").orderBy("text_key"))
+    alone = F.when(F.col("kept.group_key").isNull(), F.xxhash64("row"))
+    copy = F.row_number().over(Window.partitionBy("kept.group_key", alone).orderBy("text_key"))
     return rows.join(kept, same).withColumn("copy", copy).where("copy = 1").select("row.*")
 
 

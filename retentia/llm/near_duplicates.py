@@ -156,14 +156,16 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: doc_id, text_key, n_shingles, component_id and kept.
+    """Per document: doc_id, text_key, n_shingles, group_key, component_id and kept.
 
     ``component_id`` is the smallest doc_id reachable over links of similar
     documents, ``kept`` marks the document with that id. Equal sets are one node
     of the graph, so exact copies need no comparison. A null, empty or blank
     text has no shingles and is linked with nothing. Among rows without an id,
     each is kept if nothing with an id is like it. ``text_key`` tells rows of
-    one id apart that have different texts.
+    one id apart that have different texts. ``group_key`` is the same for all
+    rows of a group and for no others, even where ids repeat or are missing; it
+    is null for a text without shingles.
     """
     T.prepare(docs.sparkSession)
     docs = docs.select(
@@ -207,6 +209,6 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     least = T.stored(named.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("least")))
     component_id = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("least"))
     return named.join(least, "component", "left").select(
-        "doc_id", "text_key", "n_shingles", component_id.alias("component_id"),
+        "doc_id", "text_key", "n_shingles", F.col("component").alias("group_key"), component_id.alias("component_id"),
         F.coalesce(F.col("doc_id") == component_id, component_id.isNull()).alias("kept"),
     )

@@ -52,7 +52,7 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document, named by its smallest document, which is kept."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return near_duplicates.near_duplicates(docs).drop("text_key")
+    return near_duplicates.near_duplicates(docs).drop("text_key", "group_key")
 
 
 def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:

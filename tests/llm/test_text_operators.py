@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from retentia.llm import (
     components, contamination, id_files, language_id, near_duplicates, pieces, private_data, quality, repeats, text,
     token_counts, url_filter,
@@ -92,6 +93,15 @@ def test_near_duplicates_equal_brute_force(spark):
     ]
 
 
+def test_one_of_each_group_where_ids_are_missing_or_repeat(spark):
+    a, b, c, d = (_words(k, 60) for k in range(40, 44))
+    rows = [(None, a), (None, a), (None, b), (7, c), (7, d), (8, d), (7, c), (None, " "), (None, ""), (9, ""), (9, "")]
+    docs = spark.createDataFrame([(k, t, "en", "x", None) for k, t in rows], DOCS)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    want = [(None, a), (None, b), (7, c), (7, d), (None, " "), (None, ""), (9, "")]
+    assert sorted(kept, key=str) == sorted(want, key=str)
+
+
 def test_components_of_a_path_and_loops(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(20)] + [(50, 50), (60, 61), (61, 60)], "a long, b long")
     got = {r.node: r.component for r in components.components(edges).collect()}
