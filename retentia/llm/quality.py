@@ -21,7 +21,6 @@ from retentia.llm import text as T
 LEAST_WORDS = 50
 REPEAT_PERCENT = 50
 COMMON_WORDS = 100
-LANGUAGES = 100  # references are kept for the languages with most words
 CHAR_LIMIT, WORD_LIMIT = 0.27, 0.32  # largest distances of a good text that is very long
 WORD_NOISE = 2.0  # over the root of the number of words: what chance adds to a shorter text's distance
 JUDGED_WORDS = 80  # texts of fewer words are not held against the references
@@ -42,12 +41,29 @@ class Reference(NamedTuple):
     shares: np.ndarray  # of the common words, and last that of all others
 
 
-def distance(p: np.ndarray, q: np.ndarray) -> float:
-    """Jensen-Shannon distance (base 2) of two histograms that sum to 1."""
+class SideBySide(NamedTuple):
+    """The references of all languages, a row each, so that a text is held against all at once."""
+
+    chars: np.ndarray
+    shares: np.ndarray  # of the common words, and in the last column that of all others
+    places: dict[bytes, np.ndarray]  # where a word stands in the flat ``shares``
+
+
+def side_by_side(refs: list[Reference]) -> SideBySide:
+    shares, places = np.zeros((len(refs), max(len(r.shares) for r in refs))), defaultdict(list)
+    for row, r in enumerate(refs):
+        shares[row, : len(r.words)], shares[row, -1] = r.shares[:-1], r.shares[-1]
+        for w, k in r.words.items():
+            places[w].append(row * shares.shape[1] + k)
+    return SideBySide(np.stack([r.chars for r in refs]), shares, {w: np.array(p) for w, p in places.items()})
+
+
+def distances(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distances (base 2) of histograms that sum to 1, row by row."""
     m = (p + q) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
         terms = np.where(p > 0, p * np.log2(p / m), 0) + np.where(q > 0, q * np.log2(q / m), 0)
-    return float(np.sqrt(max(0.0, terms.sum() / 2)))
+    return np.sqrt(np.maximum(0.0, terms.sum(axis=-1) / 2))
 
 
 def _counted(batches):
@@ -83,25 +99,25 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[
     counted = rows.mapInArrow(_counted, "lang string, word binary, byte int, n bigint")
     counted = T.stored(counted.groupBy("lang", "word", "byte").agg(F.sum("n").alias("n")))
     words = counted.where("word is not null")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()
-    names = [r.lang for r in totals]
+    totals = words.groupBy("lang").agg(F.sum("n").alias("n")).collect()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     top: dict = defaultdict(dict)
-    for r in words.where(F.col("lang").isin(names)).withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS).collect():
+    for r in words.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS).collect():
         top[r.lang][bytes(r.word)] = r.n
-    values: dict = defaultdict(lambda: np.zeros(256))
-    for r in counted.where(F.col("word").isNull() & F.col("lang").isin(names)).collect():
-        values[r.lang][r.byte] = r.n
+    chars: dict = defaultdict(lambda: np.zeros(8))
+    kind = F.lit(_CLASS.tolist())[F.col("byte")].alias("kind")
+    for r in counted.where("word is null").groupBy("lang", kind).agg(F.sum("n").alias("n")).collect():
+        chars[r.lang][r.kind] = r.n
     out = {}
     for lang, total in totals:
-        chars = values[lang] @ _CLASSES
+        own = chars[lang][:7]
         common = sorted(top[lang], key=lambda w: (-top[lang][w], w))
         shares = np.array([*(top[lang][w] for w in common), total - sum(top[lang].values())], float)
-        out[lang] = Reference(chars / chars.sum(), {w: k for k, w in enumerate(common)}, shares / total)
+        out[lang] = Reference(own / own.sum(), {w: k for k, w in enumerate(common)}, shares / total)
     return out
 
 
-def _judge(text: str, refs: list[Reference]) -> tuple:
+def _judge(text: str, refs: SideBySide | None) -> tuple:
     data = text.encode()
     words = data.split()
     n = len(words)
@@ -121,15 +137,14 @@ def _judge(text: str, refs: list[Reference]) -> tuple:
     chars = common = None
     if refs and n >= JUDGED_WORDS:
         classes = values @ _CLASSES
-        chars = min(distance(classes / classes.sum(), r.chars) for r in refs)
+        chars = float(distances(classes / classes.sum(), refs.chars).min())
         counts = Counter(data.lower().split())
-        common = 1.0
-        for r in refs:
-            own = np.zeros(len(r.shares))
-            for w, k in r.words.items():
-                own[k] = counts.get(w, 0)
-            own[-1] = n - own.sum()
-            common = min(common, distance(own / n, r.shares))
+        own = np.zeros(refs.shares.size)
+        for w in counts.keys() & refs.places.keys():
+            own[refs.places[w]] = counts[w]
+        own = own.reshape(refs.shares.shape)
+        own[:, -1] = n - own.sum(axis=1)
+        common = float(distances(own / n, refs.shares).min())
     return (
         n, starts - int(values[list(SPACES)].sum()), int(values[list(SYMBOLS)].sum()), len(lines) - len(set(lines)),
         repeated, chars, common,
@@ -153,10 +168,10 @@ def judge_quality(docs: DataFrame, refs: dict[str, Reference], text: str = "text
     """
     spark = T.prepare(docs.sparkSession)
     docs = docs.drop(*_KINDS, "base_failed", "kept")
-    sent = spark.sparkContext.broadcast([tuple(r) for r in refs.values()])
+    sent = spark.sparkContext.broadcast(tuple(side_by_side(list(refs.values()))) if refs else None)
 
     def run(batches):
-        own = [Reference(*r) for r in sent.value]
+        own = sent.value and SideBySide(*sent.value)
         for batch in T.parts(batches):
             rows = list(zip(*(_judge(t, own) for t in T.texts(batch.column(text)))))
             types = [pa.float64() if k == "double" else pa.int64() for k in _KINDS.values()]

@@ -143,6 +143,12 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert quality.references(docs.limit(0)) == {}
 
 
+def test_quality_has_a_reference_for_every_language(spark):
+    docs = spark.createDataFrame([(k, _words(k, 150), f"l{k}", "x", None) for k in range(130)], DOCS)
+    refs = quality.references(docs)
+    assert len(refs) == 130 and quality.judge_quality(docs, refs).where("not kept").count() == 0
+
+
 def test_personal_data_spans_and_mask(spark):
     texts = [
         None, "", "write to ann.b@mail.example.com.", "host 10.0.0.255 or 10.0.0.256", "card 4111 1111 1111 1111 now",
