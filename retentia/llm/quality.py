@@ -2,8 +2,8 @@
 
 A language's references are the shares of character classes and of its most
 common words in all documents of that language. A document is held against the
-nearest reference by the Jensen-Shannon distance (from 0, alike, to 1). Short
-texts are left to the counting rules, as their histograms say little.
+nearest reference by the Jensen-Shannon distance (from 0, alike, to 1). Texts
+too short for the counting rules are not, as their histograms say little.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ REPEAT_PERCENT = 50
 COMMON_WORDS = 100
 CHAR_LIMIT, WORD_LIMIT = 0.27, 0.32  # largest distances of a good text that is very long
 WORD_NOISE = 2.0  # over the root of the number of words: what chance adds to a shorter text's distance
-JUDGED_WORDS = 80  # texts of fewer words are not held against the references
 
 SPACES = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -135,7 +134,7 @@ def _judge(text: str, refs: SideBySide | None) -> tuple:
             hit[again + k] = True
         repeated = int(hit.sum())
     chars = common = None
-    if refs and n >= JUDGED_WORDS:
+    if refs and n >= LEAST_WORDS:
         classes = values @ _CLASSES
         chars = float(distances(classes / classes.sum(), refs.chars).min())
         counts = Counter(data.lower().split())
@@ -163,7 +162,7 @@ def judge_quality(docs: DataFrame, refs: dict[str, Reference], text: str = "text
     ``base_failed``: fewer than 50 words, or more than half of them in repeated
     windows of three. ``kept`` is false for these, and for texts too far from
     every reference. A null or empty text has no words and fails. The distances
-    are null for texts of few words and without references. Existing columns of
+    are null for texts of fewer than 50 words and without references. Existing columns of
     these names are replaced.
     """
     spark = T.prepare(docs.sparkSession)

@@ -143,6 +143,15 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert quality.references(docs.limit(0)) == {}
 
 
+def test_quality_judges_the_shortest_texts_that_may_pass(spark):
+    common = ["the", "of", "and", "to"]
+    r = random.Random(12)
+    prose = [" ".join(r.choice(common) if r.random() < 0.4 else w for w in _words(k, 50).split()) for k in range(40)]
+    docs = _table(spark, prose + [" ".join(f"{w}###" for w in _words(50, 50).split())])  # the last one is made-up junk
+    judged = quality.judge_quality(docs, quality.references(docs)).orderBy("doc_id").collect()
+    assert [r.kept for r in judged] == [True] * 40 + [False]
+
+
 def test_quality_has_a_reference_for_every_language(spark):
     docs = spark.createDataFrame([(k, _words(k, 150), f"l{k}", "x", None) for k in range(130)], DOCS)
     refs = quality.references(docs)
