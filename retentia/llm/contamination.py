@@ -58,20 +58,20 @@ class WuManber:
             step = shift(suffix, skip)
             if not step:
                 items = self.buckets[suffix].get(tuple(words[end - length : end]))
-                if items:
+                if items is not None:
                     yield end - length, items
                 step = 1
             end += step
 
 
-def searches(items: list[tuple[str, str]], window: int) -> list[WuManber]:
+def searches(items: list[tuple[str | None, str]], window: int) -> list[WuManber]:
     """One search for each length of the benchmark's strings."""
     by_length: dict[int, dict] = defaultdict(lambda: defaultdict(set))
     for item_id, text in items:
         words = tuple(plain_words(text))
         length = min(window, len(words))
         for start in range(len(words) - length + 1 if length else 0):
-            by_length[length][words[start : start + length]].add(item_id)
+            by_length[length][words[start : start + length]].update([] if item_id is None else [item_id])
     return [WuManber(strings, length) for length, strings in by_length.items()]
 
 
@@ -109,18 +109,17 @@ def find_passages(
     each broadcast for one pass over the documents; passes after the first read
     what the last one stored. Null and empty texts have no words, hence no hit;
     items without words match nothing; repeated rows are judged each by itself.
+    Words of items without an id are hit like others, only the list of ids lacks them.
     An existing column named ``out`` is replaced.
     """
     spark = T.prepare(docs.sparkSession)
     docs = docs.drop(out)
-    wanted = benchmark.select(F.col(item).cast("string").alias("id"), F.col(item_text).alias("text")).where(
-        "id is not null and text is not null"
-    )
+    wanted = benchmark.select(F.col(item).cast("string").alias("id"), F.col(item_text).alias("text")).where("text is not null")
     chars = wanted.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + chars // block_chars
     schema = T.with_column(docs, out, FOUND_DDL)
     for k in range(blocks):
-        part = wanted if blocks == 1 else wanted.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == k)
+        part = wanted if blocks == 1 else wanted.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k)
         sent = spark.sparkContext.broadcast([(r.id, r.text) for r in part.toLocalIterator()])
         docs = docs.mapInArrow(_pass(sent, f"{spark.sparkContext.applicationId}-{sent._jbroadcast.id()}", text, out, window), schema)
         if k < blocks - 1:

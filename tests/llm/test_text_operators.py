@@ -118,6 +118,15 @@ def test_passages_of_benchmark_items(spark):
         assert rows == [(0, [], False), (0, [], False), (20, ["1"], True), (0, [], False), (2, ["2"], True), (20, ["1"], False)]
 
 
+def test_passages_of_items_without_an_id(spark):
+    item, other = _words(5, 20), _words(8, 20)
+    bench = spark.createDataFrame([(None, item), (None, other), (1, other)], "item_id long, text string")
+    for block in (10**6, 60):
+        found = contamination.judged(contamination.find_passages(_table(spark, [item, other]), bench, block_chars=block))
+        rows = [(r.n_hit, r.found["items"], r.contaminated) for r in found.orderBy("doc_id").collect()]
+        assert rows == [(20, [], True), (20, ["1"], True)]
+
+
 def test_repeats_stay_in_the_smallest_document(spark):
     shared = _words(8, 15)
     texts = [None, "few words", f"{_words(9, 5)} {shared} end", f"{shared} own words", shared, _words(9, 4)]
