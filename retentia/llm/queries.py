@@ -6,12 +6,14 @@ page, with digests in place of long results.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia import session
 from retentia.llm import (
-    contamination, id_files, language_id, near_duplicates, pieces, private_data, quality, repeats, token_counts, url_filter,
+    contamination, filter_audit, id_files, language_id, manifest, mixing, near_duplicates, pieces, private_data, quality, repeats, token_counts, url_filter,
 )
 from retentia.llm.text import prepare
 from retentia.sources.tables import read_table
@@ -116,3 +118,32 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     model = language_id.train_language_model(docs.where(~held_out))
     return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes that has half as many again as the corpus, none more than twice."""
+    docs = read_table(spark, folder, "documents")
+    return mixing.mix_sources(docs, weights=(3, 1, 2), share=1.5, most_epochs=2).drop("source")
+
+
+def audit_document_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from every language's documents, in every order of the filters."""
+    docs = read_table(spark, folder, "documents")
+    counts = filter_audit.failure_counts(docs, read_table(spark, folder, "labels"))
+    return filter_audit.audit(filter_audit.coalition_removals(counts))
+
+
+def verify_document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds a manifest of the documents, lower-cases a fifth of them, and checks each against it."""
+    docs = read_table(spark, folder, "documents")
+    small = F.translate("text", ascii_uppercase, ascii_lowercase)
+    fields = {f: f for f in manifest.FIELDS}
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaves = docs.select(
+        "doc_id", "source", manifest.row_digest(fields).alias("leaf"),
+        F.when(changed, manifest.row_digest(fields | {"text": small})).alias("found"),
+    )
+    out = session.run_folder(spark, "manifest")
+    manifest.build(leaves, out)
+    checked = manifest.climb(manifest.read_leaves(spark, out), manifest.read_nodes(spark, out), "found")
+    return checked.select("doc_id", "leaf", "subroot", "root", _digest(F.col("proof")).alias("proof_sha256"), "folded_root", "verified")
