@@ -179,10 +179,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     keys = full.select("node", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most")
     members = T.stored(keys.join(T.stored(shared.select("key", "least")), "key").distinct())
-    pairs = T.stored(members.where("node <> least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct())
+    pairs = members.where("node <> least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
     texts = _texts(members.select("node"), full, docs)
     links = _confirmed(pairs, texts)
-    groups = T.stored(components(links))
+    groups = components(links)
 
     named = members.where("node <> least").join(groups, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component")
@@ -201,7 +201,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             .groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
         )
         links = links.union(T.stored(cells.applyInArrow(_linked_in_block, "a bigint, b bigint").distinct()))
-        groups = T.stored(components(links))
+        groups = components(links)
 
     named = T.stored(rows.select("doc_id", "text_key", "n_shingles", "node").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
