@@ -13,25 +13,23 @@ each part of the corpus). Documents stand in ascending order of their ids.
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Callable
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retentia.llm import text as T
-from retentia.llm.token_counts import Remembered, load_tokenizer
+from retentia.llm.token_counts import load_tokenizer
 
 MOST_BITS = 18
 STRETCH = 256
 BLOCK_TOKENS = 1 << 18
 WORDS_A_CALL = 100  # distinct words that the tokenizer gets as one text
-MARKS = ".,;:!?#$%&*()[]{}/|>=+-_\""
+MARKS = r"(\pL)([.,;:!?#$%&*])"
 
 
 def code_lengths(counts: np.ndarray, most: int = MOST_BITS) -> np.ndarray:
@@ -122,59 +120,95 @@ def unpack(bits: bytes, offsets: bytes, n: int, lengths: bytes) -> np.ndarray:
     return out.T.reshape(-1)[:n]
 
 
-def _encoder(tok) -> Callable[[list[str]], list[bytes]]:
-    """Encodes distinct words without added tokens. Words of letters alone share a call, which saves most of its cost.
+class WordIds:
+    """Ids of words, for a tokenizer that drops white space: known words are looked up, new ones share calls.
 
-    A tokenizer that marks the last token of each piece with ``</w>`` shows where
-    such words end. If their number is not that of the words, some word has more
-    pieces than one, and the group is encoded word by word.
+    All ids stand in one array, and a word's place in it is one number: start and
+    length, 32 bits each. Long words are encoded each time, and all words are
+    forgotten when there are too many, so the memory has a limit.
     """
-    vocabulary = tok.get_vocab()
-    last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-    last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def single(words: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tok.encode_batch_fast(words, add_special_tokens=False)]
-
-    def encode(words: list[str]) -> list[bytes]:
-        plain = [w for w in words if w.isalpha()]
-        groups = [plain[k : k + WORDS_A_CALL] for k in range(0, len(plain), WORDS_A_CALL)]
-        found = {}
-        for group, e in zip(groups, tok.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
-            ids = np.array(e.ids, "<u4")
-            ends = (4 * np.flatnonzero(last[ids]) + 4).tolist()
-            if len(ends) == len(group):
-                data = ids.tobytes()
-                found.update(zip(group, [data[a:b] for a, b in zip([0, *ends], ends)]))
-        rest = [w for w in words if w not in found]
-        found.update(zip(rest, single(rest)))
-        return [found[w] for w in words]
-
-    return encode
-
-
-def _joined_parts(words: list[str], parts: Remembered) -> list[bytes]:
-    """Encodes words by way of their parts, of which far fewer are distinct.
 
-    Punctuation behind a letter is a piece of its own to the tokenizer, and
-    capitals A-Z count as small letters; a ``<`` may begin a special token, so
-    such words stay as they are.
-    """
-    heads, tails = [], []
-    for w in words:
-        head = w.rstrip(MARKS)
-        if "<" in w or not head[-1:].isalpha():
-            head = w
-        tails.append(w[len(head) :])
-        heads.append(head.lower() if head.isascii() and "<" not in head else head)
-    return [a + b for a, b in zip(parts.of(heads), parts.of(tails))]
+    def __init__(self, tok, end_id: int, most: int = 1_000_000, longest: int = 64):
+        self.tok, self.most, self.longest = tok, most, longest
+        self.known: dict[str, int] = {}
+        self.ids, self.used = np.array([end_id], "<u4"), 1
+        vocabulary = tok.get_vocab()
+        self.last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tok.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _add(self, words: list[str]) -> dict[str, int]:
+        """Encodes words and puts their ids behind those in use; their places.
+
+        Words of letters alone share a call. The tokenizer marks the last token of
+        each piece with ``</w>``, which shows where they end. If there are more ends
+        than words, some word has several pieces, and the group is encoded word by word.
+        """
+        letters = [w for w in words if w.isalpha()]
+        groups = [letters[k : k + WORDS_A_CALL] for k in range(0, len(letters), WORDS_A_CALL)]
+        single = [w for w in words if not w.isalpha()]
+        done, ids, sizes = [], [np.empty(0, "<u4")], [np.empty(0, np.int64)]
+        for group, found in zip(groups, self._encode([" ".join(g) for g in groups])):
+            ends = np.flatnonzero(self.last[found])
+            if len(ends) == len(group):
+                done += group
+                ids.append(found)
+                sizes.append(np.diff(ends, prepend=-1))
+            else:
+                single += group
+        ids += self._encode(single)
+        size = np.concatenate([*sizes, [len(i) for i in ids[len(ids) - len(single) :]]]).astype(np.int64)
+        start = self.used + np.cumsum(size) - size
+        ids = np.concatenate(ids)
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids[: self.used], np.empty(self.used + 2 * len(ids), "<u4")])
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.used += len(ids)
+        return dict(zip(done + single, (start << 32 | size).tolist()))
+
+    def of(self, words: list[str]) -> np.ndarray:
+        """Places of distinct words in ``ids``, until the next call."""
+        if len(self.known) > self.most:
+            self.known, self.used = {}, 1
+        places = list(map(self.known.get, words))
+        new = [k for k, place in enumerate(places) if place is None]
+        found = self._add([words[k] for k in new if len(words[k]) <= self.longest])
+        self.known.update(found)
+        kept = self.used
+        found |= self._add([words[k] for k in new if len(words[k]) > self.longest])
+        self.used = kept  # the next call puts its ids in the place of the long words'
+        for k in new:
+            places[k] = found[words[k]]
+        return np.array(places, np.int64)
 
 
 @lru_cache(maxsize=1)
-def _word_codes(tokenizer: bytes) -> Remembered:
-    """Ids of words between spaces, remembered from task to task of one Python worker."""
-    parts = Remembered(_encoder(load_tokenizer(tokenizer)), 400_000)
-    return Remembered(lambda words: _joined_parts(words, parts), 500_000)
+def _word_ids(tokenizer: bytes, end_id: int) -> WordIds:
+    """Remembers words from task to task of one Python worker."""
+    return WordIds(load_tokenizer(tokenizer), end_id)
+
+
+def _ids_of(texts: pa.Array, known: WordIds) -> pa.Array:
+    """The ids of each text and the end id."""
+    texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+    # Marks behind a letter are a piece of their own, unless they belong to a special token.
+    texts = pc.if_else(pc.match_substring(texts, "<"), texts, pc.replace_substring_regex(texts, MARKS, r"\1 \2"))
+    # Only plain spaces and line ends are cut at: all of them are white space to any tokenizer.
+    split = pc.split_pattern(texts, " ")
+    words = split.flatten()
+    # Capitals count as small letters, but not in special tokens, nor before a combining mark.
+    plain = pc.and_(pc.string_is_ascii(words), pc.invert(pc.match_substring(words, "<")))
+    words = pc.if_else(plain, pc.ascii_lower(words), words).dictionary_encode()
+    places = known.of(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
+    ends = split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
+    places = np.insert(places, ends, 1)  # the end id: start 0, length 1
+    size = places & 0xFFFFFFFF
+    upto = np.cumsum(size)
+    ids = known.ids[np.arange(upto[-1]) + np.repeat((places >> 32) - upto + size, size)]
+    offsets = np.concatenate([[0], 4 * upto[ends + np.arange(len(ends))]])
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ids)]).cast(pa.binary())
 
 
 def encode_ids(docs: DataFrame, tokenizer: bytes, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -185,16 +219,12 @@ def encode_ids(docs: DataFrame, tokenizer: bytes, end_id: int, doc_id: str = "do
     """
     spark = T.prepare(docs.sparkSession)
     sent = spark.sparkContext.broadcast(tokenizer)
-    last = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        known = _word_codes(sent.value)
-        for batch in T.parts(batches):
-            # Only plain spaces and line ends are cut at: all of them are white space to any tokenizer.
-            texts = [t.replace("\n", " ").split(" ") for t in T.texts(batch.column("text"))]
-            codes = iter(known.of([w for words in texts for w in words]))
-            ids = [b"".join(islice(codes, len(words))) + last for words in texts]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+        known = _word_ids(sent.value, end_id)
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _ids_of(batch.column("text"), known)], names=["doc_id", "ids"])
 
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     return rows.mapInArrow(run, "doc_id bigint, ids binary")
