@@ -22,7 +22,7 @@ from retentia.llm import text as T
 
 WINDOW_WORDS = 13
 SHARE_PARTS = 20  # contaminated: at least one word in so many is inside a benchmark window
-BLOCK_CHARS = 20_000_000  # benchmark text searched for at once, and broadcast
+BLOCK_CHARS = 2_000_000  # benchmark text searched for at once, and broadcast; about 100 bytes a character in each worker
 
 # Letters A-Z become small; digits, small letters and all non-ASCII bytes stay; the rest separates words.
 _WORD_BYTES = bytes(

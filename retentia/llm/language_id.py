@@ -23,7 +23,7 @@ FEATURES = 2048
 SAMPLE = 500  # labelled documents of each language that the classifiers are fitted on, about
 CLEAR = 0.8  # a lower score is ambiguous
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_SIGN = re.compile(r"[^\W\d_]")  # letters, and numerals such as ½
 
 
 def features(texts: list[str], size: int = FEATURES) -> np.ndarray:
@@ -64,7 +64,7 @@ class LanguageModel(NamedTuple):
         share = np.exp(loss.min(axis=1, keepdims=True) - loss)
         share /= share.sum(axis=1, keepdims=True)
         best = loss.argmin(axis=1)
-        known = [bool(_LETTER.search(t)) for t in texts]
+        known = [any(m[0].isalpha() for m in _SIGN.finditer(t)) for t in texts]
         return (
             [self.languages[b] if k else UNKNOWN for b, k in zip(best.tolist(), known)],
             [s if k else 0.0 for s, k in zip(share.max(axis=1).astype(float).tolist(), known)],

@@ -23,6 +23,7 @@ from retentia.llm import text as T
 KINDS = ["email", "ip", "card", "phone", "secret"]
 LONGEST = 5  # words of a span
 CONTEXT = 2  # plain words around a passage
+STRETCH = 200  # words of a passage whose features are held at once
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -107,8 +108,10 @@ def span_features(words: tuple[str, ...], before: tuple[str, ...]) -> np.ndarray
     ], float)
 
 
-def _segments(words: list[str]) -> tuple[np.ndarray, list[tuple[int, int]]]:
-    at = [(a, a + n) for a in range(len(words)) for n in range(1, min(LONGEST, len(words) - a) + 1)]
+def _segments(words: list[str], first: int = 0, end: int | None = None) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Features and places of the candidate spans that start at words ``first`` to ``end``."""
+    starts = range(first, min(len(words), end or len(words)))
+    at = [(a, a + n) for a in starts for n in range(1, min(LONGEST, len(words) - a) + 1)]
     return np.array([span_features(tuple(words[a:b]), tuple(words[max(0, a - 2) : a])) for a, b in at]), at
 
 
@@ -195,13 +198,13 @@ def train_field(examples: int = 500, rounds: int = 12, rate: float = 0.1) -> np.
 
 def best_split(weights: np.ndarray, words: list[str]) -> list[tuple[int, int, int]]:
     """The spans (start, end, kind) of the best split of a passage."""
-    x, at = _segments(words)
-    s = _scores(weights, x, at)
-    kind, score = s.argmax(axis=1).tolist(), s.max(axis=1).tolist()
     best, back = [0.0] + [-np.inf] * len(words), [(0, 0)] * (len(words) + 1)
-    for k, (a, b) in enumerate(at):
-        if best[a] + score[k] > best[b]:
-            best[b], back[b] = best[a] + score[k], (a, kind[k])
+    for first in range(0, len(words), STRETCH):
+        x, at = _segments(words, first, first + STRETCH)
+        s = _scores(weights, x, at)
+        for (a, b), kind, score in zip(at, s.argmax(axis=1).tolist(), s.max(axis=1).tolist()):
+            if best[a] + score > best[b]:
+                best[b], back[b] = best[a] + score, (a, kind)
     out, end = [], len(words)
     while end:
         start, which = back[end]
@@ -220,7 +223,7 @@ def field_spans(text: str, weights: np.ndarray) -> list[Span]:
     out, k = [], 0
     while k < len(marked):
         last = k
-        while last + 1 < len(marked) and marked[last + 1] - marked[last] <= 2 * CONTEXT and last - k < 200:
+        while last + 1 < len(marked) and marked[last + 1] - marked[last] <= 2 * CONTEXT:
             last += 1
         first = max(0, marked[k] - CONTEXT)
         passage = words[first : marked[last] + CONTEXT + 1]

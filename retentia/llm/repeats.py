@@ -24,6 +24,7 @@ from retentia.llm import text as T
 
 WINDOW_WORDS = 13
 TASK_WINDOWS = 2_000_000  # windows that a task holds before it sends them
+RANGE_CHARS = 20_000_000  # text whose windows are counted in one range of hash values, at most
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _COLUMNS = [("bucket", pa.int32()), ("known", pa.bool_()), ("docs", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())]
@@ -171,12 +172,14 @@ def remove_repeats(
     that has it, and repeats within one document stay. Windows are judged on
     the input. A null text counts as empty; documents of fewer words than the
     window, or without an id, are left whole; rows that share an id don't
-    affect each other. ``ranges`` (by default the number of shuffle partitions)
-    is how many parts the hash values are counted in.
+    affect each other. ``ranges`` is how many parts the hash values are counted
+    in; by default it grows with the text, so that a part does not.
     """
     spark = T.prepare(docs.sparkSession)
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    if not ranges:
+        chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + chars // RANGE_CHARS)
     found = (
         docs.where("doc_id is not null and text is not null")
         .mapInArrow(_send(width, ranges), _SENT)

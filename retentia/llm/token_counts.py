@@ -30,6 +30,7 @@ from retentia.llm import text as T
 CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 256
 KEPT_WORDS = 700_000  # distinct words whose encoding a worker remembers
+LONG_WORD = 64  # characters from which a word is not remembered
 
 _UNITS = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 # White space beyond space, tab and line ends; runs that mix both kinds are not cut.
@@ -50,18 +51,21 @@ def load_tokenizer(content: bytes):
 
 
 class Remembered:
-    """Encodings of words, computed for many new words at once and forgotten when there are too many."""
+    """Encodings of words, computed for many new words at once; long ones are forgotten at the next call, all when there are too many."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable], most: int = KEPT_WORDS):
-        self.encode, self.most, self.known = encode, most, {}
+        self.encode, self.most, self.known, self.long = encode, most, {}, []
 
     def of(self, words: list[str]) -> list:
+        for word in self.long:
+            self.known.pop(word, None)
         new = list(set(words).difference(self.known))
         if len(self.known) + len(new) > self.most:
             self.known = {}
             new = list(set(words))
         if new:
             self.known.update(zip(new, self.encode(new)))
+        self.long = [w for w in new if len(w) > LONG_WORD]
         return list(map(self.known.__getitem__, words))
 
 

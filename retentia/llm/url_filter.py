@@ -21,27 +21,39 @@ N_FEATURES = 1 << 14
 # Rule text (host, then path) and verdict. The longest rule that fits decides.
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
-# Made-up addresses of the kinds to block: adult pages, pill and casino shops, betting, ad trackers, link farms.
+# Made-up addresses of the kinds to block: adult pages, pharmacies without licence, gambling, trackers, link farms, pirated goods.
 BLOCKED = """
-adult-videos.example/en/1 adult-cams.example/watch adult-x-pics.example/de/44 x-adult.example/fr/3 sexy-adult.example/
-cheap-pills-shop.example/buy cheap-meds.example/en/9 pills-online.example/order best-pills.example/es/20 cheap-rx.example/
-casino-royal.example/play win-casino.example/en/77 casino-bonus.example/slots online-casino-win.example/fr/5 casino.example/
-free-bets-now.example/en/12 bets-online.example/odds sports-bets.example/de/8 free-bonus.example/win freebets.example/
-ads-server.example/track track-ads.example/pixel adstrack.example/en/3 click-track.example/ad ads.example/banner
-spam-links.example/en/6 link-farm.example/list spam-seo.example/fr/18 content-farm.example/page spamfarm.example/
+porn-tube.example/videos freeporn.example/hd sex-cams.example/live livesexchat.example/rooms adult-dating.example/join xxx-movies.example/top
+hot-escorts.example/city nude-pics.example/gallery adultfriends.example/ erotic-stories.example/new milf-porn.example/1 sexshop24.example/sale
+buy-viagra.example/order cialis-online.example/ discount-pharmacy.example/pills no-prescription-meds.example/buy diet-pills.example/offer
+pharmacy4you.example/cheap weight-loss-pills.example/ steroids-shop.example/cart generic-pills.example/usa cheapmeds.example/checkout
+online-casino.example/slots royalcasino.example/bonus casino-jackpot.example/play poker-room.example/deposit slots-bonus.example/spin
+sports-betting.example/odds bet-tips.example/today bets24.example/live lotto-winner.example/claim roulette-online.example/ bingo-cash.example/win
+ad-tracker.example/pixel clicktracker.example/redirect adserver.example/banner popads.example/js trackingpixel.example/t ads-network.example/serve
+seo-spam.example/links linkfarm.example/directory cheap-backlinks.example/buy spamblog.example/post free-traffic.example/exchange articlespinner.example/
+payday-loans.example/apply fast-cash.example/loan crypto-doubler.example/invest earn-money-fast.example/join get-rich.example/now free-iphone.example/win
+replica-watches.example/rolex fake-handbags.example/sale warez-crack.example/keygen free-serials.example/download torrent-movies.example/cam
 """
 # Made-up addresses of ordinary pages.
 ALLOWED = """
-thenews.example/en/1 www.thetimes.example/world blog.gardening.example/de/44 m.weather.example/fr/3 library.example/
-town-hall.example/en/9 university.example/courses recipes.example/es/20 www.museum.example/visit history.example/
-tionary.example/en/77 dictionary.example/words blog.thinking.example/fr/5 www.theatre.example/play thesis.example/
-science.example/en/12 maths.example/algebra the-river.example/de/8 blog.other.example/es/31 www.health.example/
-code-notes.example/python docs.example/en/3 wiki.example/page travel.example/fr/18 blog.thread.example/2
-train-times.example/ school.example/en/6 poetry.example/list www.nation.example/en/50 forum.example/topic
-thering.example/en/25 blog.thernd.example/de/612 m.thertion.example/es/978 www.ththed.example/en/977 thther.example/fr/414
+dailynews.example/politics/2024 morningpost.example/world localtimes.example/sport/results theherald.example/opinion weather.example/forecast
+cityhall.example/services library.example/catalogue university.example/courses/physics school.example/timetable museum.example/exhibitions
+hospital.example/visitors health-advice.example/flu dentist-miller.example/contact parliament.example/members taxoffice.example/forms
+recipes.example/soup/onion bakery.example/bread gardening-tips.example/roses travelguide.example/italy hiking.example/trails railways.example/timetable
+encyclopedia.example/wiki/tides dictionary.example/define/house translate.example/ atlas.example/rivers history-notes.example/rome grammar.example/verbs
+code-docs.example/python/lists opensource.example/project/issues mathforum.example/algebra science-daily.example/space astronomy.example/moon
+photography.example/lenses musiclessons.example/piano filmreviews.example/drama bookshop.example/novels poetry.example/authors theatre.example/tickets
+carrepair.example/brakes furniture.example/tables clothing.example/coats electronics.example/laptops toolshop.example/drills petcare.example/dogs
+personal.example/blog/2019/summer myfamily.example/photos knitting.example/patterns chessclub.example/games football-club.example/fixtures
+jobs.example/engineer realestate.example/flats insurance.example/home bank.example/accounts lawyers.example/advice charity.example/donate
+radio.example/schedule magazine.example/issue/12 conference.example/programme researchlab.example/publications standards.example/documents
+blog.example/first-post forum.example/topic/2 wiki.example/start docs.example/install archive.example/page/5 help.example/faq static.example/about
 """
 
 
+NEUTRAL_PATHS = ["/", "/en/1", "/de/20", "/fr/300", "/es/4000", "/en/5.html", "/60/"]
+
+
 def split_urls(pages: DataFrame, url: str = "url") -> DataFrame:
     """``pages`` with the columns host and path (existing ones are replaced).
 
@@ -82,7 +94,12 @@ def n_grams(host: Column, path: Column) -> Column:
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The small table that the classifier learns from: url and label (1: block)."""
-    rows = [(f"http://{u}", label) for text, label in ((BLOCKED, 1.0), (ALLOWED, 0.0)) for u in text.split()]
+    rows = []
+    for text, label in ((BLOCKED, 1.0), (ALLOWED, 0.0)):
+        for k, address in enumerate(text.split()):
+            # Sites of both kinds have pages under a language and a number, which tells nothing.
+            host = address.split("/")[0]
+            rows += [(f"http://{address}", label), (f"http://{host}{NEUTRAL_PATHS[k % len(NEUTRAL_PATHS)]}", label)]
     values = ", ".join(f"('{u}', {label}D)" for u, label in rows)
     return spark.sql(f"SELECT * FROM VALUES {values} AS t(url, label)")
 

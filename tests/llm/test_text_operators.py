@@ -183,6 +183,21 @@ def test_field_on_held_out_passages():
     assert sum(private_data.best_split(weights, w) == s for w, s in held_out) >= 0.9 * len(held_out)
 
 
+def test_long_number_tables_have_no_span_twice():
+    r = random.Random(13)
+    words = [f"{r.randint(200, 999)}-{r.randint(200, 999)}-{r.randint(1000, 9999)}" for _ in range(900)]  # made-up numbers
+    weights = private_data.train_field()
+    spans = sorted(s[1:] for s in private_data.field_spans(" ".join(words), weights))
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+    assert len(spans) > 800
+
+
+def test_long_words_are_not_remembered():
+    known = token_counts.Remembered(lambda words: list(map(len, words)))
+    assert known.of(["a", "b" * 100, "a"]) == [1, 100, 1] and known.of(["b" * 100]) == [100] and known.of(["cc"]) == [2]
+    assert set(known.known) == {"a", "cc"}
+
+
 @pytest.mark.parametrize("pattern, find", [
     (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", private_data._emails),
     (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: [("", *m.span()) for m in private_data._IP.finditer(t)]),
@@ -214,7 +229,7 @@ def test_languages_held_out(spark, data_dir):
     model = language_id.train_language_model(docs.where("doc_id % 3 <> 1"))
     got = language_id.identify(docs.where("doc_id % 3 = 1"), model)
     assert got.where("lang = lang_pred").count() >= 0.95 * got.count()
-    odd = language_id.identify(_table(spark, [None, "", "123"]), model).collect()
+    odd = language_id.identify(_table(spark, [None, "", "123", "½ ² ①"]), model).collect()
     assert {r.lang_pred for r in odd} == {"und"}
     assert language_id.train_language_model(docs.limit(0)).predict(["a"]) == (["und"], [0.0])
 
