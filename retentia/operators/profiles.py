@@ -187,15 +187,19 @@ WHERE form NOT IN (SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) FRO
 """
 
 
-def imported_profiles(inserted: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Profile rows for inserted import rows, with fresh ids above every stored id.
+def imported_profiles(inserted: DataFrame, profiles: DataFrame, used: DataFrame | None = None) -> DataFrame:
+    """Profile rows for inserted import rows, with fresh ids above every id in use.
 
-    The id is the largest stored id plus the import row number, so it is
-    unique and the same on a rerun.
+    The id is the largest one of the profiles and of ``used`` (id) plus the
+    import row number, so it is unique and the same on a rerun. Ids in the upper
+    half of the 64-bit range don't count, as there would be none left above them.
     """
-    top = profiles.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).first()["top"]
+    ids = profiles.select("id") if used is None else profiles.select("id").union(used.select("id"))
+    top = ids.where(F.col("id") < F.lit(1 << 62)).agg(F.greatest(F.max("id"), F.lit(0))).first()[0] or 0
+    least = inserted.agg(F.min("row_no")).first()[0]
+    above = int(top) + max(0, 1 - (1 if least is None else least))
     return inserted.select(
-        (F.lit(int(top)) + F.col("row_no")).alias("id"),
+        (F.lit(above) + F.col("row_no")).alias("id"),
         "email", "signup_date", "last_login", "total_orders", "total_spent",
         F.lit(True).alias("is_active"),
         F.lit(None).cast("double").alias("churn_score"),
@@ -239,7 +243,7 @@ def apply_churn_scores(profiles: DataFrame, scores: DataFrame, inactive_at: floa
     j = profiles.join(s, "id", "left")
     matched = F.col("__p").isNotNull()
     cols = []
-    for c in PROFILE_COLUMNS:
+    for c in [*PROFILE_COLUMNS, *(c for c in profiles.columns if c not in PROFILE_COLUMNS)]:
         if c == "churn_score":
             cols.append(F.when(matched, F.col("__p")).otherwise(F.col(c)).alias(c))
         elif c == "is_active":

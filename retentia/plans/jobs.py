@@ -15,8 +15,10 @@ from retentia.operators import (
     alerts, contracts, ingest, live, live_state, models, profiles, reports, sessions, typed,
     user_log,
 )
-from retentia.plans import outbox, refresh
+from retentia.plans import outbox, profile_table, refresh
+from retentia.plans.profile_table import ProfileTable
 from retentia.sources import sinks
+from retentia.streaming import coverage as stream_coverage
 from retentia.streaming import live as stream_live
 from retentia.streaming import profiles as stream_profiles
 from retentia.streaming import retrain, topics
@@ -136,10 +138,9 @@ def _profiles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(prepare(spark), folder, "user_profiles")
 
 
-def _current_profiles(spark: SparkSession, folder: str, store: str | None) -> DataFrame:
-    """The newest profile snapshot of a store that the caller names; the input table if it has none."""
-    stored = sinks.read_version(prepare(spark), f"{store}/user_profiles") if store else None
-    return _profiles(spark, folder) if stored is None else stored
+def _profile_table(spark: SparkSession, folder: str, store: str) -> ProfileTable:
+    """The profile table of a store, which begins with the folder's profiles."""
+    return ProfileTable(spark, store, _profiles(spark, folder))
 
 
 def _store(spark: SparkSession, store: str | None) -> str:
@@ -180,15 +181,30 @@ def register_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_users(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Insert import rows with new emails; writes the profile snapshot with them."""
-    prof = _current_profiles(spark, folder, store)
+    """Insert import rows with new emails; writes the profile snapshot with them.
+
+    Emails of purged users are not imported again.
+    """
+    table = _profile_table(spark, folder, _store(spark, store))
     imports = read_table(spark, folder, "user_imports")
-    inserted = profiles.import_users(imports, prof)
-    snapshot = prof.select(*PROFILE_COLUMNS).unionByName(profiles.imported_profiles(inserted, prof))
-    sinks.write_version(snapshot, f"{_store(spark, store)}/user_profiles")
+    ids = profile_table.log_ids(_log(spark, folder)).union(profile_table.log_ids(_parsed(spark, folder)))
+    inserted, snapshot = profile_table.import_into(table, table.current(), imports, ids)
+    table.commit(snapshot)
     return inserted
 
 
+def refresh_profiles(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Bring the profile table up to date from topics, import file and churn model; return it.
+
+    The new snapshot is where later profile jobs of the store start.
+    """
+    root = _store(spark, store)
+    return profile_table.refresh_profiles(
+        _profile_table(spark, folder, root), _records(spark, folder), read_table(spark, folder, "user_imports"),
+        _log(spark, folder), as_of, root,
+    )
+
+
 def purge_users(spark: SparkSession, folder: str, ids=None, store: str | None = None) -> DataFrame:
     """Delete users: cart log rows go with them, user log rows stay.
 
@@ -201,10 +217,7 @@ def purge_users(spark: SparkSession, folder: str, ids=None, store: str | None =
     else:
         ids = spark.createDataFrame([(int(i),) for i in ids], "user_id bigint")
     root = _store(spark, store)
-    cart, prof = profiles.purge_users(
-        read_table(prepare(spark), folder, "cart_event_log"), _current_profiles(spark, folder, store), ids
-    )
-    sinks.write_version(prof, f"{root}/user_profiles")
+    cart = profile_table.purge(_profile_table(spark, folder, root), read_table(spark, folder, "cart_event_log"), ids)
     v = sinks.write_version(cart.select("id", "user_id", "event_name", "properties", "timestamp"),
                             f"{root}/cart_event_log")
     return sinks.read_version(spark, f"{root}/cart_event_log", v)
@@ -268,10 +281,8 @@ def apply_churn_scores(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_
                        store: str | None = None) -> DataFrame:
     """Write batch churn scores back to profiles as a new snapshot; return it."""
     scores = score_churn(spark, folder, as_of, model)
-    updated = profiles.apply_churn_scores(_current_profiles(spark, folder, store), scores, C.INACTIVE_THRESHOLD)
-    root = f"{_store(spark, store)}/user_profiles"
-    v = sinks.write_version(updated, root)
-    return sinks.read_version(spark, root, v)
+    table = _profile_table(spark, folder, _store(spark, store))
+    return table.commit(profiles.apply_churn_scores(table.current(), scores, C.INACTIVE_THRESHOLD)).select(*PROFILE_COLUMNS)
 
 
 def churn_alerts(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
@@ -496,6 +507,16 @@ def _run_log(spark: SparkSession, folder: str, rows_of, name: str, out: str | No
     return spark.read.parquet(f"{out}/log")
 
 
+def topic_coverage(spark: SparkSession, folder: str, start: str = "earliest", out: str | None = None) -> DataFrame:
+    """Stream both topics and account for their offsets: ranges that arrived, gaps and repeated deliveries.
+
+    With ``start="latest"`` only records beyond those there at the first start count.
+    """
+    out = out or run_folder(spark, "topic_coverage")
+    stream_coverage.start_coverage(spark, _topic_path(folder), out, start).awaitTermination()
+    return stream_coverage.current_ranges(spark, out)
+
+
 def log_user_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the user topic into the user event log (partitioned by event date); return the log."""
     return _run_log(spark, folder, topics.user_log_rows, "user_log", out).select(
@@ -535,6 +556,7 @@ def _run_profiles(spark: SparkSession, folder: str, topic: str, rows_of, name: s
         spark, mine, _profiles(spark, folder), f"{out}/user_profiles", f"{out}/checkpoints/profiles"
     )
     q.awaitTermination()
+    stream_profiles.fold_changes(spark, f"{out}/user_profiles")
     log.awaitTermination()
     return stream_profiles.final_profiles(spark, f"{out}/user_profiles")
 
@@ -610,15 +632,16 @@ def train_boosted_churn_model(spark: SparkSession, folder: str, as_of: str = C.D
 def churn_model_refresh(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
                         store: str | None = None) -> DataFrame:
     """The batch churn refresh end to end; returns every user's label and probability."""
-    return refresh.churn_model_refresh(spark, _log(spark, folder), _current_profiles(spark, folder, store), as_of,
-                                       _store(spark, store))
+    root = _store(spark, store)
+    return refresh.churn_model_refresh(spark, _log(spark, folder), _profile_table(spark, folder, root).current(), as_of, root)
 
 
 def cart_model_refresh(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
                        cutoff: float = C.CART_CUTOFF_MINUTES, store: str | None = None) -> DataFrame:
     """The batch cart refresh end to end; returns every session's label, probability and alert flag."""
-    return refresh.cart_model_refresh(spark, _log(spark, folder), _current_profiles(spark, folder, store), as_of, cutoff,
-                                      _store(spark, store))
+    root = _store(spark, store)
+    held = _profile_table(spark, folder, root).current()
+    return refresh.cart_model_refresh(spark, _log(spark, folder), held, as_of, cutoff, root)
 
 
 def retrain_trigger(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF, out: str | None = None,
@@ -628,10 +651,10 @@ def retrain_trigger(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_
     root = _store(spark, store)
 
     def churn(s: SparkSession) -> None:
-        refresh.churn_model_refresh(s, _log(s, folder), _profiles(s, folder), as_of, root)
+        refresh.churn_model_refresh(s, _log(s, folder), _profile_table(s, folder, root).current(), as_of, root)
 
     def cart(s: SparkSession) -> None:
-        refresh.cart_model_refresh(s, _log(s, folder), _profiles(s, folder), as_of, C.CART_CUTOFF_MINUTES, root)
+        refresh.cart_model_refresh(s, _log(s, folder), _profile_table(s, folder, root).current(), as_of, C.CART_CUTOFF_MINUTES, root)
 
     parsed = topics.parsed_stream(spark, _topic_path(folder))
     q = retrain.start_retrain_trigger(spark, parsed, f"{out}/runs", f"{out}/checkpoints/retrain", churn, cart)

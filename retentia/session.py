@@ -47,8 +47,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def store_root(spark: SparkSession) -> str:
-    """Where jobs keep their own tables (snapshots, outbox, models) by default."""
-    return f"{shared_root(spark)}/retentia/tables"
+    """Where jobs keep the tables that outlive a run (profiles, models, alerts) unless told otherwise.
+
+    That is the folder named by the setting ``spark.retentia.store``. Without the
+    setting every run has a store of its own and starts from the input tables.
+    """
+    root = spark.conf.get("spark.retentia.store", None)
+    return root.rstrip("/") if root else run_folder(spark, "tables")
 
 
 def ship_worker_code() -> None:

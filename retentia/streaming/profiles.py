@@ -4,8 +4,9 @@ Each micro-batch is reduced to one row of changes per user id (a grouped
 aggregation) and stored as that batch's change file, so a batch writes only
 the users it touched and a replayed batch rewrites the same file. The
 current profiles are the latest snapshot merged (one outer join) with the
-changes stored after it; every few batches those changes are folded into a
-new snapshot. Users seen for the first time are registered from their
+changes stored after it, which :func:`final_profiles` reads at any time; every
+few batches, and when a run ends, those changes are folded into a new
+snapshot. Users seen for the first time are registered from their
 earliest arrival.
 """
 
@@ -145,7 +146,7 @@ class ProfileBatchWriter:
                                 batch_id + 1)
 
 
-def _changes_since(spark: SparkSession, root: str, first: int, last: int | None) -> DataFrame | None:
+def changes_since(spark: SparkSession, root: str, first: int, last: int | None) -> DataFrame | None:
     fs, p, jvm = sinks._hadoop_fs(spark, f"{root}/changes")
     if not fs.exists(p):
         return None
@@ -168,12 +169,20 @@ def current_snapshot(spark: SparkSession, root: str, upto: int | None = None) ->
         versions = [v for v in versions if v <= upto + 1]
     base_v = versions[-1]
     base = sinks.read_version(spark, f"{root}/snapshots", base_v)
-    changes = _changes_since(spark, root, base_v, upto)
+    changes = changes_since(spark, root, base_v, upto)
     if changes is None:
         return base if LOGIN_ARRIVAL in base.columns else apply_changes(base, _no_changes(spark))
     return apply_changes(base, merge_changes(changes))
 
 
+def fold_changes(spark: SparkSession, root: str) -> None:
+    """Writes a snapshot with every stored batch, unless the newest one has them all."""
+    fs, p, _ = sinks._hadoop_fs(spark, f"{root}/changes")
+    batches = [int(st.getPath().getName()[6:]) for st in fs.listStatus(p)] if fs.exists(p) else []
+    if batches and max(batches) + 1 > sinks.latest_version(spark, f"{root}/snapshots"):
+        sinks.write_version(current_snapshot(spark, root), f"{root}/snapshots", max(batches) + 1)
+
+
 def _no_changes(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [], "id long, first_seen timestamp, d_orders long, d_spent double, "
