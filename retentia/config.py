@@ -22,3 +22,9 @@ CART_ALERT_THRESHOLD = 0.75
 LOW_SCORE_THRESHOLD = 0.08
 INACTIVE_THRESHOLD = 0.5
 HIGH_RISK_THRESHOLD = 0.7
+# Hours after a cart alert within which a purchase counts as its outcome.
+OUTCOME_HOURS = 24
+# Days after a campaign visit within which a purchase is credited to it.
+CAMPAIGN_DAYS = 30
+# Past instants at which churn prediction is tested; the last one is predicted.
+BACKTEST_CUTOFFS = ("2025-04-01T00:00:00+00:00", "2025-05-01T00:00:00+00:00")

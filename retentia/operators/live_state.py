@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentia.functions.ids import as_profile_id, strip, user_text
+from retentia.operators.models import LinearModel
 from retentia.operators.profiles import rank_by_login
 
 STATE_FIELDS = [
@@ -118,3 +119,11 @@ SELECT CAST(row_number() OVER (ORDER BY p.last_login DESC NULLS FIRST, p.id) AS
     AS risk_level
 FROM user_profiles p LEFT JOIN s ON CAST(p.id AS VARCHAR) = s.user_id
 """
+
+
+def rollout(scores: DataFrame, model: LinearModel) -> DataFrame:
+    """Each user's last live features with the current score and that of a new activity model, and both risk bands."""
+    last = F.max_by(F.struct("event_count", "gap_hours", "churn_score"), F.struct("ingest_ts", "partition", "offset"))
+    users = scores.groupBy("user_id").agg(last.alias("s")).select("user_id", "s.*")
+    users = users.withColumn("new_score", model.probability({"avg_time_diff_hours": F.col("gap_hours")}))
+    return users.withColumns({"risk_level": risk_level(F.col("churn_score")), "new_risk_level": risk_level(F.col("new_score"))})

@@ -164,3 +164,23 @@ def top_k(df: DataFrame, order: Sequence[Column | str], k: int, name: str = "ran
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def last_where(
+    df: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column, where: Column, value: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the ``value`` of the latest earlier row of the key that meets ``where``; null if none does.
+
+    ``order`` and ``bucket`` are as in :func:`ordered_scan`. Within a bucket the
+    value is carried from row to row; what a bucket hands on comes from a table
+    with one row per (key, bucket).
+    """
+    key = list(key)
+    rows = df.withColumn(_B, bucket).withColumn("__hit", F.when(where, F.struct(value.alias("v"))))
+    before = Window.partitionBy(*key, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.max_by("__hit", F.when(F.col("__hit").isNotNull(), F.struct(*order)))
+    ends = rows.groupBy(*key, _B).agg(latest.alias("__end"))
+    earlier = Window.partitionBy(*key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(*key, _B, F.last("__end", ignorenulls=True).over(earlier).alias("__carried"))
+    rows = rows.withColumn("__within", F.last("__hit", ignorenulls=True).over(before)).join(ends, [*key, _B])
+    return rows.select(*df.columns, F.coalesce("__within", "__carried")["v"].alias(name))

@@ -12,13 +12,14 @@ from retentia import config as C
 from pyspark.sql import functions as F
 
 from retentia.operators import (
-    alerts, contracts, ingest, live, live_state, models, profiles, reports, sessions, typed,
+    alerts, contracts, ingest, live, live_state, models, outcomes, profiles, reports, retention, sessions, typed,
     user_log,
 )
-from retentia.plans import outbox, profile_table, refresh
+from retentia.plans import backtest, outbox, profile_table, refresh
 from retentia.plans.profile_table import ProfileTable
 from retentia.sources import sinks
 from retentia.streaming import coverage as stream_coverage
+from retentia.streaming import current_state
 from retentia.streaming import live as stream_live
 from retentia.streaming import profiles as stream_profiles
 from retentia.streaming import retrain, topics
@@ -205,6 +206,15 @@ def refresh_profiles(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS
     )
 
 
+def rebuild_profiles(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Recount order and cart counters from the stored logs and mark the profiles that had drifted.
+
+    Writes the profile snapshot with the recounted counters.
+    """
+    table = _profile_table(spark, folder, _store(spark, store))
+    return profile_table.rebuild_profiles(table, _log(spark, folder), read_table(spark, folder, "cart_event_log"))
+
+
 def purge_users(spark: SparkSession, folder: str, ids=None, store: str | None = None) -> DataFrame:
     """Delete users: cart log rows go with them, user log rows stay.
 
@@ -334,6 +344,14 @@ def train_activity_model(spark: SparkSession, folder: str, store: str | None = N
     return models.model_table(stored, spark)
 
 
+def live_model_rollout(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Train and store the live churn model; show each user's score under it beside the current one."""
+    store = _store(spark, store)
+    train_activity_model(spark, folder, store)
+    model = models.load_model(spark, f"{store}/models/activity")
+    return live_state.rollout(live.churn_scores(_parsed(spark, folder)), model)
+
+
 def activity_model_report(spark: SparkSession, folder: str) -> DataFrame:
     """Classification report of the live churn model on the activity rows."""
     rows = _training(spark, folder).filter("avg_time_diff_hours IS NOT NULL")
@@ -396,6 +414,14 @@ def _timeline(spark: SparkSession, folder: str, window: float, mode: str) -> Dat
     return live.cart_timeline(_parsed(spark, folder), window, mode)
 
 
+def cart_alert_outcomes(spark: SparkSession, folder: str, window: float = C.CART_TIMER_SECONDS,
+                        horizon: float = C.OUTCOME_HOURS) -> DataFrame:
+    """Every cart timer alert, and whether, when and for how much the user bought within ``horizon`` hours."""
+    parsed = _parsed(spark, folder)
+    fired = live.cart_timer_alerts(live.cart_timeline(parsed, window, live.EVERY))
+    return outcomes.cart_alert_outcomes(fired, outcomes.arrived_purchases(parsed), horizon)
+
+
 def stream_cart_state(spark: SparkSession, folder: str, window: float = C.CART_TIMER_SECONDS) -> DataFrame:
     """The cart after every record, timers included."""
     return live.cart_state(_timeline(spark, folder, window, live.EVERY))
@@ -594,6 +620,15 @@ def _run_carts(spark: SparkSession, folder: str, window: float, min_score: float
     return stream_live.cart_tables(spark, out).results()
 
 
+def live_state_from_topics(spark: SparkSession, folder: str, out: str | None = None, store: str | None = None) -> DataFrame:
+    """Run both live jobs over the topics and keep one current state per user; return it with email and risk band."""
+    out, store = out or run_folder(spark, "live_state"), _store(spark, store)
+    stream_churn_scores_live(spark, folder, f"{out}/churn", store=store)
+    _run_carts(spark, folder, C.CART_TIMER_SECONDS, None, f"{out}/cart", models.DEFAULT_CART_MODEL, store)
+    state = current_state.store_live_state(spark, f"{out}/churn", f"{out}/cart", store)
+    return current_state.state_with_email(state, _profiles(spark, folder))
+
+
 def live_cart_abandonment(spark: SparkSession, folder: str, window: float = C.CART_TIMER_SECONDS,
                           min_score: float | None = None, out: str | None = None,
                           model: models.LinearModel = models.DEFAULT_CART_MODEL,
@@ -629,6 +664,16 @@ def train_boosted_churn_model(spark: SparkSession, folder: str, as_of: str = C.D
     return refresh.train_boosted_churn_model(spark, _log(spark, folder), as_of, _store(spark, store))
 
 
+def boosted_churn_refresh(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Train and store the boosted churn model; every user's probability from the stored version."""
+    return refresh.boosted_churn_refresh(spark, _log(spark, folder), as_of, _store(spark, store))
+
+
+def churn_backtest(spark: SparkSession, folder: str, cutoffs=C.BACKTEST_CUTOFFS, out: str | None = None) -> DataFrame:
+    """Features at past cutoffs, who stayed away in the 30 days after, and what the model expected for the last one."""
+    return backtest.churn_backtest(_log(spark, folder), cutoffs, f"{out or run_folder(spark, 'backtest')}/reports")
+
+
 def churn_model_refresh(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF,
                         store: str | None = None) -> DataFrame:
     """The batch churn refresh end to end; returns every user's label and probability."""
@@ -681,6 +726,35 @@ def daily_cart_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_cart_funnel(_log(spark, folder))
 
 
+def churn_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn scores by signup month and risk band."""
+    return retention.churn_report(_profiles(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Active users and buyers of each weekly cohort in every week since."""
+    return retention.cohort_retention(_log(spark, folder))
+
+
+def rfm_scores(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
+    """Buyers scored by recency, frequency and revenue."""
+    return retention.rfm_scores(_log(spark, folder), as_of)
+
+
+def campaign_attribution(spark: SparkSession, folder: str, lookback: float = C.CAMPAIGN_DAYS) -> DataFrame:
+    """Visits, buyers and revenue per campaign; a purchase counts for the last visit within ``lookback`` days."""
+    return outcomes.campaign_attribution(_log(spark, folder), lookback)
+
+
+def compact_event_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the user log without repeated events, partitioned by event date; return it with the number of copies."""
+    out = f"{out or run_folder(spark, 'compact_log')}/user_event_log"
+    rows = retention.compact_events(_log(spark, folder)).withColumn("event_date", F.to_date("timestamp"))
+    # Few files per date; adaptive execution splits the large ones.
+    rows.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(out)
+    return spark.read.parquet(out).drop("event_date")
+
+
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected topic records per topic, reason and day."""
     return reports.quarantine_summary(ingest.quarantine_messages(_records(spark, folder)))

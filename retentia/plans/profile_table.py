@@ -96,6 +96,42 @@ def log_ids(log: DataFrame) -> DataFrame:
     return log.select(as_profile_id(strip(F.col("user_id"))).alias("id")).where("id is not null")
 
 
+COUNTERS = {
+    "total_orders": "d_orders", "total_spent": "d_spent", "cart_events": "d_cart_events", "items_added": "d_items",
+    "cart_value_sum": "d_value", "had_checkout": "d_checkout",
+}
+AMOUNT_TOLERANCE = 0.01
+
+
+def logged_changes(user_log: DataFrame, cart_log: DataFrame) -> DataFrame:
+    """The counters of every user over the whole logs, by the rules of the profile streams."""
+    events = [
+        log.select(
+            F.lit(topic).alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.col("timestamp").alias("ingest_ts"),
+            strip(F.col("user_id").cast("string")).alias("user_id"), "event_name", "properties",
+        )
+        for log, topic in ((user_log, ingest.USER_TOPIC), (cart_log, ingest.CART_TOPIC))
+    ]
+    return profile_changes(events[0].union(events[1]))
+
+
+def rebuild_profiles(table: ProfileTable, user_log: DataFrame, cart_log: DataFrame) -> DataFrame:
+    """Recounts every profile's counters from the logs, writes them as the next snapshot and tells which had drifted."""
+    held = table.current()
+    types = dict(held.dtypes)
+    none = {"boolean": F.lit(False)}
+    counted = held.join(logged_changes(user_log, cart_log).select("id", *COUNTERS.values()), "id", "left").withColumns({
+        delta: F.coalesce(F.col(delta), none.get(types[name], F.lit(0))).cast(types[name]) for name, delta in COUNTERS.items()
+    }).checkpoint()
+    table.commit(counted.select(*(F.col(COUNTERS.get(c, c)).alias(c) for c in held.columns)))
+    drifted = F.lit(False)
+    for name, delta in COUNTERS.items():
+        amount = types[name] == "double"
+        off = F.abs(F.col(name) - F.col(delta)) > AMOUNT_TOLERANCE if amount else ~F.col(name).eqNullSafe(F.col(delta))
+        drifted = drifted | F.coalesce(off, F.lit(True))
+    return counted.select("id", *(F.col(delta).alias(name) for name, delta in COUNTERS.items()), drifted.alias("drifted"))
+
+
 def refresh_profiles(
     table: ProfileTable, records: DataFrame, imports: DataFrame, log: DataFrame, as_of: str | datetime, store: str
 ) -> DataFrame:
