@@ -203,7 +203,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         links = links.union(T.stored(cells.applyInArrow(_linked_in_block, "a bigint, b bigint").distinct()))
         groups = components(links)
 
-    named = T.stored(rows.select("doc_id", "text_key", "n_shingles", "node").join(groups, "node", "left").withColumn(
+    # The groups are stored, so that Spark can split the join at a node that very many copies share.
+    named = T.stored(rows.select("doc_id", "text_key", "n_shingles", "node").join(T.stored(groups), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     ))
     least = T.stored(named.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("least")))
