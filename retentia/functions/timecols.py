@@ -12,10 +12,12 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 # ISO-8601 date-time: yyyy-MM-dd, T or space, HH:mm, optional seconds with a
-# fraction, optional Z or offset with or without a colon.
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+# fraction, optional Z or offset: hours alone, or with minutes with or without a colon.
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 # The end of such a time whose offset has no colon.
 PLAIN_OFFSET = r"([T ][0-9:.]+[+-][0-9]{2})([0-9]{2})$"
+# The end of one whose offset has hours alone.
+HOUR_OFFSET = r"([+-][0-9]{2})$"
 # Compact basic form yyyyMMddTHHmmss, read as UTC.
 COMPACT_DATETIME = r"^[0-9]{8}T[0-9]{6}$"
 
@@ -63,6 +65,8 @@ def parse_event_time(text: Column) -> Column:
     Assumes the session time zone is UTC.
     """
     return (
-        F.when(text.rlike(ISO_DATETIME), F.try_to_timestamp(F.regexp_replace(text, PLAIN_OFFSET, "$1:$2")))
+        F.when(text.rlike(ISO_DATETIME), F.try_to_timestamp(
+            F.regexp_replace(F.regexp_replace(F.upper(text), PLAIN_OFFSET, "$1:$2"), HOUR_OFFSET, "$1:00")
+        ))
         .when(text.rlike(COMPACT_DATETIME), F.try_to_timestamp(text, F.lit("yyyyMMdd'T'HHmmss")))
     )

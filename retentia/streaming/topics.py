@@ -3,7 +3,7 @@
 The log writers are plain streaming queries: parse, keep one topic, write
 Parquet partitioned by event date. The file sink's commit log together with
 the checkpoint makes a restart append nothing twice, and redelivered copies
-of a record are removed by key under a watermark on arrival time.
+of a record are removed by key, however late they arrive.
 """
 
 from __future__ import annotations
@@ -17,12 +17,6 @@ from retentia.operators import ingest
 from retentia.session import prepare, stream_partitions
 from retentia.sources.tables import read_topic_stream
 
-# How long after a record a redelivered copy can still arrive, and how far
-# arrival times of different topic partitions can drift apart. Records that
-# arrive later than this behind the newest arrival are past the watermark.
-# The logs and profile jobs only deduplicate, so they allow a day; the live
-# jobs also wait this long before handling a record, so theirs is shorter.
-
 
 def parsed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Accepted canonical events from a stream of topic records."""

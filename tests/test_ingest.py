@@ -114,13 +114,14 @@ def test_text_behind_a_value_is_not_json(spark):
     assert {r.offset: r.reason for r in bad.collect()} == {0: "bad_json", 1: "bad_json", 2: "bad_json", 3: "no_user"}
 
 
-def test_times_without_seconds_or_colon(spark):
+def test_times_without_seconds_colon_or_minutes_of_the_offset(spark):
     prepare(spark)
     # Made up for the test.
-    values = [f'{{"user_id":1,"timestamp":"{t}"}}' for t in ("2024-01-10T10:00", "2024-01-10T10:00:00+0530")]
+    values = [f'{{"user_id":1,"timestamp":"{t}"}}' for t in (
+        "2024-01-10T10:00", "2024-01-10T10:00:00+0530", "2024-01-10T10:00:00+05", "2024-01-10T10:00:00z")]
     ok, _ = ingest.split_parsed(_records(spark, values))
     got = {r.offset: r.ts.isoformat() for r in ok.selectExpr("offset", "cast(ts as timestamp_ntz) ts").collect()}
-    assert got == {0: "2024-01-10T10:00:00", 1: "2024-01-10T04:30:00"}
+    assert got == {0: "2024-01-10T10:00:00", 1: "2024-01-10T04:30:00", 2: "2024-01-10T05:00:00", 3: "2024-01-10T10:00:00"}
 
 
 def test_purchase_without_properties_is_valid(spark):
