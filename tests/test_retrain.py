@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from helpers import ts
+from retentia.sources import sinks
 from retentia.streaming import retrain, topics
 
 PARSED = "topic string, ingest_ts timestamp"
@@ -10,6 +11,7 @@ PARSED = "topic string, ingest_ts timestamp"
 
 def test_refresh_after_every_third_user_and_fifth_cart_event(spark, scratch):
     ran, at = [], ts("2025-03-01T00:00:00")
+    sinks.write_version(spark.createDataFrame([(-1, 0, 0, False, False)], retrain.RUN_LOG_SCHEMA), scratch, 0)
     trigger = retrain.RetrainTrigger(scratch, 3, 5, lambda s: ran.append("churn"), lambda s: ran.append("cart"))
     batches = [("uu", []), ("u", ["churn"]), ("cccc", []), ("ucuuuuu", ["churn", "cart"]), ("", []), ("uuucccc", ["churn"]), ("c", ["cart"])]
     for k, (events, want) in enumerate(batches):
