@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from retentia.functions import jsonvals as J
 from retentia.functions.ids import strip
-from retentia.functions.timecols import parse_event_time
+from retentia.functions.timecols import hour_bucket, parse_event_time
+from retentia.operators.ordered import ordered_scan
 
 USER_TOPIC = "user_events"
 CART_TOPIC = "cart_events"
@@ -180,6 +181,18 @@ def publish_rows(collected: DataFrame) -> DataFrame:
     )
 
 
+def topic_records(messages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Published messages as raw topic records: one partition a topic, arrival as their request's.
+
+    Offsets rise within the topic by arrival, request and position.
+    """
+    arrived = requests.select("request_id", F.col("received_at").alias("ingest_ts"))
+    rows = messages.select("request_id", "position", "topic", "value").join(arrived, "request_id")
+    order = ["ingest_ts", "request_id", "position"]
+    rows = ordered_scan(rows, ["topic"], order, hour_bucket(F.col("ingest_ts")), sums={"n": F.lit(1).cast("bigint")})
+    return rows.select("topic", F.lit(0).alias("partition"), (F.col("n") - 1).alias("offset"), "ingest_ts", "value")
+
+
 def parse_topic_messages_sql(kind: str) -> str:
     """SQL over a view named topic_messages: accepted events (kind='ok') or rejects ('bad')."""
     return PARSE_TOPIC_MESSAGES_SQL_BASE + (

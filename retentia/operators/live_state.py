@@ -127,3 +127,11 @@ def rollout(scores: DataFrame, model: LinearModel) -> DataFrame:
     users = scores.groupBy("user_id").agg(last.alias("s")).select("user_id", "s.*")
     users = users.withColumn("new_score", model.probability({"avg_time_diff_hours": F.col("gap_hours")}))
     return users.withColumns({"risk_level": risk_level(F.col("churn_score")), "new_risk_level": risk_level(F.col("new_score"))})
+
+
+def dashboard_rows(profiles: DataFrame, state: DataFrame) -> DataFrame:
+    """Every profile with its live churn state, the time of its last cart alert and its risk band."""
+    kept = ["id", "email", "signup_date", "last_login", "total_orders", "total_spent", "cart_events", "items_added", "cart_value_sum", "had_checkout"]
+    live = state.select("user_id", "event_count", "churn_score", "cart_abandon_alerted_at")
+    rows = profiles.select(*kept).join(live, user_text(F.col("id")) == F.col("user_id"), "left")
+    return rows.select(*kept, "event_count", "churn_score", "cart_abandon_alerted_at", risk_level(F.col("churn_score")).alias("risk_level"))

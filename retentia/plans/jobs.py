@@ -629,6 +629,29 @@ def live_state_from_topics(spark: SparkSession, folder: str, out: str | None = N
     return current_state.state_with_email(state, _profiles(spark, folder))
 
 
+def collector_to_dashboard(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The whole live path for collector requests: topics, logs, profiles, live scores and each user's risk.
+
+    Everything is written below ``out``: receipts, the topic records, both event
+    logs with their quarantine, and a store of its own for profiles and live
+    state. A run that stopped goes on with the same ``out`` and counts nothing twice.
+    """
+    out = out or run_folder(spark, "dashboard")
+    requests, store = _requests(spark, folder), f"{out}/store"
+    if sinks.latest_version(spark, f"{out}/receipts") is None:
+        messages = ingest.publish_rows(ingest.collect_requests(requests))
+        ingest.topic_records(messages, requests).write.mode("overwrite").parquet(_topic_path(out))
+        sinks.write_version(ingest.collector_receipts(requests), f"{out}/receipts")  # last: marks the topics as complete
+    log_user_events(spark, out, f"{out}/user_log")
+    _run_log(spark, out, topics.cart_log_rows, "cart_log", f"{out}/cart_log")
+    table = _profile_table(spark, folder, store)
+    held, applied = profile_table.counted_records(table, _records(spark, out))
+    held = table.commit(held, applied=applied)
+    stream_churn_scores_live(spark, out, f"{out}/churn", store=store)
+    _run_carts(spark, out, C.CART_TIMER_SECONDS, None, f"{out}/cart", models.DEFAULT_CART_MODEL, store)
+    return live_state.dashboard_rows(held, current_state.store_live_state(spark, f"{out}/churn", f"{out}/cart", store))
+
+
 def live_cart_abandonment(spark: SparkSession, folder: str, window: float = C.CART_TIMER_SECONDS,
                           min_score: float | None = None, out: str | None = None,
                           model: models.LinearModel = models.DEFAULT_CART_MODEL,

@@ -96,6 +96,17 @@ def log_ids(log: DataFrame) -> DataFrame:
     return log.select(as_profile_id(strip(F.col("user_id"))).alias("id")).where("id is not null")
 
 
+def counted_records(table: ProfileTable, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The profiles with all topic records counted that were not yet, and the offsets counted then.
+
+    Unseen users are registered, purged ones are not.
+    """
+    fresh = coverage.not_covered(records, table.applied())
+    changes = profile_changes(ingest.parse_topic_messages(fresh)).join(table.purged().select("id"), "id", "left_anti")
+    held = apply_changes(table.current(), changes).checkpoint()
+    return held, coverage.combine_parts(table.applied().unionByName(coverage.range_parts(fresh)))
+
+
 COUNTERS = {
     "total_orders": "d_orders", "total_spent": "d_spent", "cart_events": "d_cart_events", "items_added": "d_items",
     "cart_value_sum": "d_value", "had_checkout": "d_checkout",
@@ -140,9 +151,7 @@ def refresh_profiles(
     Topic records that an earlier snapshot has counted are skipped. Purged users
     are neither registered nor imported again.
     """
-    fresh = coverage.not_covered(records, table.applied())
-    changes = profile_changes(ingest.parse_topic_messages(fresh)).join(table.purged().select("id"), "id", "left_anti")
-    held = apply_changes(table.current(), changes).checkpoint()
+    held, applied = counted_records(table, records)
     held = import_into(table, held, imports, log_ids(log))[1].checkpoint()
     scored = refresh.refreshed_churn_scores(log.sparkSession, log, as_of, store)
     if scored is not None:
@@ -150,5 +159,4 @@ def refresh_profiles(
         hits = alerts.churn_alerts(scores, held, C.CHURN_ALERT_THRESHOLD)
         alerts.append_to_outbox(alerts.churn_outbox(hits, as_of), f"{store}/alert_outbox")
         held = profiles.apply_churn_scores(held, scores, C.INACTIVE_THRESHOLD)
-    applied = coverage.combine_parts(table.applied().unionByName(coverage.range_parts(fresh)))
     return table.commit(held, applied=applied).select(*PROFILE_COLUMNS)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import ts
-from retentia.operators import live, models
+from retentia.operators import ingest, live, models
 from retentia.plans import jobs, refresh
 from retentia.sources.tables import read_table
 
@@ -74,3 +75,27 @@ def test_boosted_model_of_one_outcome(spark, scratch, days):
                                  (F.lit(ts("2025-06-01T00:00:00")) - F.make_dt_interval(F.lit(days), F.col("id").cast("int") % 5)).alias("timestamp"))
     got = refresh.boosted_churn_refresh(spark, log, "2025-06-01T00:00:00Z", scratch, rounds=3).collect()
     assert len(got) == 60 and all((r.churn_probability > 0.5) == (days > 30) for r in got)
+
+
+def test_collector_requests_reach_the_dashboard_once(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "odd")
+    first = {r.id: r for r in jobs.collector_to_dashboard(spark, folder, scratch).collect()}
+    again = {r.id: r for r in jobs.collector_to_dashboard(spark, folder, scratch).collect()}
+    assert again == first
+
+    records = spark.read.parquet(f"{scratch}/topic_messages.parquet")
+    collected = jobs.collect_requests(spark, folder)
+    assert records.count() == collected.count()
+    for topic, n, top in records.groupBy("topic").agg(F.count("*"), F.max("offset")).collect():
+        assert n == top + 1 == records.where(F.col("topic") == topic).select("offset").distinct().count()
+    failed = jobs.collector_receipts(spark, folder).where("status = 'error'")
+    assert collected.join(failed, "request_id").isEmpty()
+
+    stored = {r.id: r for r in read_table(spark, folder, "user_profiles").collect()}
+    assert set(stored) < set(first)
+    events = ingest.parse_topic_messages(records).collect()
+    orders = Counter(int(r.user_id) for r in events if r.user_id.isdigit() and (r.topic, r.event_name) == ("user_events", "purchase"))
+    seen = Counter(r.user_id for r in events if r.topic == "user_events")
+    for k, r in first.items():
+        assert r.total_orders == orders[k] + (stored[k].total_orders if k in stored else 0)
+        assert (r.event_count or 0) == seen[str(k)] and (r.risk_level == "unknown") == (r.churn_score is None)
