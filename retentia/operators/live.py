@@ -55,6 +55,7 @@ def running_counts(records: DataFrame, weight: Column | None = None, keep: Seque
         bucket=hour_bucket(F.col("ingest_ts")),
         sums={"event_count": F.lit(1).cast("long") if weight is None else weight},
         lags={"prev_ts": F.col("ts")},
+        merge=True,
     )
     gap = F.coalesce(fractional_hours(F.col("prev_ts"), F.col("ts")), F.lit(0.0))
     return s.select(

@@ -38,6 +38,7 @@ def ordered_scan(
     lags: Mapping[str, Column] | None = None,
     resets: Column | None = None,
     descending: bool = False,
+    merge: bool = False,
 ) -> DataFrame:
     """Add running sums and previous-row values per key.
 
@@ -48,6 +49,10 @@ def ordered_scan(
     Without resets the per-bucket summary is a partial aggregation of the
     input, so rows cross the network once. With resets the summary needs the
     order inside each bucket and is taken after the shuffle.
+
+    ``merge`` joins rows and carry-ins in order, which spills where memory is
+    short. Parsed records need it: the planner takes them for far smaller than
+    they are and would copy all of them into the memory of every task.
     """
     sums = dict(sums or {})
     lags = dict(lags or {})
@@ -85,7 +90,8 @@ def ordered_scan(
         if lags:
             summ = summ.withColumn("__cin", F.lag("__last").over(by_bucket))
             keep.append("__cin")
-        out = d.join(summ.select(*keep), on=[*key, _B], how="inner")
+        carried = summ.select(*keep).hint("merge") if merge else summ.select(*keep)
+        out = d.join(carried, on=[*key, _B], how="inner")
         extra = [(F.col(f"__in_{n}") + F.col(f"__l_{n}")).alias(n) for n in sums]
     else:
         d = d.withColumn(_LR, F.sum(_R).over(upto))
@@ -132,7 +138,8 @@ def ordered_scan(
         if lags:
             summ = summ.withColumn("__cin", F.lag("__last").over(by_bucket))
             keep.append("__cin")
-        out = d.join(summ.select(*keep), on=[*key, _B], how="inner")
+        carried = summ.select(*keep).hint("merge") if merge else summ.select(*keep)
+        out = d.join(carried, on=[*key, _B], how="inner")
         extra = [
             F.when(F.col(_LR) == 0, F.col(f"__in_{n}") + F.col(f"__l_{n}")).otherwise(F.col(f"__l_{n}")).alias(n)
             for n in sums

@@ -49,6 +49,17 @@ def test_low_score_first_on_fourteenth_event(spark):
     assert low == 14
 
 
+def _copies_whole_sides(df) -> bool:
+    return "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_latest_state_copies_no_records_into_every_task(spark):
+    rows = [("u", i * 3000, "page_view", None, "user_events") for i in range(5)]
+    latest = live.latest_user_state(live.churn_scores(_events(spark, rows)))
+    assert not _copies_whole_sides(latest)
+    assert latest.first().event_count == 5
+
+
 def _alerts(spark, rows, mode):
     tl = live.cart_timeline(_events(spark, rows), 6, mode)
     out = {}
