@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 
 from helpers import naive
-from retentia.operators import profiles, user_log
+from retentia.operators import models, profiles, user_log
 from retentia.plans import jobs, refresh
 from retentia.sources import sinks
 
@@ -60,6 +60,20 @@ def test_short_run_of_boosted_trees(spark, scratch):
     assert rows and all(r.prediction == r.churn for r in rows)
 
 
+def test_boosted_rounds_keep_all_cores_busy(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(400).selectExpr("double(id % 7) as x", "int(id % 7 > 3) as y").repartition(cores + 1)
+    spark.sparkContext.setJobGroup("boosted rounds", "two rounds")
+    try:
+        fitted = models.train_boosted_trees(rows, ["x"], "y", rounds=2)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    seen = spark.sparkContext.statusTracker()
+    last = seen.getJobInfo(max(seen.getJobIdsForGroup("boosted rounds")))
+    assert seen.getStageInfo(max(last.stageIds)).numTasks == cores
+    assert fitted.transform(rows).where("prediction = y").count() == 400
+
+
 def test_ranking_when_most_users_share_one_day(spark):
     seen = [None if u % 50 == 0 else NEW + timedelta(seconds=u % 7) for u in range(500)]
     table = spark.createDataFrame([(u, f"{u}@example.com", t) for u, t in enumerate(seen)], "id long, email string, last_login timestamp")
