@@ -144,7 +144,8 @@ def _fired_latest(rec: DataFrame, window: Column) -> DataFrame:
     """A cart event's timer fires when the next cart event or purchase arrives after it is due, or never."""
     cp = rec.filter(F.col("kind").isin("C", "P"))
     following = ordered_scan(
-        cp, ["user_id"], CART_ORDER, -_bucket(), lags={"next_time": F.col("time")}, descending=True
+        cp, ["user_id"], CART_ORDER, -_bucket(), lags={"next_time": F.col("time")}, descending=True,
+        merge=True,
     )
     due = F.col("time") + window
     last = following.filter((F.col("kind") == "C") & (F.col("next_time").isNull() | (F.col("next_time") > due)))
@@ -167,7 +168,7 @@ def _fired_every(rec: DataFrame, timers: DataFrame, window: Column) -> DataFrame
         # Adaptive execution broadcasts these users when they are few and splits skewed ones otherwise.
         negative = negative.distinct()
         marks = marks.join(negative, "user_id", "left_anti")
-    before = ordered_scan(marks, ["user_id"], CART_ORDER, _bucket(), lags={"prev_kind": F.col("kind")})
+    before = ordered_scan(marks, ["user_id"], CART_ORDER, _bucket(), lags={"prev_kind": F.col("kind")}, merge=True)
     fired = before.filter((F.col("kind") == "T") & (F.col("prev_kind") == "C")).drop("prev_kind")
     if some:
         fired = fired.unionByName(_fired_in_bursts(
@@ -185,7 +186,8 @@ def _fired_in_bursts(rec: DataFrame, timers: DataFrame, window: Column) -> DataF
     no group holds more than one burst of one user.
     """
     carts = ordered_scan(
-        rec.filter(F.col("kind") == "C"), ["user_id"], CART_ORDER, _bucket(), lags={"earlier": F.col("time")}
+        rec.filter(F.col("kind") == "C"), ["user_id"], CART_ORDER, _bucket(), lags={"earlier": F.col("time")},
+        merge=True,
     )
     pause = F.col("earlier").isNull() | (F.col("earlier") + window < F.col("time"))
     rows = (
@@ -193,7 +195,7 @@ def _fired_in_bursts(rec: DataFrame, timers: DataFrame, window: Column) -> DataF
         .unionByName(rec.filter(F.col("kind") == "P").withColumn("starts", F.lit(1).cast("long")))
         .unionByName(timers.withColumn("starts", F.lit(0).cast("long")))
     )
-    numbered = ordered_scan(rows, ["user_id"], CART_ORDER, _bucket(), sums={"burst": F.col("starts")})
+    numbered = ordered_scan(rows, ["user_id"], CART_ORDER, _bucket(), sums={"burst": F.col("starts")}, merge=True)
     columns = timers.columns
 
     def count(pdf):
@@ -220,6 +222,7 @@ def _timeline(rec: DataFrame, fired: DataFrame, mode: str) -> DataFrame:
             "cart_events": F.when(is_c, F.lit(1)).otherwise(F.lit(0)).cast("long"),
         },
         resets=F.col("kind").isin("P", "R"),
+        merge=True,
     )
     out = s2.filter(F.col("kind") != "R")
     if mode == LATEST:

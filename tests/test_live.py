@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import cart_machine
 from helpers import ts
-from retentia.operators import ingest, live
+from retentia.operators import alerts, ingest, live
 from retentia.session import prepare
 
 PARSED = ("topic string, partition int, offset long, ingest_ts timestamp, user_id string, event_name string, "
@@ -60,6 +60,15 @@ def test_latest_state_copies_no_records_into_every_task(spark):
     assert latest.first().event_count == 5
 
 
+def test_low_scores_and_carts_copy_no_records_into_every_task(spark):
+    rows = [("u", i, "page_view", None, "user_events", BASE) for i in range(16)] + [("c", 0, "add_to_cart", 1)]
+    events = _events(spark, rows)
+    low = alerts.low_score_alerts(live.churn_scores(events))
+    carts = live.cart_timeline(events, 6, live.EVERY)
+    assert not _copies_whole_sides(low) and not _copies_whole_sides(carts)
+    assert low.count() == 3 and live.cart_timer_alerts(carts).count() == 1
+
+
 def _alerts(spark, rows, mode):
     tl = live.cart_timeline(_events(spark, rows), 6, mode)
     out = {}
