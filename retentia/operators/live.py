@@ -120,8 +120,12 @@ def replay_carts(records: DataFrame, window_seconds: float, mode: str, earlier:
     window = F.make_dt_interval(secs=F.lit(float(window_seconds)))
     # The records feed several scans; materialise them once in the shared
     # checkpoint folder instead of parsing the topics again for each.
-    rec = records.checkpoint(eager=True)
-    timers = rec if earlier is None else rec.unionByName(earlier)
+    if earlier is None:
+        timers = rec = records.checkpoint(eager=True)
+    else:
+        both = records.withColumn("__earlier", F.lit(False)).unionByName(earlier.withColumn("__earlier", F.lit(True)))
+        both = both.checkpoint(eager=True)
+        rec, timers = both.where("not __earlier").drop("__earlier"), both.drop("__earlier")
     timers = _timer_rows(timers.filter(F.col("kind") == "C"), window)
     fired = _fired_latest(rec, window) if mode == LATEST else _fired_every(rec, timers, window)
     return _timeline(rec, fired.checkpoint(eager=True), mode)

@@ -38,7 +38,8 @@ def churn_writes(results: DataFrame) -> DataFrame:
 
 def cart_writes(results: DataFrame) -> DataFrame:
     """A write for every cart event (the cart and its score) and for every alert (its time and score)."""
-    rows = results.where(F.col("kind").isin("C", "T"))
+    # Numbering reads the rows twice, so the current results are worked out once.
+    rows = results.where(F.col("kind").isin("C", "T")).checkpoint(eager=True)
     rows = ordered_scan(rows, ["user_id"], live.CART_ORDER, hour_bucket(F.col("time")), sums={"write_id": F.lit(1).cast("bigint")})
     event = F.col("kind") == "C"
     return _writes(rows.select(

@@ -101,10 +101,13 @@ class ReplayTables:
         (``after`` is the position of the start there).
         """
         self.write(records, "records", batch)
-        first = self.records(batch).where(F.col("batch") == batch).groupBy("user_id").agg(F.min(self.at()).alias("__first"))
+        # Every record has a user. Saying so, and using both columns twice, lets both joins below share one scan.
+        new = self.records(batch).where((F.col("batch") == batch) & F.col("user_id").isNotNull())
+        first = new.groupBy("user_id").agg(F.min(self.at()).alias("__first"))
         before = self.results(batch).join(first, "user_id").where(known & (self.at() < F.col("__first")))
         last = before.groupBy("user_id").agg(F.max(self.at()).alias("after"))
-        starts = first.join(last, "user_id", "left").select("user_id", "after", F.col("after").isNotNull().alias("known"))
+        is_known = F.coalesce(F.col("after") < F.col("__first"), F.lit(False))
+        starts = first.join(last, "user_id", "left").select("user_id", "after", is_known.alias("known"))
         self.write(starts, "starts", batch)
         starts = self.read("starts", f"user_id string, after {self.position}, known boolean")
         starts = starts.where(F.col("batch") == batch).select("user_id", "after")
@@ -154,7 +157,8 @@ class ChurnBatchWriter:
         again, base = tables.add(records, batch_id, F.lit(True))
         # The last known event stands for all events up to it.
         base = base.withColumn("__new", F.lit(False)).select(*again.columns, F.col("event_count").alias("__weight"))
-        rows = again.withColumn("__weight", F.lit(1).cast("long")).unionByName(base)
+        # The scan below reads its rows twice, so they are joined and freed of copies once.
+        rows = again.withColumn("__weight", F.lit(1).cast("long")).unionByName(base).checkpoint(eager=True)
         scored = live.running_counts(rows, F.col("__weight"), keep=["__new"]).where("__new").drop("__new")
         tables.write(scored.withColumn("churn_score", self.model.probability()), "rows", batch_id)
         scored = tables.read("rows", CHURN_ROW).where(F.col("batch") == batch_id)
@@ -217,15 +221,18 @@ class CartBatchWriter:
 
     def publish(self, tables: ReplayTables, batch_id: int, until: Column | None) -> None:
         """Live state writes and alerts of the results before ``until`` (null: all) not yet published."""
-        rows = tables.results().where(
-            (F.col("batch") == batch_id) | (F.col("time") >= self.passed(tables, batch_id - (until is not None)))
-        )
-        if until is not None:
+        rows = tables.results()
+        if until is None:
+            # The micro-batch itself has published all rows before this time.
+            rows = rows.where(F.col("time") >= self.passed(tables, batch_id))
+        else:
+            rows = rows.where((F.col("batch") == batch_id) | (F.col("time") >= self.passed(tables, batch_id - 1)))
             rows = rows.where(F.col("time") < until)
         fires = F.col("kind") == "T"
         if self.min_score is not None:
             fires = fires & (F.col("abandon_prob") >= F.lit(self.min_score))
-        rows = rows.where(F.col("kind").isin("C", "T")).withColumn("__alert", fires)
+        # Numbering the rows and raising alerts read them several times, so the current results are worked out once.
+        rows = rows.where(F.col("kind").isin("C", "T")).withColumn("__alert", fires).checkpoint(eager=True)
         timer = F.col("kind") == "T"
         bucket = hour_bucket(F.col("time"))
         ranked = ordered_scan(rows, ["user_id"], live.CART_ORDER, bucket, sums={"__position": F.lit(1).cast("long")})

@@ -121,6 +121,28 @@ def test_live_carts_equal_batch(spark, data_dir, scratch, reading):
     assert spark.read.parquet(outbox).count() == n
 
 
+def test_closing_a_cart_job_publishes_only_what_waited(spark, scratch):
+    """Every cart event and alert is written once to the live state; a record without an arrival time has no result."""
+    prepare(spark)
+    # Made-up records. Only the timer of the first cart is due before the newest record, so the second one's waits.
+    add = '{"user_id": "%s", "event_name": "add_to_cart", "properties": {"quantity": 1, "price": 2.0}}'
+    rows = [("a", "2025-05-01 10:00:00"), ("b", "2025-05-01 12:00:00"), ("c", None)]
+    values = ", ".join(
+        f"('cart_events', 0, {i}L, timestamp '{at}', '{add % user}')" if at else f"('cart_events', 0, {i}L, cast(null as timestamp), '{add % user}')"
+        for i, (user, at) in enumerate(rows)
+    )
+    folder, out = os.path.join(scratch, "topics"), os.path.join(scratch, "carts")
+    records = spark.sql(f"SELECT * FROM VALUES {values} AS t(topic, partition, offset, ingest_ts, value)")
+    records.coalesce(1).write.parquet(folder)
+    writer = stream_live.CartBatchWriter(out, os.path.join(scratch, "outbox"), models.DEFAULT_CART_MODEL, 3600)
+    stream_live.start_live_job(spark, folder, out, writer).awaitTermination()
+    writer.close(spark)
+    results = stream_live.cart_tables(spark, out).results().where("kind in ('C', 'T')")
+    writes = spark.read.parquet(f"{out}/live_state_writes")
+    assert {r.user_id for r in writes.collect()} == {"a", "b"}
+    _same(writes.select("user_id", "written_at"), results.select("user_id", F.col("time").alias("written_at")))
+
+
 def test_profile_stream_with_compaction_equals_batch(spark, data_dir, scratch):
     from retentia.sources.tables import read_table
     from retentia.streaming import profiles as stream_profiles
