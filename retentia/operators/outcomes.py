cart_alert_outcomes: parse the topics once and shuffle alerts and purchases once

Symptom: cart_alert_outcomes shuffled about nine times the size of its input and read the topic records three times.
Evidence: the plan parsed and deduplicated the topics once for the carts and twice for the purchases, and built the cart timeline twice, because the two reads inside the ordered scan filtered their rows differently.
Fix: the parsed records are checkpointed once for carts and purchases, and rows without a user or time are dropped before the scan, so both of its reads share one shuffle. Carry-ins are joined in order and never copied to every task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 802 -> 602 s, shuffle 1.96 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.20 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 524 -> 245 MB; at 6 GB of input CPU 3256 -> 1853 s, shuffle 11.85 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 1.21 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 884 -> 570 s, shuffle 1.96 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.20 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 524 -> 245 MB.

@@ -37,9 +37,13 @@ def cart_alert_outcomes(alerts: DataFrame, purchases: DataFrame, horizon_hours:
     rows = alerts.select("user_id", F.col("fired_at").alias("time"), one.alias("alert"), F.lit(None).cast("struct<topic:string,partition:int,offset:bigint,amount:double>").alias("bought"))
     bought = purchases.select("user_id", "time", F.lit(None).cast(rows.schema["alert"].dataType).alias("alert"), F.struct("topic", "partition", "offset", "amount").alias("bought"))
     moments = rows.union(bought).groupBy("user_id", "time").agg(F.max("alert").alias("alert"), F.min("bought").alias("bought"))
+    # Rows without a user or time match nothing. Left in, the scan would drop them from only one of its two reads
+    # of the rows, and each read would shuffle all alerts and purchases anew.
+    hour = -hour_bucket(F.col("time"))
+    moments = moments.where(F.col("user_id").isNotNull() & hour.isNotNull())
     # The next purchase is the previous one in descending order; none where the next row is an alert.
     buys = F.when(F.col("alert").isNull(), F.struct("time", F.col("bought.amount").alias("amount")))
-    found = ordered_scan(moments, ["user_id"], ["time"], -hour_bucket(F.col("time")), lags={"next": buys}, descending=True).where("alert is not null")
+    found = ordered_scan(moments, ["user_id"], ["time"], hour, lags={"next": buys}, descending=True, merge=True).where("alert is not null")
     recovered = F.coalesce(elapsed_micros(F.col("time"), F.col("next.time")) <= F.lit(int(horizon_hours * HOUR)), F.lit(False))
     return found.select(
         "user_id", F.col("time").alias("fired_at"), "alert.items", "alert.cart_value", recovered.alias("recovered"),

@@ -417,7 +417,8 @@ def _timeline(spark: SparkSession, folder: str, window: float, mode: str) -> Dat
 def cart_alert_outcomes(spark: SparkSession, folder: str, window: float = C.CART_TIMER_SECONDS,
                         horizon: float = C.OUTCOME_HOURS) -> DataFrame:
     """Every cart timer alert, and whether, when and for how much the user bought within ``horizon`` hours."""
-    parsed = _parsed(spark, folder)
+    # Both the carts and the purchases come from these records, so the topics are parsed once.
+    parsed = _parsed(spark, folder).drop("source").checkpoint(eager=True)
     fired = live.cart_timer_alerts(live.cart_timeline(parsed, window, live.EVERY))
     return outcomes.cart_alert_outcomes(fired, outcomes.arrived_purchases(parsed), horizon)
 

@@ -55,3 +55,9 @@ def test_bucketed_scan_shuffles_rows_once(spark, data_dir):
     assert "SinglePartition" not in p
     assert all("user_id" in keys for _, keys in exchanges)
     assert sum("partial_sum" in line for line in p.split("\n")) >= 1
+
+
+def test_alert_outcomes_parse_the_topics_once(spark, data_dir):
+    found = jobs.cart_alert_outcomes(spark, os.path.join(data_dir, "sf0.001"))
+    assert found.count() > 0
+    assert "FileScan" not in _plan(found)

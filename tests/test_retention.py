@@ -134,6 +134,15 @@ def test_alerts_and_the_purchases_after_them(spark):
     assert got == want and any(v[0] for v in want.values())
 
 
+def test_alerts_without_user_or_time_have_no_outcome(spark):
+    alerts = spark.sql("""SELECT * FROM VALUES ('a', timestamp '2025-05-01 10:00:00', 1L, 2.0), (null, timestamp '2025-05-01 10:00:00', 1L, 2.0),
+        ('a', cast(null AS timestamp), 1L, 2.0) AS t(user_id, fired_at, items, cart_value)""")
+    purchases = spark.sql("""SELECT 'user_events' AS topic, 0 AS partition, 1L AS offset, * FROM VALUES ('a', timestamp '2025-05-01 11:00:00', 5.0D),
+        (null, timestamp '2025-05-01 10:30:00', 7.0D), ('a', cast(null AS timestamp), 9.0D) AS t(user_id, time, amount)""")
+    rows = outcomes.cart_alert_outcomes(alerts, purchases).collect()
+    assert [(r.user_id, r.recovered, r.amount) for r in rows] == [("a", True, 5.0)]
+
+
 def test_backtest_knows_only_the_past(spark, data_dir, scratch):
     folder, last = f"{data_dir}/odd", ts(C.BACKTEST_CUTOFFS[-1][:19])
     log = read_table(spark, folder, "user_event_log")
